@@ -131,3 +131,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
         new_cols[out] = F.col("_c_n") + rn
     out_df = out_df.withColumns(new_cols)
     return out_df.drop(*[c for c in out_df.columns if c.startswith("_c_")])
+
+
+def with_date_id_buckets(df: DataFrame, keys: Sequence[str], date_col: str, id_col: str,
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Buckets for a (date, id) scan order: the exact date, then a range of ids.
+
+    Adds ``_bnull`` (undated rows last), ``_bday`` and ``_bid``; together they
+    never decrease along (date nulls last, id), and a date holding very many
+    rows is still split by id range.
+    """
+    return (with_range_bucket(df, keys, id_col, "_bid", buckets)
+            .withColumn("_bnull", F.col(date_col).isNull().cast("int"))
+            .withColumn("_bday", F.coalesce(F.unix_date(F.col(date_col)), F.lit(0))))
+
+
+DATE_ID_BUCKET = ["_bnull", "_bday", "_bid"]
+
+
+def date_id_order(date_col: str, *ids: str) -> list[Column]:
+    """Scan order by date (undated rows last), then the given id columns."""
+    return [F.col(date_col).isNull().cast("int"), F.col(date_col), *[F.col(i) for i in ids]]
