@@ -106,7 +106,9 @@ def dispatch_board(dispatches: DataFrame, sales: DataFrame, dealers: DataFrame)
             .join(sales.select("sale_id", F.col("status").alias("sale_status"), "sale_invoice_no",
                                "dealer_id"), "sale_id")
             .join(dealers.select("dealer_id", F.col("name").alias("dealer_name"), "area"), "dealer_id")
-            .drop("dealer_id"))
+            .select("dispatch_id", "sale_id", "truck_number", "dispatch_date", "delivery_status",
+                    "delivered_date", "delivery_location", "sale_status", "sale_invoice_no", "dealer_name",
+                    "area"))
 
 
 def supplier_payment_register(payouts: DataFrame, factories: DataFrame) -> DataFrame:
