@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.book import POOL, live_lines
-from steelyard.operators.scan import DEFAULT_BUCKETS, ordered_scan, with_range_bucket
+from steelyard.operators.scan import (DATE_ID_BUCKET, ID_BUCKET_WIDTH, QTY_BUCKET_WIDTH, date_id_order,
+                                      ordered_scan, value_bucket, with_date_id_buckets)
 from steelyard.schemas import QTY, QTY_SUM
 
 AVAILABLE = "Available"
@@ -31,47 +32,25 @@ _POS = "decimal(30,3)"
 
 def lot_order_columns(date_col: str = "received_date", id_col: str = "booking_item_id"):
     """Scan order of lots: dated lots by date, undated ones last, then id."""
-    return [F.col(date_col).isNull().cast("int"), F.col(date_col), F.col(id_col)]
+    return date_id_order(date_col, id_col)
 
 
-def _lot_buckets(lots: DataFrame, buckets: int, date_col: str = "received_date") -> DataFrame:
-    # Exact date plus an id range: monotone along the lot order and it splits a
-    # date that holds very many lots.
-    return (with_range_bucket(lots, POOL, "booking_item_id", "_lib", buckets)
-            .withColumn("_lnull", F.col(date_col).isNull().cast("int"))
-            .withColumn("_ld", F.coalesce(F.unix_date(F.col(date_col)), F.lit(0))))
-
-
-def available_lots(lots: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def available_lots(lots: DataFrame, id_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Lots open for allocation, ranked oldest first inside their pool.
 
     Open means stored status exactly 'Available' and a positive booked quantity;
     the balance is the booked quantity (no allocations applied).
     """
-    open_lots = lots.where((F.col("status") == AVAILABLE) & (F.col("booked_qty") > 0))
-    tagged = _lot_buckets(open_lots, buckets)
-    ranked = ordered_scan(tagged, POOL, ["_lnull", "_ld", "_lib"], lot_order_columns(),
-                          row_numbers=["fifo_rank"])
+    tagged = with_date_id_buckets(open_lots(lots), "received_date", "booking_item_id", id_width)
+    ranked = ordered_scan(tagged, POOL, DATE_ID_BUCKET, lot_order_columns(), row_numbers=["fifo_rank"])
     return ranked.select(
         "booking_item_id", "factory_id", "product_id", "received_date",
         F.col("booked_qty").cast(QTY).alias("balance_qty"),
         F.col("fifo_rank").cast("int").alias("fifo_rank"))
 
 
-def _supply_intervals(lots: DataFrame, qty_col: str, buckets: int) -> DataFrame:
-    tagged = _lot_buckets(lots, buckets)
-    return ordered_scan(tagged, POOL, ["_lnull", "_ld", "_lib"], lot_order_columns(),
-                        sums=[(qty_col, "_hi", True)])
-
-
-def _demand_intervals(demand: DataFrame, buckets: int) -> DataFrame:
-    tagged = with_range_bucket(demand, POOL, "sale_id", "_sb", buckets)
-    return ordered_scan(tagged, POOL, ["_sb"], ["sale_id", "sale_item_id"],
-                        sums=[("sale_qty", "_hi", True)])
-
-
 def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty",
-             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             id_width: int = ID_BUCKET_WIDTH, qty_width: int = QTY_BUCKET_WIDTH) -> DataFrame:
     """Match ``demand`` lines to ``supply`` lots of the same pool, oldest lot first.
 
     ``demand``: factory_id, product_id, sale_id, sale_item_id, sale_qty (one row
@@ -84,31 +63,38 @@ def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty
     sale_item_id, booking_item_id, booking_id, allocated_qty, received_date,
     purchase_rate.
     """
-    d = _demand_intervals(
-        demand.select(*POOL, "sale_id", "sale_item_id", "sale_qty").where(F.col("sale_qty") > 0), buckets)
-    s = _supply_intervals(
-        supply.select(*POOL, "booking_item_id", "received_date", supply_qty)
-        .where(F.col(supply_qty) > 0), supply_qty, buckets)
-    # At an equal position the line end sorts before the lot end (kind 0 < 1),
-    # so the zero-length gap after it is dropped below.
+    d = (demand.where(F.col("sale_qty") > 0)
+         .select(*POOL, "sale_id", "sale_item_id", "sale_qty",
+                 value_bucket("sale_id", id_width).alias("_sb")))
+    d = ordered_scan(d, POOL, ["_sb"], ["sale_id", "sale_item_id"], sums=[("sale_qty", "_hi", True)])
+    s = with_date_id_buckets(
+        supply.where(F.col(supply_qty) > 0)
+        .select(*POOL, "booking_item_id", "booking_id", "received_date", "purchase_rate", supply_qty),
+        "received_date", "booking_item_id", id_width)
+    s = ordered_scan(s, POOL, DATE_ID_BUCKET, lot_order_columns(), sums=[(supply_qty, "_hi", True)])
+    line_t = "struct<sale_item_id:bigint,sale_id:bigint>"
+    lot_t = "struct<booking_item_id:bigint,booking_id:bigint,received_date:date,purchase_rate:decimal(14,2)>"
+    # Interval ends of both sides on one axis.  Each end carries its line or
+    # lot as a struct, so the sweep needs no join back to either side.  At an
+    # equal position the line end sorts first (kind 0 < 1) and the zero-length
+    # gap after it is dropped below.
     points = (
         d.select(*POOL, F.col("_hi").cast(_POS).alias("pos"), F.lit(0).alias("kind"),
-                 F.col("sale_item_id").alias("line"), F.lit(None).cast("bigint").alias("lot"))
+                 F.struct("sale_item_id", "sale_id").alias("line"), F.lit(None).cast(lot_t).alias("lot"))
         .unionByName(
             s.select(*POOL, F.col("_hi").cast(_POS).alias("pos"), F.lit(1).alias("kind"),
-                     F.lit(None).cast("bigint").alias("line"), F.col("booking_item_id").alias("lot")))
-    )
-    points = with_range_bucket(points, POOL, "pos", "_pb", buckets)
+                     F.lit(None).cast(line_t).alias("line"),
+                     F.struct("booking_item_id", "booking_id", "received_date", "purchase_rate").alias("lot")))
+        .withColumn("_pb", value_bucket("pos", qty_width)))
     swept = ordered_scan(points, POOL, ["_pb"], ["pos", "kind"],
-                         next_non_null=[("line", "line_id"), ("lot", "lot_id")],
+                         next_non_null=[("line", "next_line"), ("lot", "next_lot")],
                          previous=[("pos", "prev_pos")])
-    pieces = (swept.where(F.col("line_id").isNotNull() & F.col("lot_id").isNotNull())
-              .select(F.col("line_id").alias("sale_item_id"), F.col("lot_id").alias("booking_item_id"),
-                      (F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))).alias("q"))
-              .where(F.col("q") > 0))
-    lot_info = supply.select("booking_item_id", "booking_id", "received_date", "purchase_rate")
-    line_info = demand.select("sale_item_id", "sale_id")
-    return (pieces.join(lot_info, "booking_item_id").join(line_info, "sale_item_id")
+    return (swept.where(F.col("next_line").isNotNull() & F.col("next_lot").isNotNull())
+            .select("next_line.sale_id", "next_line.sale_item_id", "next_lot.booking_item_id",
+                    "next_lot.booking_id",
+                    (F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))).alias("q"),
+                    "next_lot.received_date", "next_lot.purchase_rate")
+            .where(F.col("q") > 0)
             .select("sale_id", "sale_item_id", "booking_item_id", "booking_id",
                     F.col("q").cast(QTY).alias("allocated_qty"), "received_date", "purchase_rate"))
 
@@ -118,16 +104,14 @@ def open_lots(lots: DataFrame) -> DataFrame:
     return lots.where((F.col("status") == AVAILABLE) & (F.col("booked_qty") > 0))
 
 
-def fifo_allocations(lines: DataFrame, sales: DataFrame, lots: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def fifo_allocations(lines: DataFrame, sales: DataFrame, lots: DataFrame) -> DataFrame:
     """Allocations of every live sale line, without an admission test (keeps sale_id)."""
-    return allocate(live_lines(lines, sales), open_lots(lots), "booked_qty", buckets)
+    return allocate(live_lines(lines, sales), open_lots(lots), "booked_qty")
 
 
-def fifo_allocate(lines: DataFrame, sales: DataFrame, lots: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def fifo_allocate(lines: DataFrame, sales: DataFrame, lots: DataFrame) -> DataFrame:
     """Split every live sale line over its pool's open lots, oldest lot first."""
-    return fifo_allocations(lines, sales, lots, buckets).select(
+    return fifo_allocations(lines, sales, lots).select(
         "sale_item_id", "booking_item_id", "booking_id", "allocated_qty", "received_date", "purchase_rate")
 
 

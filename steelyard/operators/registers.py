@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.book import distinct_lines
-from steelyard.operators.scan import ordered_scan, with_range_bucket
+from steelyard.operators.scan import ID_BUCKET_WIDTH, ordered_scan, value_bucket
 
 
 def sales_register(sales: DataFrame, dealers: DataFrame, people: DataFrame,
@@ -187,6 +187,6 @@ def scope_sales(users: DataFrame, sales: DataFrame) -> DataFrame:
 def master_lookup(master: DataFrame, key: str, ids: list[int] | None = None) -> DataFrame:
     """A master table in key order (``row_no``), or only the rows whose key is in ``ids``."""
     rows = master if ids is None else master.where(F.col(key).isin(list(ids)))
-    tagged = with_range_bucket(rows.withColumn("_all", F.lit(0)), ["_all"], key, "_kb")
+    tagged = rows.withColumn("_all", F.lit(0)).withColumn("_kb", value_bucket(key, ID_BUCKET_WIDTH))
     numbered = ordered_scan(tagged, ["_all"], ["_kb"], [key], row_numbers=["row_no"])
     return numbered.withColumn("row_no", F.col("row_no").cast("int")).drop("_all", "_kb")

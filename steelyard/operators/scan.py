@@ -25,33 +25,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNB_PREC = Window.unboundedPreceding
-UNB_FOLL = Window.unboundedFollowing
 CUR = Window.currentRow
 
-DEFAULT_BUCKETS = 64
+# Default bucket widths: ids per bucket, and tonnes of cumulative quantity per bucket.
+ID_BUCKET_WIDTH = 1 << 20
+QTY_BUCKET_WIDTH = 1 << 20
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
-def with_range_bucket(df: DataFrame, keys: Sequence[str], value: str | Column, out: str,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out`` = which of ``buckets`` equal value ranges of its key a row falls in.
+def value_bucket(value: str | Column, width: int) -> Column:
+    """Bucket of fixed ``width`` along a numeric value: ``floor(value / width)``.
 
-    The range is the key's own min..max, found with one small aggregate joined
-    back on the key, so each pool gets its own resolution whatever its size.
-    ``value`` must be numeric (decimal, integer or date cast to int) and non-null.
+    Widths are fixed parameters rather than measured per run, so bucketing
+    costs no extra pass over the data and a recomputed task always sees the
+    same buckets.  A bucket holds about ``width / spacing`` rows of one key.
     """
     v = value if isinstance(value, Column) else F.col(value)
-    tagged = df.withColumn("_bv", v.cast("double"))
-    stats = tagged.groupBy(*keys).agg(F.min("_bv").alias("_blo"), F.max("_bv").alias("_bhi"))
-    span = F.col("_bhi") - F.col("_blo")
-    b = F.when(span <= 0, F.lit(0)).otherwise(
-        F.floor((F.col("_bv") - F.col("_blo")) / span * F.lit(float(buckets))))
-    return (tagged.join(stats, list(keys))
-            .withColumn(out, F.least(b, F.lit(buckets - 1)).cast("int"))
-            .drop("_bv", "_blo", "_bhi"))
+    return F.floor(v / F.lit(width)).cast("bigint")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
@@ -79,6 +72,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     order_cols = _cols(order)
     okey = F.struct(*order_cols)
     part = keys + bucket
+    # One hash exchange on (key, bucket) feeds both the bucket summary and the
+    # local windows; being the same exchange, it is computed once and reused.
+    df = df.repartition(*[F.col(c) for c in part])
 
     summary_aggs: list[Column] = [F.count(F.lit(1)).alias("_b_n")]
     for value, out, _ in sums:
@@ -95,12 +91,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
 
     bw = Window.partitionBy(*keys).orderBy(*bucket)
     before = bw.rowsBetween(UNB_PREC, -1)
-    after = bw.rowsBetween(1, UNB_FOLL)
+    # "From the next bucket on" is scanned in reverse order as a growing frame:
+    # a shrinking (unbounded following) frame is recomputed row by row.
+    after = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in bucket]).rowsBetween(UNB_PREC, -1)
     carries: list[Column] = [F.coalesce(F.sum("_b_n").over(before), F.lit(0)).alias("_c_n")]
     for value, out, _ in sums:
         carries.append(F.sum(f"_b_sum_{out}").over(before).alias(f"_c_sum_{out}"))
     for col, out in next_non_null:
-        carries.append(F.first(f"_b_nn_{out}", ignorenulls=True).over(after).alias(f"_c_nn_{out}"))
+        carries.append(F.last(f"_b_nn_{out}", ignorenulls=True).over(after).alias(f"_c_nn_{out}"))
     for col, out in last_non_null:
         carries.append(F.last(f"_b_ln_{out}", ignorenulls=True).over(before).alias(f"_c_ln_{out}"))
     for col, out in previous:
@@ -112,7 +110,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     lw = Window.partitionBy(*part).orderBy(*order_cols)
     upto = lw.rowsBetween(UNB_PREC, CUR)
     upto_prev = lw.rowsBetween(UNB_PREC, -1)
-    from_here = lw.rowsBetween(CUR, UNB_FOLL)
+    from_here = Window.partitionBy(*part).orderBy(*[c.desc() for c in order_cols]).rowsBetween(UNB_PREC, CUR)
     out_df = df.join(carry, part)
     rn = F.row_number().over(lw)
     new_cols: dict[str, Column] = {}
@@ -120,7 +118,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
         local = F.sum(value).over(upto if inclusive else upto_prev)
         new_cols[out] = F.coalesce(F.col(f"_c_sum_{out}"), F.lit(0)) + F.coalesce(local, F.lit(0))
     for col, out in next_non_null:
-        new_cols[out] = F.coalesce(F.first(col, ignorenulls=True).over(from_here), F.col(f"_c_nn_{out}"))
+        new_cols[out] = F.coalesce(F.last(col, ignorenulls=True).over(from_here), F.col(f"_c_nn_{out}"))
     for col, out in last_non_null:
         new_cols[out] = F.coalesce(F.last(col, ignorenulls=True).over(upto), F.col(f"_c_ln_{out}"))
     for col, out in previous:
@@ -133,17 +131,17 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     return out_df.drop(*[c for c in out_df.columns if c.startswith("_c_")])
 
 
-def with_date_id_buckets(df: DataFrame, keys: Sequence[str], date_col: str, id_col: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_date_id_buckets(df: DataFrame, date_col: str, id_col: str,
+                         width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Buckets for a (date, id) scan order: the exact date, then a range of ids.
 
     Adds ``_bnull`` (undated rows last), ``_bday`` and ``_bid``; together they
     never decrease along (date nulls last, id), and a date holding very many
     rows is still split by id range.
     """
-    return (with_range_bucket(df, keys, id_col, "_bid", buckets)
-            .withColumn("_bnull", F.col(date_col).isNull().cast("int"))
-            .withColumn("_bday", F.coalesce(F.unix_date(F.col(date_col)), F.lit(0))))
+    return (df.withColumn("_bnull", F.col(date_col).isNull().cast("int"))
+            .withColumn("_bday", F.coalesce(F.unix_date(F.col(date_col)), F.lit(0)))
+            .withColumn("_bid", value_bucket(id_col, width)))
 
 
 DATE_ID_BUCKET = ["_bnull", "_bday", "_bid"]
