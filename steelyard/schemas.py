@@ -84,3 +84,83 @@ DELIVERY_STATUSES = ("In-Transit", "Delivered")
 # The bar sizes (mm) the catalogue sells; other sizes are legacy labels.
 CATALOGUE_SIZES = (8, 10, 12, 16, 20, 25, 32)
 DEFAULT_SIZE_MM = 12
+
+# Columns every stored row fills, per table.
+NOT_NULL: dict[str, tuple[str, ...]] = {
+    "factory_master": ("factory_id", "name", "created_at"),
+    "bar_products": ("product_id", "size_mm", "unit", "created_at"),
+    "sales_staff": ("sales_person_id", "name", "created_at"),
+    "app_users": ("user_id", "name", "email", "role", "is_active", "created_at"),
+    "dealer_master": ("dealer_id", "name", "created_at"),
+    "purchase_bookings": ("booking_id", "factory_id", "booking_date", "created_at"),
+    "booking_lots": ("booking_item_id", "booking_id", "factory_id", "product_id", "booked_qty",
+                     "purchase_rate", "status", "created_at"),
+    "supplier_payouts": ("payment_id", "factory_id", "amount", "payment_date", "payment_mode", "created_at"),
+    "sale_orders": ("sale_id", "dealer_id", "sale_date", "payment_type", "status", "created_at"),
+    "sale_order_lines": ("sale_item_id", "sale_id", "factory_id", "product_id", "sale_qty"),
+    "truck_dispatches": ("dispatch_id", "sale_id", "dispatch_date", "delivery_status", "created_at"),
+    "dealer_receipts": ("payment_id", "dealer_id", "sale_id", "amount", "payment_date", "payment_mode",
+                        "created_at"),
+}
+
+# Text length limits in characters: (table, column, limit).
+LENGTH_LIMITS: tuple[tuple[str, str, int], ...] = (
+    ("factory_master", "name", 120), ("sales_staff", "name", 120), ("app_users", "name", 120),
+    ("dealer_master", "name", 160),
+    ("factory_master", "phone", 30), ("sales_staff", "phone", 30), ("dealer_master", "phone", 30),
+    ("truck_dispatches", "driver_phone", 30), ("truck_dispatches", "truck_number", 30),
+    ("factory_master", "gst_number", 20),
+    ("sale_orders", "sale_invoice_no", 60), ("sale_order_lines", "purchase_invoice_no", 60),
+    ("supplier_payouts", "reference_number", 80), ("dealer_receipts", "reference_number", 80),
+    ("app_users", "email", 160),
+)
+
+# Enumerated columns: (table, column, allowed values).
+ENUM_COLUMNS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
+    ("app_users", "role", USER_ROLES),
+    ("booking_lots", "status", LOT_STATUSES),
+    ("sale_orders", "status", SALE_STATUSES),
+    ("sale_orders", "payment_type", PAYMENT_TYPES),
+    ("supplier_payouts", "payment_mode", PAYMENT_MODES),
+    ("dealer_receipts", "payment_mode", PAYMENT_MODES),
+    ("truck_dispatches", "delivery_status", DELIVERY_STATUSES),
+)
+
+# Quantities and amounts that must be above zero: (table, column).
+POSITIVE_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("booking_lots", "booked_qty"), ("sale_order_lines", "sale_qty"),
+    ("supplier_payouts", "amount"), ("dealer_receipts", "amount"),
+)
+
+# Values unique across a table besides its key: (table, column).
+UNIQUE_VALUES: tuple[tuple[str, str], ...] = (
+    ("factory_master", "name"), ("bar_products", "size_mm"), ("app_users", "email"),
+)
+
+# Foreign keys: (table, column, referenced table).  The referenced column is that table's key.
+REFERENCES: tuple[tuple[str, str, str], ...] = (
+    ("app_users", "linked_sales_person_id", "sales_staff"),
+    ("dealer_master", "sales_person_id", "sales_staff"),
+    ("purchase_bookings", "factory_id", "factory_master"),
+    ("purchase_bookings", "created_by", "app_users"),
+    ("booking_lots", "booking_id", "purchase_bookings"),
+    ("booking_lots", "factory_id", "factory_master"),
+    ("booking_lots", "product_id", "bar_products"),
+    ("supplier_payouts", "factory_id", "factory_master"),
+    ("supplier_payouts", "booking_id", "purchase_bookings"),
+    ("supplier_payouts", "created_by", "app_users"),
+    ("sale_orders", "dealer_id", "dealer_master"),
+    ("sale_orders", "sales_person_id", "sales_staff"),
+    ("sale_orders", "created_by", "app_users"),
+    ("sale_order_lines", "sale_id", "sale_orders"),
+    ("sale_order_lines", "factory_id", "factory_master"),
+    ("sale_order_lines", "product_id", "bar_products"),
+    ("truck_dispatches", "sale_id", "sale_orders"),
+    ("dealer_receipts", "dealer_id", "dealer_master"),
+    ("dealer_receipts", "sale_id", "sale_orders"),
+    ("dealer_receipts", "created_by", "app_users"),
+)
+
+
+def key_of(table: str) -> str:
+    return SCHEMAS[table].fields[0].name
