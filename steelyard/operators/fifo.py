@@ -63,29 +63,34 @@ def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty
     sale_item_id, booking_item_id, booking_id, allocated_qty, received_date,
     purchase_rate.
     """
-    d = (demand.where(F.col("sale_qty") > 0)
-         .select(*POOL, "sale_id", "sale_item_id", "sale_qty",
-                 value_bucket("sale_id", id_width).alias("_sb")))
-    d = ordered_scan(d, POOL, ["_sb"], ["sale_id", "sale_item_id"], sums=[("sale_qty", "_hi", True)])
-    s = with_date_id_buckets(
-        supply.where(F.col(supply_qty) > 0)
-        .select(*POOL, "booking_item_id", "booking_id", "received_date", "purchase_rate", supply_qty),
-        "received_date", "booking_item_id", id_width)
-    s = ordered_scan(s, POOL, DATE_ID_BUCKET, lot_order_columns(), sums=[(supply_qty, "_hi", True)])
     line_t = "struct<sale_item_id:bigint,sale_id:bigint>"
     lot_t = "struct<booking_item_id:bigint,booking_id:bigint,received_date:date,purchase_rate:decimal(14,2)>"
+    # Both sides' running quantities come from one scan keyed by (pool, side),
+    # each side with its own order mapped onto three common order columns.
+    d = (demand.where(F.col("sale_qty") > 0)
+         .select(*POOL, F.lit(0).alias("side"),
+                 F.col("sale_id").alias("_o1"), F.col("sale_item_id").alias("_o2"), F.lit(0).cast("long").alias("_o3"),
+                 F.lit(0).alias("_b1"), F.lit(0).cast("long").alias("_b2"),
+                 value_bucket("sale_id", id_width).alias("_b3"),
+                 F.col("sale_qty").cast("decimal(14,3)").alias("qty"),
+                 F.struct("sale_item_id", "sale_id").alias("line"), F.lit(None).cast(lot_t).alias("lot")))
+    nulls_last = F.col("received_date").isNull().cast("int")
+    day = F.coalesce(F.unix_date("received_date"), F.lit(0)).cast("long")
+    s = (supply.where(F.col(supply_qty) > 0)
+         .select(*POOL, F.lit(1).alias("side"),
+                 nulls_last.cast("long").alias("_o1"), day.alias("_o2"), F.col("booking_item_id").alias("_o3"),
+                 nulls_last.alias("_b1"), day.alias("_b2"), value_bucket("booking_item_id", id_width).alias("_b3"),
+                 F.col(supply_qty).cast("decimal(14,3)").alias("qty"),
+                 F.lit(None).cast(line_t).alias("line"),
+                 F.struct("booking_item_id", "booking_id", "received_date", "purchase_rate").alias("lot")))
+    ends = ordered_scan(d.unionByName(s), POOL + ["side"], ["_b1", "_b2", "_b3"], ["_o1", "_o2", "_o3"],
+                        sums=[("qty", "_hi", True)])
     # Interval ends of both sides on one axis.  Each end carries its line or
     # lot as a struct, so the sweep needs no join back to either side.  At an
     # equal position the line end sorts first (kind 0 < 1) and the zero-length
     # gap after it is dropped below.
-    points = (
-        d.select(*POOL, F.col("_hi").cast(_POS).alias("pos"), F.lit(0).alias("kind"),
-                 F.struct("sale_item_id", "sale_id").alias("line"), F.lit(None).cast(lot_t).alias("lot"))
-        .unionByName(
-            s.select(*POOL, F.col("_hi").cast(_POS).alias("pos"), F.lit(1).alias("kind"),
-                     F.lit(None).cast(line_t).alias("line"),
-                     F.struct("booking_item_id", "booking_id", "received_date", "purchase_rate").alias("lot")))
-        .withColumn("_pb", value_bucket("pos", qty_width)))
+    points = ends.select(*POOL, F.col("_hi").cast(_POS).alias("pos"), F.col("side").alias("kind"), "line", "lot",
+                         value_bucket(F.col("_hi"), qty_width).alias("_pb"))
     swept = ordered_scan(points, POOL, ["_pb"], ["pos", "kind"],
                          next_non_null=[("line", "next_line"), ("lot", "next_lot")],
                          previous=[("pos", "prev_pos")])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.book import live_lines
-from steelyard.operators.scan import (DATE_ID_BUCKET, ID_BUCKET_WIDTH, date_id_order, ordered_scan,
-                                      value_bucket, with_date_id_buckets)
+from steelyard.operators.scan import ID_BUCKET_WIDTH, ordered_scan, value_bucket
 from steelyard.schemas import QTY_SUM
 
 PURCHASE = "purchase"
@@ -25,34 +24,34 @@ def trade_ledger(bookings: DataFrame, products: DataFrame, lots: DataFrame, sale
     product's, not the line's label.
     """
     sizes = products.select("product_id", "size_mm")
+    none = F.lit(None).cast("string")
     buys = (lots.select("booking_item_id", "booking_id", "factory_id", "product_id", "booked_qty",
                         "purchase_rate", "received_date")
             .join(bookings.select("booking_id", "booking_date"), "booking_id")
             .join(sizes, "product_id")
-            .withColumn("_d", F.coalesce("received_date", "booking_date")))
-    buys = ordered_scan(with_date_id_buckets(buys, "_d", "booking_item_id"), ["factory_id"], DATE_ID_BUCKET,
-                        date_id_order("_d", "booking_item_id"), row_numbers=["row_no"])
-    buys = buys.select("factory_id", F.lit(PURCHASE).alias("side"), F.col("row_no").cast("int"),
-                       F.col("booking_item_id").alias("item_id"), F.col("booking_date").alias("entry_date"),
-                       "size_mm", F.col("booked_qty").alias("qty"), F.col("purchase_rate").alias("rate"),
-                       F.lit(None).cast("string").alias("customer_name"),
-                       F.lit(None).cast("string").alias("sale_invoice_no"),
-                       F.lit(None).cast("string").alias("purchase_invoice_no"))
+            .select("factory_id", F.lit(PURCHASE).alias("side"),
+                    F.unix_date(F.coalesce("received_date", "booking_date")).cast("long").alias("_o1"),
+                    F.col("booking_item_id").alias("_o2"), F.lit(0).cast("long").alias("_o3"),
+                    F.col("booking_item_id").alias("item_id"), F.col("booking_date").alias("entry_date"), "size_mm",
+                    F.col("booked_qty").alias("qty"), F.col("purchase_rate").alias("rate"),
+                    none.alias("customer_name"), none.alias("sale_invoice_no"), none.alias("purchase_invoice_no")))
     sells = (live_lines(lines, sales)
              .select("sale_item_id", "sale_id", "factory_id", "product_id", "sale_qty", "sale_rate",
                      "purchase_invoice_no")
              .join(sales.select("sale_id", "sale_date", "dealer_id", "sale_invoice_no"), "sale_id")
              .join(dealers.select("dealer_id", F.col("name").alias("customer_name")), "dealer_id")
              .join(sizes, "product_id")
-             .withColumn("_bday", F.unix_date("sale_date"))
-             .withColumn("_bid", value_bucket("sale_id", ID_BUCKET_WIDTH)))
-    sells = ordered_scan(sells, ["factory_id"], ["_bday", "_bid"], ["sale_date", "sale_id", "sale_item_id"],
-                         row_numbers=["row_no"])
-    sells = sells.select("factory_id", F.lit(SALE).alias("side"), F.col("row_no").cast("int"),
-                         F.col("sale_item_id").alias("item_id"), F.col("sale_date").alias("entry_date"),
-                         "size_mm", F.col("sale_qty").alias("qty"), F.col("sale_rate").alias("rate"),
-                         "customer_name", "sale_invoice_no", "purchase_invoice_no")
-    return buys.unionByName(sells).select(*_COLS)
+             .select("factory_id", F.lit(SALE).alias("side"), F.unix_date("sale_date").cast("long").alias("_o1"),
+                     F.col("sale_id").alias("_o2"), F.col("sale_item_id").alias("_o3"),
+                     F.col("sale_item_id").alias("item_id"), F.col("sale_date").alias("entry_date"), "size_mm",
+                     F.col("sale_qty").alias("qty"), F.col("sale_rate").alias("rate"),
+                     "customer_name", "sale_invoice_no", "purchase_invoice_no"))
+    # Both sides are numbered by one scan keyed by (factory, side); buckets are
+    # the exact day plus an id range, so a busy day is still split.
+    both = buys.unionByName(sells).withColumn("_bid", value_bucket("_o2", ID_BUCKET_WIDTH))
+    numbered = ordered_scan(both, ["factory_id", "side"], ["_o1", "_bid"], ["_o1", "_o2", "_o3"],
+                            row_numbers=["row_no"])
+    return numbered.withColumn("row_no", F.col("row_no").cast("int")).select(*_COLS)
 
 
 def trade_ledger_totals(ledger: DataFrame) -> DataFrame:
@@ -82,14 +81,12 @@ def running_ledger(ledger: DataFrame) -> DataFrame:
     """
     key = ["factory_id"]
 
-    def numbered(side: str) -> DataFrame:
-        rows = (ledger.where(F.col("side") == side)
-                .select("factory_id", "row_no", "item_id", "qty")
-                .withColumn("_b", value_bucket("row_no", ID_BUCKET_WIDTH)))
-        return ordered_scan(rows, key, ["_b"], ["row_no"], sums=[("qty", "hi", True)]).drop("_b")
-
-    lots = numbered(PURCHASE).withColumn("lo", F.col("hi") - F.col("qty"))
-    lines = numbered(SALE).withColumnRenamed("hi", "a").withColumn("b", F.col("a") - F.col("qty"))
+    rows = (ledger.select("factory_id", "side", "row_no", "item_id", "qty")
+            .withColumn("_b", value_bucket("row_no", ID_BUCKET_WIDTH)))
+    ends = ordered_scan(rows, ["factory_id", "side"], ["_b"], ["row_no"], sums=[("qty", "hi", True)]).drop("_b")
+    lots = ends.where(F.col("side") == PURCHASE).drop("side").withColumn("lo", F.col("hi") - F.col("qty"))
+    lines = (ends.where(F.col("side") == SALE).drop("side").withColumnRenamed("hi", "a")
+             .withColumn("b", F.col("a") - F.col("qty")))
     sold = lines.groupBy("factory_id").agg(F.sum("qty").alias("total_sold"))
 
     # Owner lookup: the last line start at or before each lot start.

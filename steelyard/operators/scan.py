@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,9 +73,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     order_cols = _cols(order)
     okey = F.struct(*order_cols)
     part = keys + bucket
-    # One hash exchange on (key, bucket) feeds both the bucket summary and the
-    # local windows; being the same exchange, it is computed once and reused.
-    df = df.repartition(*[F.col(c) for c in part])
+    # The input feeds both the bucket summary and the local windows.  It is
+    # hash-partitioned on (key, bucket) once and kept (memory, spilling to
+    # disk), so neither branch recomputes it and scans stacked on scans stay
+    # linear instead of doubling per level.  Lost blocks are recomputed from
+    # the (deterministic) lineage.
+    df = df.repartition(*[F.col(c) for c in part]).persist(StorageLevel.MEMORY_AND_DISK)
 
     summary_aggs: list[Column] = [F.count(F.lit(1)).alias("_b_n")]
     for value, out, _ in sums:
