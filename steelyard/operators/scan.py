@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steelyard.session import checkpoint_dir
+
 UNB_PREC = Window.unboundedPreceding
 CUR = Window.currentRow
 
@@ -132,7 +134,18 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     for out in row_numbers:
         new_cols[out] = F.col("_c_n") + rn
     out_df = out_df.withColumns(new_cols)
-    return out_df.drop(*[c for c in out_df.columns if c.startswith("_c_")])
+    out_df = out_df.drop(*[c for c in out_df.columns if c.startswith("_c_")])
+    # The result is written to the shared checkpoint folder: scans feed
+    # several consumers (both sides of a sweep, joins back to their keys) and
+    # are stacked on one another, so this keeps every later plan short, runs
+    # the windows once, and a lost executor never replays the scans before it.
+    # It is kept while being written, so the write does not recompute it.
+    checkpoint_dir(out_df.sparkSession)
+    out_df = out_df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = out_df.checkpoint(eager=True)
+    out_df.unpersist()
+    df.unpersist()
+    return result
 
 
 def with_date_id_buckets(df: DataFrame, date_col: str, id_col: str,
