@@ -94,13 +94,15 @@ def delete_bookings(requests: DataFrame, lots: DataFrame, payouts: DataFrame,
                       F.when(ok, F.coalesce("_pays", F.lit(0))).otherwise(0).cast("int").alias("payments_removed"))
 
 
-def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame,
+               qty_col: str = "booked_qty") -> tuple[DataFrame, DataFrame]:
     """Sale requests posted in ``seq`` order with whole-sale stock admission.
 
     ``requests``: seq, dealer_id, sale_date, payment_type, credit_days and
     items array<struct<sale_item_id, factory_id, product_id, sale_qty,
     sale_rate>>.  An unknown dealer is rejected; the rest are admitted against
-    lots stored Available at their booked quantity.  Accepted requests become
+    lots with status Available at ``qty_col`` (the booked quantity for a
+    fresh book, a balance column after earlier batches).  Accepted requests become
     Pending sales with the dealer's current person, credit terms and the total
     of their rounded line totals; their lines are allocated oldest lot first.
     Returns (outcome per request, allocations of accepted lines).
@@ -110,7 +112,9 @@ def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame) -> tupl
     valid = req.where(F.col("_known").isNotNull())
     lines = valid.select("seq", F.explode("items").alias("it")).select(
         "seq", "it.sale_item_id", "it.factory_id", "it.product_id", "it.sale_qty", "it.sale_rate")
-    decisions = admission.admit(lines.select("seq", "sale_item_id", *POOL, "sale_qty"), admission.pool_stock(lots))
+    open_ = lots.where((F.col("status") == fifo.AVAILABLE) & (F.col(qty_col) > 0))
+    stock = open_.groupBy(*POOL).agg(F.sum(qty_col).alias("stock"))
+    decisions = admission.admit(lines.select("seq", "sale_item_id", *POOL, "sale_qty"), stock)
     totals = lines.groupBy("seq").agg(
         F.coalesce(F.sum(F.round(F.col("sale_qty") * F.col("sale_rate"), 2).cast(MONEY)), F.lit(0))
         .cast(MONEY).alias("_total"))
@@ -128,7 +132,8 @@ def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame) -> tupl
         F.when(acc, F.coalesce("_total", F.lit(0))).cast(MONEY).alias("total_amount"),
         F.when(acc, F.lit("Pending")).alias("status"))
     accepted_lines = lines.join(decisions.where("accepted").select("seq"), "seq", "left_semi")
-    allocs = fifo.allocate(accepted_lines.withColumnRenamed("seq", "sale_id"), fifo.open_lots(lots))
+    allocs = fifo.allocate(accepted_lines.withColumnRenamed("seq", "sale_id"),
+                           open_.withColumn(qty_col, F.col(qty_col).cast(QTY)), qty_col)
     return outcome, allocs
 
 
@@ -178,7 +183,8 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
     won = decisions.where("accepted").select("seq")
     new_allocs = fifo.allocate(lines.join(won, "seq", "left_semi").drop("seq"), open_after, "balance_qty")
     lost_ids = cand.join(won, "seq", "left_anti").select("sale_id")
-    after = kept.unionByName(freed.join(lost_ids, "sale_id", "left_semi")).unionByName(new_allocs)
+    after = (kept.unionByName(freed.join(lost_ids, "sale_id", "left_semi"))
+             .unionByName(new_allocs.select(*allocations.columns)))
     person = dealers.select("dealer_id", F.col("sales_person_id").alias("_person"))
     outcome = (req.join(decisions.select("seq", "accepted"), "seq", "left").join(person, "dealer_id", "left")
                .select("seq", "sale_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
