@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from steelyard.operators.book import live_lines
 from steelyard.operators.fifo import AVAILABLE
 from steelyard.operators.scan import ID_BUCKET_WIDTH, ordered_scan, value_bucket
-from steelyard.schemas import (ENUM_COLUMNS, LENGTH_LIMITS, NOT_NULL, PAYMENT_TYPES, POSITIVE_COLUMNS, QTY_SUM,
-                               REFERENCES, SALE_STATUSES, UNIQUE_VALUES, key_of)
+from steelyard.schemas import (ENUM_COLUMNS, LENGTH_LIMITS, NOT_NULL, PAYMENT_MODES, PAYMENT_TYPES, POSITIVE_COLUMNS,
+                               QTY_SUM, REFERENCES, SALE_STATUSES, UNIQUE_VALUES, USER_ROLES, key_of)
 
 
 def _finding(df: DataFrame, table: str, column: str, rule: str, key: F.Column | None = None) -> DataFrame:
@@ -126,3 +126,48 @@ def audit_allocations(allocations: DataFrame, lines: DataFrame, sales: DataFrame
                      F.lit(None).cast("bigint").alias("booking_item_id"),
                      F.col("_short").cast(QTY_SUM).alias("short_qty")))
     return missing.unionByName(mismatch).unionByName(unavailable).unionByName(overdrawn).unionByName(short)
+
+
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def _reasons(requests: DataFrame, key: str, checks: list) -> DataFrame:
+    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return requests.select(key, reasons.alias("reasons")).select(key, (F.size("reasons") == 0).alias("valid"),
+                                                                 "reasons")
+
+
+def validate_booking_requests(requests: DataFrame) -> DataFrame:
+    """Booking requests: seq, factory_id, items of (booked_qty, purchase_rate)."""
+    items = F.coalesce(F.col("items"), F.array())
+    return _reasons(requests, "seq", [
+        F.when(F.col("factory_id").isNull(), F.lit("no_factory")),
+        F.when(F.size(items) == 0, F.lit("no_items")),
+        F.when(F.exists(items, lambda x: x["booked_qty"] <= 0), F.lit("bad_quantity")),
+        F.when(F.exists(items, lambda x: x["purchase_rate"] < 0), F.lit("bad_rate")),
+    ])
+
+
+def validate_payment_requests(requests: DataFrame) -> DataFrame:
+    """Supplier or dealer payment requests: seq, amount, payment_mode."""
+    return _reasons(requests, "seq", [
+        F.when(~F.coalesce(F.col("amount") > 0, F.lit(False)), F.lit("bad_amount")),
+        F.when(~F.coalesce(F.col("payment_mode").isin(*PAYMENT_MODES), F.lit(False)), F.lit("bad_payment_mode")),
+    ])
+
+
+def validate_dispatch_requests(requests: DataFrame) -> DataFrame:
+    """Dispatch requests: seq, sale_id."""
+    return _reasons(requests, "seq", [F.when(F.col("sale_id").isNull(), F.lit("no_sale"))])
+
+
+def validate_master_requests(requests: DataFrame) -> DataFrame:
+    """Master rows: seq, name, and where present email, role and size_mm."""
+    checks = [F.when(F.coalesce(F.length(F.trim(F.col("name"))) == 0, F.lit(True)), F.lit("empty_name"))]
+    if "email" in requests.columns:
+        checks.append(F.when(~F.coalesce(F.col("email").rlike(EMAIL_SHAPE), F.lit(False)), F.lit("bad_email")))
+    if "role" in requests.columns:
+        checks.append(F.when(~F.coalesce(F.col("role").isin(*USER_ROLES), F.lit(False)), F.lit("bad_role")))
+    if "size_mm" in requests.columns:
+        checks.append(F.when(~F.coalesce(F.col("size_mm") > 0, F.lit(False)), F.lit("bad_size")))
+    return _reasons(requests, "seq", checks)

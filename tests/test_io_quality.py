@@ -124,3 +124,15 @@ def test_validation_lists_every_broken_rule(spark):
     assert got == {1: (True, []),
                    2: (False, ["bad_quantity", "bad_rate", "bad_credit_days", "bad_payment_type", "bad_status"]),
                    3: (False, ["no_items"])}
+
+
+def test_other_request_validators(spark):
+    pay = spark.createDataFrame([(1, D(5), "UPI"), (2, D(0), "Barter")], "seq long, amount decimal(14,2), "
+                                "payment_mode string")
+    assert {r.seq: list(r.reasons) for r in quality.validate_payment_requests(pay).collect()} == \
+        {1: [], 2: ["bad_amount", "bad_payment_mode"]}
+    # Made-up login rows for the test.
+    users = spark.createDataFrame([(1, "Asha", "asha@example.test", "Sales"), (2, "  ", "not-an-email", "Boss")],
+                                  "seq long, name string, email string, role string")
+    assert {r.seq: list(r.reasons) for r in quality.validate_master_requests(users).collect()} == \
+        {1: [], 2: ["empty_name", "bad_email", "bad_role"]}
