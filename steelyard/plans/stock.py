@@ -7,7 +7,6 @@ tables (one view per table); the tests run it in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from steelyard.operators import fifo, stock
 from steelyard.plans.book import Book
