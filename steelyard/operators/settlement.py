@@ -11,6 +11,9 @@ starting from what the accepted prefix left.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +108,65 @@ def settle_supplier_payments(payouts: DataFrame, bookings: DataFrame, bill_value
         "payment_id", "factory_id", "booking_id", F.lit(False).alias("accepted"),
         F.lit("exceeds_outstanding").alias("reason"), F.lit(None).cast(MONEY).alias("settled"))
     return general.unionByName(out_counted).unionByName(out_void)
+
+
+SLICE_SCHEMA = ("seq long, factory_id long, accepted boolean, reason string, "
+                "slices array<struct<booking_id:long,amount:decimal(14,2)>>")
+
+
+def _fold_bill_requests(batches):
+    """Requests of one factory in seq order; ``settled`` keeps what each bill has taken."""
+    settled: dict = {}
+    for pdf in batches:
+        out = []
+        for seq, fac, amount, bills in zip(pdf["seq"], pdf["factory_id"], pdf["amount"], pdf["bills"]):
+            amount = Decimal(amount)
+            if bills is None:
+                out.append((seq, fac, True, None, [{"booking_id": None, "amount": amount}]))
+                continue
+            chosen = sorted((b for b in bills if b["booking_id"] is not None and b["counts"]),
+                            key=lambda b: (b["booking_date"], b["booking_id"]))
+            outstanding = [(b["booking_id"], Decimal(b["booked_value"]) - settled.get(b["booking_id"], Decimal(0)))
+                           for b in chosen]
+            if amount > sum((o for _, o in outstanding), Decimal(0)):
+                out.append((seq, fac, False, "exceeds_outstanding", []))
+                continue
+            left, slices = amount, []
+            for bid, o in outstanding:
+                take = min(max(o, Decimal(0)), left)
+                if take > 0:
+                    slices.append({"booking_id": bid, "amount": take})
+                    settled[bid] = settled.get(bid, Decimal(0)) + take
+                    left -= take
+            out.append((seq, fac, True, None, slices))
+        yield pd.DataFrame(out, columns=["seq", "factory_id", "accepted", "reason", "slices"])
+
+
+def settle_selected_bills(requests: DataFrame, bills: DataFrame) -> DataFrame:
+    """Payments spread over the bills they select, in ``seq`` order.
+
+    ``requests``: seq, factory_id, amount and ``booking_ids`` (null or empty:
+    a general payment, one uncapped slice with no bill).  ``bills``:
+    booking_id, factory_id, booking_date, booked_value.  Selected bills of
+    other factories are ignored.  A request above the signed total outstanding
+    of its bills is rejected; otherwise bills are filled by date then id, each
+    up to its outstanding, bills at or below zero skipped.  Requests sharing a
+    bill depend on each other, so each factory's requests are folded in order,
+    streamed through ``mapInPandas``; factories run in parallel.
+    """
+    general = F.coalesce(F.size("booking_ids"), F.lit(0)) <= 0
+    picked = (requests.where(~general).select("seq", "factory_id", F.explode(F.array_distinct("booking_ids"))
+                                              .alias("booking_id"))
+              .join(bills.select("booking_id", F.col("factory_id").alias("_bf"), "booking_date", "booked_value"),
+                    "booking_id", "left")
+              .withColumn("counts", (F.col("_bf") == F.col("factory_id")) & F.col("booked_value").isNotNull())
+              .groupBy("seq").agg(F.collect_list(F.struct(
+                  "booking_id", "booking_date", F.col("booked_value").cast("decimal(38,5)").alias("booked_value"),
+                  F.coalesce("counts", F.lit(False)).alias("counts"))).alias("bills")))
+    rows = (requests.select("seq", "factory_id", "amount", general.alias("_general"))
+            .join(picked, "seq", "left")
+            .withColumn("bills", F.when(F.col("_general"), F.lit(None)).otherwise(
+                F.coalesce("bills", F.array().cast(picked.schema["bills"].dataType))))
+            .drop("_general"))
+    return (rows.repartition("factory_id").sortWithinPartitions("factory_id", "seq")
+            .mapInPandas(_fold_bill_requests, SLICE_SCHEMA))

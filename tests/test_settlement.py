@@ -71,3 +71,28 @@ def test_supplier_payments_match_model(spark, folder):
     got = {r.payment_id: (r.accepted, r.reason, r.settled)
            for r in settlement.settle_supplier_payments(spark, root).collect()}
     assert got == want
+
+
+def _bills(spark, values):
+    import datetime as dt
+    return spark.createDataFrame([(i + 1, 1, dt.date(2026, 1, i + 1), Decimal(v)) for i, v in enumerate(values)],
+                                 "booking_id long, factory_id long, booking_date date, booked_value decimal(38,5)")
+
+
+def _requests(spark, rows):
+    return spark.createDataFrame(rows, "seq long, factory_id long, booking_ids array<long>, amount decimal(14,2)")
+
+
+def test_spread_over_selected_bills(spark):
+    got = {r.seq: (r.accepted, [(s.booking_id, s.amount) for s in r.slices]) for r in st.settle_selected_bills(
+        _requests(spark, [(1, 1, [1, 2], Decimal(120)), (2, 1, [1, 2], Decimal(31)), (3, 1, None, Decimal(500))]),
+        _bills(spark, [100, 50])).collect()}
+    assert got == {1: (True, [(1, 100), (2, 20)]), 2: (False, []), 3: (True, [(None, 500)])}
+
+
+def test_signed_total_guards_negative_bills(spark):
+    bills = _bills(spark, [-30, 100])
+    ok = st.settle_selected_bills(_requests(spark, [(1, 1, [1, 2], Decimal(70))]), bills).collect()[0]
+    no = st.settle_selected_bills(_requests(spark, [(1, 1, [1, 2], Decimal(80))]), bills).collect()[0]
+    assert ok.accepted and [(s.booking_id, s.amount) for s in ok.slices] == [(2, 70)]
+    assert not no.accepted and no.reason == "exceeds_outstanding"
