@@ -8,7 +8,7 @@ from steelyard.operators import exports
 from steelyard.plans import money, registers
 from steelyard.plans.book import Book
 from steelyard.schemas import TABLE_NAMES
-from steelyard.sources.snapshots import commit_snapshot, output_root
+from steelyard.sources.snapshots import batch_id_for, commit_snapshot, output_root
 
 
 def format_statement(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,8 @@ def report_json_export(spark: SparkSession, root: str, out_path: str | None = No
 
 
 def snapshot_commit(spark: SparkSession, root: str, out_root: str | None = None,
-                    batch_id: str = "book") -> DataFrame:
+                    batch_id: str | None = None) -> DataFrame:
     """Every book table written unchanged as one complete snapshot; rows written per table."""
     bk = Book(spark, root)
-    return commit_snapshot(spark, out_root or output_root(spark), batch_id, {n: bk[n] for n in TABLE_NAMES})
+    return commit_snapshot(spark, out_root or output_root(spark), batch_id or batch_id_for("book", root),
+                           {n: bk[n] for n in TABLE_NAMES})

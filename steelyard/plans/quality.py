@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from steelyard.operators import fifo, quality
 from steelyard.plans.book import Book
 from steelyard.sources import tables as tbl
-from steelyard.sources.snapshots import commit_snapshot, output_root, read_snapshot_table
+from steelyard.sources.snapshots import batch_id_for, commit_snapshot, output_root, read_snapshot_table
 
 
 def check_constraints(spark: SparkSession, root: str, out_root: str | None = None,
-                      batch_id: str = "quality") -> DataFrame:
+                      batch_id: str | None = None) -> DataFrame:
     """Findings of every declared constraint, written as a quality table and returned from it."""
     bk = Book(spark, root)
     target = out_root or output_root(spark)
+    batch_id = batch_id or batch_id_for("quality", root)
     commit_snapshot(spark, target, batch_id, {"constraint_findings": quality.check_constraints(bk.t)})
     return read_snapshot_table(spark, target, batch_id, "constraint_findings")
 

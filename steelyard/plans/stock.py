@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steelyard.operators import fifo, stock
 from steelyard.plans.book import Book
-from steelyard.sources.snapshots import commit_snapshot, output_root, read_snapshot_table
+from steelyard.sources.snapshots import batch_id_for, commit_snapshot, output_root, read_snapshot_table
 
 # Open lots with their cumulative supply interval, live de-duplicated lines with
 # their cumulative demand interval, and the overlap of the two per pool.
@@ -189,7 +189,7 @@ def lot_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_position_refresh(spark: SparkSession, root: str, out_root: str | None = None,
-                           batch_id: str = "stock-position") -> DataFrame:
+                           batch_id: str | None = None) -> DataFrame:
     """Allocate all live lines, persist allocations and lot balances, report stock per factory.
 
     The allocations and lot balances are committed as one snapshot under
@@ -199,6 +199,7 @@ def stock_position_refresh(spark: SparkSession, root: str, out_root: str | None
     """
     bk = Book(spark, root)
     target = out_root or output_root(spark)
+    batch_id = batch_id or batch_id_for("stock-position", root)
     commit_snapshot(spark, target, batch_id, {
         "allocations": bk.allocations,
         "lot_balances": bk.lot_balances,

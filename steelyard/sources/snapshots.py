@@ -10,6 +10,7 @@ snapshot is left as it is, so a rerun never duplicates rows.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,15 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/steelyard"
 
 
+def batch_id_for(name: str, *inputs: str) -> str:
+    """A batch id naming a job and the inputs it read: reruns on the same inputs share it.
+
+    When the data under an input path changes, pass a new batch id instead.
+    """
+    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    return f"{name}-{digest}"
+
+
 def snapshot_path(root: str, batch_id: str) -> str:
     return f"{root.rstrip('/')}/snapshot={batch_id}"
 

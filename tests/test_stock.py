@@ -37,3 +37,10 @@ def test_stock_position_refresh_equals_factory_stock_value(spark, tmp_path):
     again = stock.stock_position_refresh(spark, root, str(tmp_path), "b1")
     want = stock.factory_stock_value(spark, root)
     assert sorted(first.collect()) == sorted(want.collect()) == sorted(again.collect())
+
+
+def test_refresh_snapshots_are_per_input(spark, tmp_path):
+    small = stock.stock_position_refresh(spark, sf_dir("sf0.001"), str(tmp_path))
+    odd = stock.stock_position_refresh(spark, sf_dir("odd"), str(tmp_path))
+    assert sorted(odd.collect()) == sorted(stock.factory_stock_value(spark, sf_dir("odd")).collect())
+    assert sorted(small.collect()) != sorted(odd.collect())
