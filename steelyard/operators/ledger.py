@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.book import live_lines
-from steelyard.operators.scan import ID_BUCKET_WIDTH, ordered_scan, value_bucket
+from steelyard.operators.scan import ID_BUCKET_WIDTH, QTY_BUCKET_WIDTH, ordered_scan, value_bucket
 from steelyard.schemas import QTY_SUM
 
 PURCHASE = "purchase"
@@ -16,7 +16,7 @@ _COLS = ["factory_id", "side", "row_no", "item_id", "entry_date", "size_mm", "qt
 
 
 def trade_ledger(bookings: DataFrame, products: DataFrame, lots: DataFrame, sales: DataFrame,
-                 lines: DataFrame, dealers: DataFrame) -> DataFrame:
+                 lines: DataFrame, dealers: DataFrame, id_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Purchase lots in arrival order beside live sale lines in date order, numbered per factory.
 
     Purchases are ordered by received date (booking date when not received),
@@ -48,7 +48,7 @@ def trade_ledger(bookings: DataFrame, products: DataFrame, lots: DataFrame, sale
                      "customer_name", "sale_invoice_no", "purchase_invoice_no"))
     # Both sides are numbered by one scan keyed by (factory, side); buckets are
     # the exact day plus an id range, so a busy day is still split.
-    both = buys.unionByName(sells).withColumn("_bid", value_bucket("_o2", ID_BUCKET_WIDTH))
+    both = buys.unionByName(sells).withColumn("_bid", value_bucket("_o2", id_width))
     numbered = ordered_scan(both, ["factory_id", "side"], ["_o1", "_bid"], ["_o1", "_o2", "_o3"],
                             row_numbers=["row_no"])
     return numbered.withColumn("row_no", F.col("row_no").cast("int")).select(*_COLS)
@@ -64,7 +64,8 @@ def trade_ledger_totals(ledger: DataFrame) -> DataFrame:
     return per.select("factory_id", b.alias("booking_qty"), s.alias("sale_qty"), (b - s).cast(QTY_SUM).alias("balance"))
 
 
-def running_ledger(ledger: DataFrame) -> DataFrame:
+def running_ledger(ledger: DataFrame, id_width: int = ID_BUCKET_WIDTH,
+                   qty_width: int = QTY_BUCKET_WIDTH) -> DataFrame:
     """Merge each factory's lots and lines into one ledger with a running stock balance.
 
     Lots span ``[lo, hi)`` of cumulative purchased quantity and lines ``[b, a)``
@@ -82,7 +83,7 @@ def running_ledger(ledger: DataFrame) -> DataFrame:
     key = ["factory_id"]
 
     rows = (ledger.select("factory_id", "side", "row_no", "item_id", "qty")
-            .withColumn("_b", value_bucket("row_no", ID_BUCKET_WIDTH)))
+            .withColumn("_b", value_bucket("row_no", id_width)))
     ends = ordered_scan(rows, ["factory_id", "side"], ["_b"], ["row_no"], sums=[("qty", "hi", True)]).drop("_b")
     lots = ends.where(F.col("side") == PURCHASE).drop("side").withColumn("lo", F.col("hi") - F.col("qty"))
     lines = (ends.where(F.col("side") == SALE).drop("side").withColumnRenamed("hi", "a")
@@ -95,7 +96,7 @@ def running_ledger(ledger: DataFrame) -> DataFrame:
                            F.col("row_no").alias("ord"), F.col("row_no").alias("line_row"))
               .unionByName(lots.select("factory_id", F.col("lo").cast(pos_t).alias("pos"), F.lit(1).alias("kind"),
                                        F.col("row_no").alias("ord"), F.lit(None).cast("int").alias("line_row")))
-              .withColumn("_pb", value_bucket("pos", 1 << 20)))
+              .withColumn("_pb", value_bucket("pos", qty_width)))
     owners = (ordered_scan(points, key, ["_pb"], ["pos", "kind", "ord"],
                            last_non_null=[("line_row", "owner")])
               .where(F.col("kind") == 1).select("factory_id", F.col("ord").alias("row_no"), "owner"))
@@ -111,7 +112,7 @@ def running_ledger(ledger: DataFrame) -> DataFrame:
         F.max("hi").alias("max_hi"))
     lines = (lines.join(per_line, ["factory_id", "row_no"], "left")
              .withColumn("m", F.greatest(F.coalesce("n", F.lit(0)), F.lit(1)))
-             .withColumn("_b", value_bucket("row_no", ID_BUCKET_WIDTH)))
+             .withColumn("_b", value_bucket("row_no", id_width)))
     lines = ordered_scan(lines, key, ["_b"], ["row_no"], sums=[("m", "out_row", True)],
                          running_max=[("max_hi", "placed_hi")])
     line_rows = lines.select(

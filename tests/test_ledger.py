@@ -90,3 +90,16 @@ def test_whole_tables_against_model(spark):
         lines = sorted((r.row_no, r.item_id, r.qty) for r in tl if r.factory_id == f and r.side == lg.SALE)
         want = model_running_ledger([(i, q) for _, i, q in lots], [(i, q) for _, i, q in lines])
         assert sorted(by_factory[f]) == want
+
+
+def test_tiny_buckets_give_the_same_ledgers(spark):
+    from steelyard.sources.tables import load_tables
+    t = load_tables(spark, sf_dir("sf0.001"))
+    args = (t["purchase_bookings"], t["bar_products"], t["booking_lots"], t["sale_orders"], t["sale_order_lines"],
+            t["dealer_master"])
+    wide = lg.trade_ledger(*args)
+    tiny = lg.trade_ledger(*args, id_width=3)
+    assert wide.exceptAll(tiny).count() == 0 and tiny.exceptAll(wide).count() == 0
+    a = lg.running_ledger(wide)
+    b = lg.running_ledger(wide, id_width=2, qty_width=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -96,3 +96,15 @@ def test_signed_total_guards_negative_bills(spark):
     no = st.settle_selected_bills(_requests(spark, [(1, 1, [1, 2], Decimal(80))]), bills).collect()[0]
     assert ok.accepted and [(s.booking_id, s.amount) for s in ok.slices] == [(2, 70)]
     assert not no.accepted and no.reason == "exceeds_outstanding"
+
+
+def test_tiny_buckets_match_the_model(spark):
+    import random
+    rnd = random.Random(9)
+    rows = [(rnd.randint(1, 3), i, Decimal(rnd.randint(1, 50))) for i in range(1, 120)]
+    budgets = {k: Decimal(rnd.randint(0, 700)) for k in range(1, 4)}
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("o", T.LongType()),
+                           T.StructField("a", T.DecimalType(14, 2)), T.StructField("b", T.DecimalType(14, 2))])
+    df = spark.createDataFrame([(k, o, a, budgets[k]) for k, o, a in rows], schema)
+    got = {r.o: (r.accepted, r.before) for r in st.spend_in_order(df, "k", "o", "a", "b", id_width=5).collect()}
+    assert got == model_spend(rows, budgets)
