@@ -24,7 +24,7 @@ def format_dates_labels(spark: SparkSession, root: str) -> DataFrame:
 def report_json_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The sales register as JSON lines, written as a folder of files and returned as (sale_id, json)."""
     rows = exports.json_lines(registers.sales_register(spark, root), "sale_id")
-    target = out_path or f"{output_root(spark)}/exports/sales_register_json"
+    target = out_path or f"{output_root(spark)}/exports/{batch_id_for('sales-register-json', root)}"
     rows.select("json").write.mode("overwrite").text(target)
     return rows
 

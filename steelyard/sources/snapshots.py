@@ -23,14 +23,14 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                 T.StructField("position", T.IntegerType())])
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -95,13 +95,13 @@ def read_snapshot_table(spark: SparkSession, root: str, batch_id: str, name: str
 
 def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Batch ids of complete snapshots, newest (last modified manifest) first."""
-    fs, p = _fs_path(spark, root)
+    fs, p = fs_path(spark, root)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("snapshot=") and is_complete(spark, root, name[len("snapshot="):]):
-            marker_fs, marker = _fs_path(spark, f"{status.getPath().toString()}/{MANIFEST}/_SUCCESS")
+            marker_fs, marker = fs_path(spark, f"{status.getPath().toString()}/{MANIFEST}/_SUCCESS")
             found.append((marker_fs.getFileStatus(marker).getModificationTime(), name[len("snapshot="):]))
     return [b for _, b in sorted(found, reverse=True)]

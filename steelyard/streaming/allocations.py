@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from steelyard.operators.admission import _components
 from steelyard.operators.fifo import AVAILABLE
-from steelyard.sources.snapshots import path_exists
+from steelyard.sources.snapshots import fs_path, path_exists
 
 LOT_KIND, SALE_KIND, STATE_KIND = 0, 1, -1
 EVENT_SCHEMA = T.StructType([
@@ -96,8 +96,17 @@ def _fold(batches):
 
 
 def _latest_state_batch(spark: SparkSession, state: str, before: int) -> int | None:
-    done = [b for b in range(before - 1, -1, -1) if path_exists(spark, f"{state}/batch_id={b}/_SUCCESS")]
-    return done[0] if done else None
+    """The newest fully written state batch before ``before`` (one listing of the state folder)."""
+    fs, p = fs_path(spark, state)
+    if not fs.exists(p):
+        return None
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < before \
+                and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
 
 
 def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, out: str) -> None:
