@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steelyard.operators import money, settlement
 from steelyard.plans.book import Book
 from steelyard.plans.money import SALE_MONEY_CTES
+from steelyard.sources.snapshots import batch_id_for, commit_snapshot, output_root, read_snapshot_table
 
 ADMIT_DEALER_PAYMENTS_SQL = f"""
 WITH RECURSIVE {SALE_MONEY_CTES},
@@ -29,14 +31,40 @@ SELECT payment_id, sale_id, FALSE, 'sale_not_found', NULL FROM req WHERE total_a
 """
 
 
-def admit_dealer_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Every dealer receipt replayed as a posting request in payment id order."""
+def admit_dealer_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every dealer receipt replayed as a posting request in payment id order.
+
+    Accepted receipts and rejected requests (with reason) are committed as one
+    snapshot; the decisions are returned from it.
+    """
     bk = Book(spark, root)
-    return settlement.admit_dealer_payments(bk["dealer_receipts"], bk.sale_totals)
+    decided = settlement.admit_dealer_payments(bk["dealer_receipts"], bk.sale_totals)
+    target = out_root or output_root(spark)
+    batch = batch_id_for("dealer-receipts-replay", root)
+    commit_snapshot(spark, target, batch, {
+        "decisions": decided,
+        "accepted_receipts": bk["dealer_receipts"].join(decided.where("accepted").select("payment_id"),
+                                                        "payment_id", "left_semi"),
+        "rejected_requests": decided.where(~F.col("accepted")).select("payment_id", "sale_id", "reason"),
+    })
+    return read_snapshot_table(spark, target, batch, "decisions")
+
 
+def settle_supplier_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every supplier payment replayed as a settlement request in payment id order.
 
-def settle_supplier_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Every supplier payment replayed as a settlement request in payment id order."""
+    Settled slices and rejected requests (with reason) are committed as one
+    snapshot; the decisions are returned from it.
+    """
     bk = Book(spark, root)
     values = money.booked_value_per_booking(bk["booking_lots"])
-    return settlement.settle_supplier_payments(bk["supplier_payouts"], bk["purchase_bookings"], values)
+    decided = settlement.settle_supplier_payments(bk["supplier_payouts"], bk["purchase_bookings"], values)
+    target = out_root or output_root(spark)
+    batch = batch_id_for("supplier-payments-replay", root)
+    commit_snapshot(spark, target, batch, {
+        "decisions": decided,
+        "settled_slices": decided.where("accepted").select("payment_id", "factory_id", "booking_id", "settled"),
+        "rejected_requests": decided.where(~F.col("accepted")).select("payment_id", "factory_id", "booking_id",
+                                                                       "reason"),
+    })
+    return read_snapshot_table(spark, target, batch, "decisions")
