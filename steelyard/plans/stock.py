@@ -117,6 +117,23 @@ SELECT CAST(COALESCE(SUM(booked_qty), 0) AS DECIMAL(24,3)) AS booked_qty,
 FROM per
 """
 
+OPENING_STOCK_SQL = f"""
+WITH {FIFO_CTES}, {SOLD_BY_SIZE_CTES}, {_FACTORY_STOCK_CTES},
+sizes AS (
+  SELECT factory_id,
+         LIST({{'size_mm': size_mm, 'sold_qty': sold_qty, 'under_loading_qty': under_loading_qty}}
+              ORDER BY COALESCE(size_mm, 999), size_mm NULLS FIRST) AS sizes
+  FROM sold GROUP BY factory_id)
+SELECT f.factory_id, f.name AS factory_name,
+       CAST(COALESCE(booked, 0) AS DECIMAL(24,3)) AS booked_qty,
+       CAST(COALESCE(balance, 0) AS DECIMAL(24,3)) AS balance_qty,
+       CAST(COALESCE(sold, 0) AS DECIMAL(24,3)) AS sold_qty,
+       CAST(COALESCE(ul, 0) AS DECIMAL(24,3)) AS under_loading_qty,
+       COALESCE(z.sizes, []) AS sizes
+FROM factory_master f LEFT JOIN lot_sums USING (factory_id) LEFT JOIN sold_f USING (factory_id)
+LEFT JOIN sizes z USING (factory_id)
+"""
+
 STOCK_SUMMARY_SQL = f"""
 WITH {FIFO_CTES}
 SELECT f.factory_id, f.name AS factory_name,

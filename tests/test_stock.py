@@ -13,6 +13,7 @@ CASES = [
     (stock.sold_by_size, stock.SOLD_BY_SIZE_SQL),
     (stock.factory_stock_value, stock.FACTORY_STOCK_VALUE_SQL),
     (stock.opening_stock_totals, stock.OPENING_STOCK_TOTALS_SQL),
+    (stock.opening_stock, stock.OPENING_STOCK_SQL),
     (stock.stock_summary, stock.STOCK_SUMMARY_SQL),
 ]
 
