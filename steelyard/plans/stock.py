@@ -134,6 +134,27 @@ FROM factory_master f LEFT JOIN lot_sums USING (factory_id) LEFT JOIN sold_f USI
 LEFT JOIN sizes z USING (factory_id)
 """
 
+LOT_LEDGER_SQL = f"""
+WITH {FIFO_CTES},
+rich AS (
+  SELECT a.booking_item_id, a.sale_id, a.sale_item_id, s.sale_invoice_no, s.sale_date, d.name AS dealer_name,
+         a.allocated_qty, l.sale_rate
+  FROM alloc a JOIN (SELECT DISTINCT sale_item_id, sale_rate FROM sale_order_lines) l USING (sale_item_id)
+  JOIN sale_orders s ON s.sale_id = a.sale_id LEFT JOIN dealer_master d ON d.dealer_id = s.dealer_id),
+per_lot AS (
+  SELECT booking_item_id,
+         LIST({{'sale_item_id': sale_item_id, 'sale_id': sale_id, 'sale_invoice_no': sale_invoice_no,
+                'sale_date': sale_date, 'dealer_name': dealer_name, 'allocated_qty': allocated_qty,
+                'sale_rate': sale_rate}} ORDER BY sale_id, sale_item_id) AS allocations
+  FROM rich GROUP BY booking_item_id)
+SELECT b.booking_item_id, b.factory_id, f.name AS factory_name, b.booking_id, pb.booking_date, p.size_mm,
+       b.booked_qty, b.purchase_rate, b.status, b.dispatched_date, b.received_date, b.balance_qty,
+       COALESCE(x.allocations, []) AS allocations
+FROM lot_bal b JOIN purchase_bookings pb ON pb.booking_id = b.booking_id
+JOIN factory_master f ON f.factory_id = b.factory_id JOIN bar_products p ON p.product_id = b.product_id
+LEFT JOIN per_lot x ON x.booking_item_id = b.booking_item_id
+"""
+
 STOCK_SUMMARY_SQL = f"""
 WITH {FIFO_CTES}
 SELECT f.factory_id, f.name AS factory_name,

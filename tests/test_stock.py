@@ -14,6 +14,7 @@ CASES = [
     (stock.factory_stock_value, stock.FACTORY_STOCK_VALUE_SQL),
     (stock.opening_stock_totals, stock.OPENING_STOCK_TOTALS_SQL),
     (stock.opening_stock, stock.OPENING_STOCK_SQL),
+    (stock.lot_ledger, stock.LOT_LEDGER_SQL),
     (stock.stock_summary, stock.STOCK_SUMMARY_SQL),
 ]
 
