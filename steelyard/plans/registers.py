@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from steelyard.operators import registers as rg
 from steelyard.plans.book import Book
 from steelyard.plans.money import SALE_MONEY_CTES
+from steelyard.plans.stock import FIFO_CTES
 
 SALES_REGISTER_SQL = f"""WITH {SALE_MONEY_CTES}
 SELECT s.sale_id, s.dealer_id, s.sales_person_id, s.sale_date, s.sale_invoice_no, s.payment_type,
@@ -15,6 +16,35 @@ SELECT s.sale_id, s.dealer_id, s.sales_person_id, s.sale_date, s.sale_invoice_no
 FROM sale_orders s JOIN dealer_master d USING (dealer_id) JOIN terms t USING (sale_id)
 JOIN sale_bal b USING (sale_id) LEFT JOIN sales_staff p ON p.sales_person_id = s.sales_person_id"""
 
+SALE_DETAIL_SQL = f"""WITH {FIFO_CTES}, {SALE_MONEY_CTES},
+ranks AS (SELECT booking_item_id, ROW_NUMBER() OVER (PARTITION BY factory_id, product_id
+                 ORDER BY received_date ASC NULLS LAST, booking_item_id) AS fifo_rank
+          FROM booking_lots WHERE status = 'Available' AND booked_qty > 0),
+items AS (SELECT l.sale_id, LIST({{'sale_item_id': l.sale_item_id, 'factory_id': l.factory_id, 'factory_name': f.name,
+                                  'size_mm': l.size_mm, 'sale_qty': l.sale_qty, 'sale_rate': l.sale_rate,
+                                  'line_total': t.line_total}} ORDER BY l.sale_item_id) AS items
+          FROM lines_d l JOIN factory_master f USING (factory_id) LEFT JOIN line_tot t USING (sale_item_id)
+          GROUP BY l.sale_id),
+allocs AS (SELECT a.sale_id, LIST({{'sale_item_id': a.sale_item_id, 'booking_item_id': a.booking_item_id,
+                                   'booking_id': a.booking_id, 'received_date': a.received_date,
+                                   'purchase_rate': a.purchase_rate, 'allocated_qty': a.allocated_qty}}
+                                  ORDER BY a.sale_item_id, r.fifo_rank) AS allocations
+           FROM alloc a LEFT JOIN ranks r USING (booking_item_id) GROUP BY a.sale_id),
+trucks AS (SELECT sale_id, LIST({{'dispatch_id': dispatch_id, 'truck_number': truck_number,
+                                 'dispatch_date': dispatch_date, 'delivery_status': delivery_status,
+                                 'delivered_date': delivered_date}} ORDER BY dispatch_id) AS dispatch
+           FROM truck_dispatches GROUP BY sale_id),
+pays AS (SELECT sale_id, LIST({{'payment_id': payment_id, 'payment_date': payment_date, 'amount': amount,
+                               'payment_mode': payment_mode}} ORDER BY payment_date, payment_id) AS payments
+         FROM dealer_receipts GROUP BY sale_id)
+SELECT s.sale_id, d.name AS dealer_name, d.address AS dealer_address, s.status,
+       COALESCE(i.items, []) AS items, COALESCE(a.allocations, []) AS allocations,
+       COALESCE(t.dispatch, []) AS dispatch, COALESCE(p.payments, []) AS payments
+FROM sale_orders s JOIN dealer_master d USING (dealer_id)
+LEFT JOIN items i ON i.sale_id = s.sale_id LEFT JOIN allocs a ON a.sale_id = s.sale_id
+LEFT JOIN trucks t ON t.sale_id = s.sale_id LEFT JOIN pays p ON p.sale_id = s.sale_id
+"""
+
 DISPATCH_BOARD_SQL = """
 SELECT t.dispatch_id, t.sale_id, t.truck_number, t.dispatch_date, t.delivery_status, t.delivered_date,
        t.delivery_location, s.status AS sale_status, s.sale_invoice_no, d.name AS dealer_name, d.area
