@@ -29,6 +29,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def _set_context_dir(spark: SparkSession, path: str) -> None:
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return  # a remote session: the server reads spark.checkpoint.dir itself
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -37,10 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
+        _set_context_dir(spark, current)
         return current
     local = tempfile.mkdtemp(prefix="steelyard-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    _set_context_dir(spark, local)
     return local

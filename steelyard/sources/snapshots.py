@@ -30,7 +30,15 @@ def fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = fs_path(spark, path)
+    try:
+        fs, p = fs_path(spark, path)
+    except Exception:
+        # No JVM gateway (a remote session): ask the data source instead.
+        try:
+            spark.read.format("binaryFile").load(path).limit(1).count()
+            return True
+        except Exception:
+            return False
     return bool(fs.exists(p))
 
 
