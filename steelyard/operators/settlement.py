@@ -5,12 +5,13 @@ value) are taken in order and accepted while the amount fits what is left.
 The rule is solved per budget key in two parts: requests whose running total
 of *all* amounts still fits are accepted outright (a bucketed running sum, so
 a key with very many requests is spread over tasks); the requests after that
-point are folded in order with ``aggregate`` over the key's sorted array,
-starting from what the accepted prefix left.
+point are streamed in order per key through ``mapInPandas``, starting from
+what the accepted prefix left.
 """
 
 from __future__ import annotations
 
+import functools
 from decimal import Decimal
 
 import pandas as pd
@@ -23,6 +24,18 @@ from steelyard.schemas import MONEY, MONEY_SUM
 _REM = "decimal(38,5)"
 
 
+def _fold_in_order(batches, key: str, order_col: str):
+    left: dict = {}
+    for pdf in batches:
+        out = []
+        for k, o, a, start in zip(pdf[key], pdf[order_col], pdf["_a"], pdf["_start"]):
+            rem = left.get(k, Decimal(start))
+            ok = Decimal(a) <= rem
+            out.append((k, o, ok, rem))
+            left[k] = rem - Decimal(a) if ok else rem
+        yield pd.DataFrame(out, columns=[key, order_col, "accepted", "before"])
+
+
 def spend_in_order(requests: DataFrame, key: str, order_col: str, amount: str, budget: str,
                    id_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Accept requests per ``key`` in ``order_col`` order while ``amount`` fits the remaining ``budget``.
@@ -39,24 +52,17 @@ def spend_in_order(requests: DataFrame, key: str, order_col: str, amount: str, b
             .withColumn("before", (F.col(budget) - (F.col("_upto") - F.col(amount))).cast(_REM)))
     spent = r.where("_safe").groupBy(key).agg(F.sum(amount).alias("_spent"))
     contested = r.where(~F.col("_safe"))
-    per_key = (contested.groupBy(key)
-               .agg(F.first(budget).alias("_budget"),
-                    F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
-                                                         F.col(amount).cast(_REM).alias("a")))).alias("_rs"))
-               .join(spent, key, "left"))
-    start = F.struct((F.col("_budget") - F.coalesce("_spent", F.lit(0))).cast(_REM).alias("rem"),
-                     F.array().cast(f"array<struct<o:bigint,accepted:boolean,before:{_REM}>>").alias("out"))
-
-    def step(acc, x):
-        fits = x["a"] <= acc["rem"]
-        return F.struct(
-            F.when(fits, acc["rem"] - x["a"]).otherwise(acc["rem"]).cast(_REM).alias("rem"),
-            F.array_append(acc["out"], F.struct(x["o"].cast("bigint").alias("o"), fits.alias("accepted"),
-                                                acc["rem"].alias("before"))).alias("out"))
-
-    decided = (per_key.select(key, F.explode(F.aggregate("_rs", start, step)["out"]).alias("d"))
-               .select(key, F.col("d.o").alias(order_col), F.col("d.accepted").alias("accepted"),
-                       F.col("d.before").alias("before")))
+    # Requests after a key's crossing point are streamed in order, one key's
+    # running remainder at a time, so a key with very many of them never has
+    # to fit in memory at once.
+    rows = (contested.select(key, order_col, F.col(amount).cast(_REM).alias("_a"), budget)
+            .join(spent, key, "left")
+            .withColumn("_start", (F.col(budget) - F.coalesce("_spent", F.lit(0))).cast(_REM))
+            .select(key, order_col, "_a", "_start"))
+    schema = (f"{key} {rows.schema[key].dataType.simpleString()}, "
+              f"{order_col} {rows.schema[order_col].dataType.simpleString()}, accepted boolean, before {_REM}")
+    decided = (rows.repartition(key).sortWithinPartitions(key, order_col)
+               .mapInPandas(functools.partial(_fold_in_order, key=key, order_col=order_col), schema))
     folded = contested.drop("accepted", "before").join(decided, [key, order_col])
     cols = [c for c in requests.columns] + ["accepted", "before"]
     return safe.select(*cols).unionByName(folded.select(*cols))
