@@ -14,6 +14,7 @@ CANCELLED = "Cancelled"
 
 
 def as_date(value: str | dt.date | None, default: str) -> Column:
+    """A date literal from a value, or the default when none is given."""
     return F.lit(str(value or default)).cast("date")
 
 
@@ -59,6 +60,7 @@ def sale_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def receipts_per_sale(receipts: DataFrame) -> DataFrame:
+    """Sum of receipts per sale, every receipt row counting."""
     return receipts.groupBy("sale_id").agg(F.sum("amount").alias("amount_received"))
 
 

@@ -112,6 +112,7 @@ def dispatch_board(dispatches: DataFrame, sales: DataFrame, dealers: DataFrame)
 
 
 def supplier_payment_register(payouts: DataFrame, factories: DataFrame) -> DataFrame:
+    """Supplier payments with the name of the payment's own factory."""
     return (payouts.join(factories.select("factory_id", F.col("name").alias("factory_name")), "factory_id")
             .select("payment_id", "factory_id", "factory_name", "booking_id", "amount", "payment_date",
                     "payment_mode", "reference_number"))

@@ -18,6 +18,7 @@ def dispatched_sale_ids(dispatches: DataFrame) -> DataFrame:
 
 
 def lines_with_dispatch_flag(lines: DataFrame, sales: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """Live lines flagged when their sale has at least one truck."""
     return (live_lines(lines, sales)
             .join(dispatched_sale_ids(dispatches), "sale_id", "left")
             .withColumn("_dispatched", F.coalesce(F.col("_dispatched"), F.lit(False))))

@@ -45,12 +45,15 @@ def _ledger(bk: Book) -> DataFrame:
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per factory, purchase lots in arrival order beside live sale lines in date order, numbered."""
     return _ledger(Book(spark, root))
 
 
 def trade_ledger_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per factory purchased and sold quantity and their difference."""
     return ledger.trade_ledger_totals(_ledger(Book(spark, root)))
 
 
 def running_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Each factory's lots and lines merged into one ledger with a running stock balance."""
     return ledger.running_ledger(_ledger(Book(spark, root)))

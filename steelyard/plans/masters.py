@@ -38,6 +38,7 @@ FROM s WHERE ok AND pid IS NULL"""
 
 
 def default_product(spark: SparkSession, root: str) -> DataFrame:
+    """The product every lot and line defaults to: the 12 mm bar, else the lowest id."""
     return masters.default_product(Book(spark, root)["bar_products"])
 
 
@@ -48,9 +49,11 @@ def resolve_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Missing size labels on sale lines filled from each line's product."""
     bk = Book(spark, root)
     return masters.backfill_sizes(bk["sale_order_lines"], bk["bar_products"])
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the master tables after a load."""
     return masters.table_counts(Book(spark, root).t, MASTER_TABLES)

@@ -104,12 +104,14 @@ FROM lookups k JOIN app_users u ON LOWER(u.email) = LOWER(k.lookup_email) WHERE
 
 
 def sales_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale of a known dealer with dealer, area, stored sales person and money status."""
     bk = Book(spark, root)
     return rg.sales_register(bk["sale_orders"], bk["dealer_master"], bk["sales_staff"], bk.credit_terms,
                              bk.sale_balances)
 
 
 def sale_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with its dealer address, lines, the lots they drew from, trucks and receipts."""
     bk = Book(spark, root)
     register = rg.sales_register(bk["sale_orders"], bk["dealer_master"], bk["sales_staff"], bk.credit_terms,
                                  bk.sale_balances)
@@ -119,41 +121,49 @@ def sale_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking of a known factory with its lots and their bar sizes."""
     bk = Book(spark, root)
     return rg.booking_detail(bk["factory_master"], bk["bar_products"], bk["purchase_bookings"], bk["booking_lots"])
 
 
 def dispatch_board(spark: SparkSession, root: str) -> DataFrame:
+    """Every truck trip with its sale's status and invoice and the dealer's name and area."""
     bk = Book(spark, root)
     return rg.dispatch_board(bk["truck_dispatches"], bk["sale_orders"], bk["dealer_master"])
 
 
 def supplier_payment_register(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier payments with the paid factory's name."""
     bk = Book(spark, root)
     return rg.supplier_payment_register(bk["supplier_payouts"], bk["factory_master"])
 
 
 def dealer_payment_register(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer receipts with the receipt's dealer name and the sale's invoice number."""
     bk = Book(spark, root)
     return rg.dealer_payment_register(bk["dealer_receipts"], bk["dealer_master"], bk["sale_orders"])
 
 
 def dealer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """All dealers with their sales person's name; unassigned dealers stay."""
     bk = Book(spark, root)
     return rg.dealer_directory(bk["dealer_master"], bk["sales_staff"])
 
 
 def assignable_dealers(spark: SparkSession, root: str, person_id: int = 7) -> DataFrame:
+    """Dealers that could join a person's roster, with their current owner."""
     bk = Book(spark, root)
     return rg.assignable_dealers(bk["dealer_master"], bk["sales_staff"], person_id)
 
 
 def salesperson_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales person with the list and count of their dealers."""
     bk = Book(spark, root)
     return rg.salesperson_roster(bk["sales_staff"], bk["dealer_master"])
 
 
 def scope_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, how many sales the role scope lets them see."""
     bk = Book(spark, root)
     return rg.scope_sales(bk["app_users"], bk["sale_orders"])
 

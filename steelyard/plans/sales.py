@@ -55,38 +55,46 @@ SELECT CAST((SELECT COUNT(*) FROM sale_orders WHERE status = 'Pending') AS INTEG
 
 
 def sales_by_area(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Live sales in a date range per dealer area: order count and amount."""
     bk = Book(spark, root)
     return sr.sales_by_area(bk["sale_orders"], bk["dealer_master"], bk.sale_totals, start, end)
 
 
 def sales_by_person(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Live sales in a date range per name of the sales person stored on the sale."""
     bk = Book(spark, root)
     return sr.sales_by_person(bk["sale_orders"], bk["sales_staff"], bk.sale_totals, start, end)
 
 
 def sales_by_payment_type(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Live sales in a date range per payment type (Direct, Credit)."""
     bk = Book(spark, root)
     return sr.sales_by_payment_type(bk["sale_orders"], bk.sale_totals, start, end)
 
 
 def sales_funnel(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """All sales in a date range per status, cancelled ones included."""
     bk = Book(spark, root)
     return sr.sales_funnel(bk["sale_orders"], bk.sale_totals, start, end)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Live sales amount per calendar month over all dates."""
     bk = Book(spark, root)
     return sr.monthly_sales(bk["sale_orders"], bk.sale_totals)
 
 
 def sale_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of sale orders per status."""
     return sr.sale_status_counts(Book(spark, root)["sale_orders"])
 
 
 def delivery_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of truck trips per delivery status."""
     return sr.delivery_status_counts(Book(spark, root)["truck_dispatches"])
 
 
 def dispatch_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline counts: pending, dispatched and delivered orders, trucks in transit."""
     bk = Book(spark, root)
     return sr.dispatch_kpis(bk["sale_orders"], bk["truck_dispatches"])

@@ -191,6 +191,7 @@ def reset_lot_balances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sold_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Live sold and dispatched quantity per factory and size label."""
     return Book(spark, root).sold_by_size
 
 
@@ -204,6 +205,7 @@ def opening_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opening_stock_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Grand totals of the opening-stock measures."""
     return stock.opening_stock_totals(_opening(Book(spark, root)))
 
 
@@ -214,6 +216,7 @@ def factory_stock_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Factories still holding stock: available and total remaining quantity."""
     bk = Book(spark, root)
     return stock.stock_summary(bk["factory_master"], bk.lot_balances)
 

@@ -20,6 +20,7 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "steelyard", **conf: str) -> SparkSession:
+    """A session with the library's defaults: UTC, adaptive execution, skew joins, no UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for k, v in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
                  **conf}.items():

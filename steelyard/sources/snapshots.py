@@ -64,6 +64,7 @@ def snapshot_path(root: str, batch_id: str) -> str:
 
 
 def is_complete(spark: SparkSession, root: str, batch_id: str) -> bool:
+    """Whether a snapshot's manifest was written (its tables are all there)."""
     return path_exists(spark, f"{snapshot_path(root, batch_id)}/{MANIFEST}/_SUCCESS")
 
 
@@ -91,11 +92,13 @@ def commit_snapshot(spark: SparkSession, root: str, batch_id: str,
 
 
 def read_manifest(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """Row count per table of a snapshot, in write order."""
     return (spark.read.schema(MANIFEST_SCHEMA).json(f"{snapshot_path(root, batch_id)}/{MANIFEST}")
             .orderBy("position").select("table_name", "row_count"))
 
 
 def read_snapshot_table(spark: SparkSession, root: str, batch_id: str, name: str) -> DataFrame:
+    """One table of a complete snapshot; fails when the snapshot is incomplete."""
     if not is_complete(spark, root, batch_id):
         raise FileNotFoundError(f"snapshot {batch_id} under {root} is not complete")
     return spark.read.parquet(f"{snapshot_path(root, batch_id)}/{name}")

@@ -80,6 +80,7 @@ class Tables(Mapping[str, DataFrame]):
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
+    """A lazily scanned book rooted at ``root``."""
     return Tables(spark, root)
 
 

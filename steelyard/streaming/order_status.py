@@ -84,6 +84,7 @@ def decisions(events: DataFrame) -> DataFrame:
 
 
 def start(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the order-status query; with ``available_now`` it processes what is there and stops."""
     writer = (decisions(events).writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -14,6 +14,7 @@ from steelyard.sources.snapshots import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
