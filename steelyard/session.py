@@ -42,13 +42,17 @@ def _set_context_dir(spark: SparkSession, path: str) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local run or a test) is a fresh local
-    folder created and set.
+    Only when the setting is absent in a local run (or a test) is a fresh local
+    folder created and set; a cluster session without it is refused, since
+    executors cannot share a folder on one machine.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         _set_context_dir(spark, current)
         return current
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="steelyard-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     _set_context_dir(spark, local)

@@ -26,8 +26,7 @@ def sf_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="steelyard-test-")
     session = build_session("local[4]", 8, app_name="steelyard-tests",
-                            **{"spark.sql.warehouse.dir": f"{scratch}/warehouse",
-                               "spark.checkpoint.dir": f"{scratch}/checkpoints"})
+                            **{"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     yield session
     session.stop()
 
