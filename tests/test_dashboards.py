@@ -34,3 +34,24 @@ def test_pages_tile_the_report(spark):
         assert [r.rank for r in rows] == list(range((page - 1) * 5 + 1, (page - 1) * 5 + 1 + len(rows)))
         pages += [r.dealer_id for r in rows]
     assert pages == full
+
+
+def _indian(digits: str) -> str:
+    head, tail = digits[:-3], digits[-3:]
+    groups = []
+    while len(head) > 2:
+        groups.insert(0, head[-2:])
+        head = head[:-2]
+    return ",".join(([head] if head else []) + groups + [tail]) if head or groups else tail
+
+
+def test_statement_rupees_match_a_plain_python_rendering(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from steelyard.plans import exports
+    root = sf_dir("sf0.001")
+    payable = {r.factory_id: r.payable for r in money.factory_payables(spark, root).collect()}
+    for r in exports.format_statement(spark, root).collect():
+        v = payable[r.factory_id].quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        want = "₹" + ("-" if v < 0 else "") + _indian(str(abs(v)))
+        assert r.payable_rupees == want
