@@ -136,3 +136,14 @@ def test_other_request_validators(spark):
                                   "seq long, name string, email string, role string")
     assert {r.seq: list(r.reasons) for r in quality.validate_master_requests(users).collect()} == \
         {1: [], 2: ["empty_name", "bad_email", "bad_role"]}
+
+
+def test_repeated_line_ids_are_unique_findings(spark):
+    from tests.conftest import duck_for
+    root = sf_dir("odd")
+    t = tables.load_tables(spark, root)
+    found = (quality.check_constraints({n: t[n] for n in TABLE_NAMES})
+             .where((F.col("table_name") == "sale_order_lines") & (F.col("rule") == "unique")).count())
+    want = duck_for(root).execute("""SELECT COUNT(*) FROM (SELECT sale_item_id FROM sale_order_lines
+                                     GROUP BY 1 HAVING COUNT(*) > 1)""").fetchone()[0]
+    assert found == want > 0
