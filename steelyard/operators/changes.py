@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.operators import admission, book, fifo
+from steelyard.operators import admission, book, fifo, sale_edits
 from steelyard.operators.book import POOL, as_date
 from steelyard.operators.masters import default_product
 from steelyard.schemas import MONEY, QTY, QTY_SUM
+from steelyard.session import checkpoint_dir
 
 DEFAULT_AS_OF = "2026-07-01"
 
@@ -100,7 +101,7 @@ def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame,
 
     ``requests``: seq, dealer_id, sale_date, payment_type, credit_days and
     items array<struct<sale_item_id, factory_id, product_id, sale_qty,
-    sale_rate>>.  An unknown dealer is rejected; the rest are admitted against
+    sale_rate>>.  Requests without lines and unknown dealers are rejected; the rest are admitted against
     lots with status Available at ``qty_col`` (the booked quantity for a
     fresh book, a balance column after earlier batches).  Accepted requests become
     Pending sales with the dealer's current person, credit terms and the total
@@ -119,15 +120,16 @@ def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame,
         F.coalesce(F.sum(F.round(F.col("sale_qty") * F.col("sale_rate"), 2).cast(MONEY)), F.lit(0))
         .cast(MONEY).alias("_total"))
     days = F.when(F.col("payment_type") == "Direct", F.lit(None).cast("int")).otherwise(F.col("credit_days"))
-    # A request with no lines has nothing to admit and is accepted.
     out = (req.join(decisions.select("seq", "accepted"), "seq", "left").join(totals, "seq", "left")
-           .withColumn("accepted", F.col("_known").isNotNull() & F.coalesce("accepted", F.lit(True))))
+           .withColumn("accepted", F.coalesce("accepted", F.lit(False))))
     acc = F.col("accepted")
     outcome = out.select(
         "seq", "accepted",
-        F.when(F.col("_known").isNull(), F.lit("unknown_dealer"))
+        F.when(F.size(F.coalesce("items", F.array())) == 0, F.lit("no_items"))
+        .when(F.col("_known").isNull(), F.lit("unknown_dealer"))
         .when(~acc, F.lit("insufficient_stock")).alias("reason"),
         F.when(acc, F.col("_dealer_person")).alias("sales_person_id"),
+        F.when(acc, days).alias("credit_days"),
         F.when(acc & days.isNotNull(), F.date_add("sale_date", days)).alias("credit_date"),
         F.when(acc, F.coalesce("_total", F.lit(0))).cast(MONEY).alias("total_amount"),
         F.when(acc, F.lit("Pending")).alias("status"))
@@ -158,43 +160,49 @@ def cancel_sales(requests: DataFrame, sales: DataFrame, allocations: DataFrame,
 
 
 def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, allocations: DataFrame,
-               lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+               lots: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sale edits: release stock, replace lines, re-derive person and terms, reset to Pending, reallocate.
 
     ``requests``: seq, sale_id, dealer_id, sale_date, payment_type,
     credit_days, items (as for :func:`post_sales`).  Dispatched and Delivered
-    sales are rejected.  The edited sales' allocations are released first;
-    edits are then admitted in ``seq`` order against the stock left, and an
-    edit that no longer fits is rejected with its old sale and allocations
-    kept.  Returns (outcome per request, allocations after the batch).
+    sales, edits without lines and unknown dealers are rejected.  The others take
+    their turns in ``seq`` order: an edit releases its own sale's stock, and one
+    that doesn't fit keeps its old sale and lots.  A sale may be edited again.
+    Returns (outcome per request with person, terms and total; allocations after the
+    batch; the lines of edited sales after the batch).
     """
-    req = requests.join(sales.select("sale_id", F.col("status").alias("_status")), "sale_id", "left")
-    editable = F.col("_status").isNotNull() & F.col("_status").isin("Pending", book.CANCELLED)
-    cand = req.where(editable)
-    freed = allocations.join(cand.select("sale_id"), "sale_id", "left_semi")
-    kept = allocations.join(cand.select("sale_id"), "sale_id", "left_anti")
-    balances = fifo.lot_balances(lots, kept)
-    open_after = (balances.where((F.col("stored_status") == fifo.AVAILABLE) & (F.col("balance_qty") > 0))
-                  .withColumn("balance_qty", F.col("balance_qty").cast(QTY)))
-    stock = open_after.groupBy(*POOL).agg(F.sum("balance_qty").alias("stock"))
-    lines = cand.select("seq", "sale_id", F.explode("items").alias("it")).select(
-        "seq", "sale_id", "it.sale_item_id", "it.factory_id", "it.product_id", "it.sale_qty")
-    decisions = admission.admit(lines.select("seq", "sale_item_id", *POOL, "sale_qty"), stock)
-    won = decisions.where("accepted").select("seq")
-    new_allocs = fifo.allocate(lines.join(won, "seq", "left_semi").drop("seq"), open_after, "balance_qty")
-    lost_ids = cand.join(won, "seq", "left_anti").select("sale_id")
-    after = (kept.unionByName(freed.join(lost_ids, "sale_id", "left_semi"))
-             .unionByName(new_allocs.select(*allocations.columns)))
-    person = dealers.select("dealer_id", F.col("sales_person_id").alias("_person"))
-    outcome = (req.join(decisions.select("seq", "accepted"), "seq", "left").join(person, "dealer_id", "left")
-               .select("seq", "sale_id", F.coalesce("accepted", F.lit(False)).alias("accepted"),
-                       F.when(F.col("_status").isNull(), F.lit("not_found"))
-                       .when(~editable, F.lit("locked"))
-                       .when(~F.coalesce("accepted", F.lit(False)), F.lit("insufficient_stock")).alias("reason"),
-                       F.when(F.coalesce("accepted", F.lit(False)), F.col("_person")).alias("sales_person_id"),
-                       F.when(F.coalesce("accepted", F.lit(False)), F.lit("Pending"))
-                       .otherwise(F.col("_status")).alias("status_after")))
-    return outcome, after
+    known = dealers.select("dealer_id", F.col("sales_person_id").alias("_person"), F.lit(True).alias("_known"))
+    req = (requests.join(sales.select("sale_id", F.col("status").alias("_status")), "sale_id", "left")
+           .join(known, "dealer_id", "left"))
+    barred = (F.when(F.col("_status").isNull(), F.lit("not_found"))
+              .when(~F.col("_status").isin("Pending", book.CANCELLED), F.lit("locked"))
+              .when(F.size(F.coalesce("items", F.array())) == 0, F.lit("no_items"))
+              .when(F.col("_known").isNull(), F.lit("unknown_dealer")))
+    req = req.withColumn("_barred", barred)
+    checkpoint_dir(requests.sparkSession)
+    turns = sale_edits.apply_in_order(req.where(F.col("_barred").isNull()), lots, allocations).checkpoint()
+    ok = F.coalesce("accepted", F.lit(False))
+    days = F.when(F.col("payment_type") != "Direct", F.col("credit_days"))
+    total = F.aggregate(F.transform("items", lambda x: F.coalesce(
+        F.round(x["sale_qty"] * x["sale_rate"], 2), F.lit(0)).cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)"),
+        lambda a, x: (a + x).cast("decimal(38,2)"))
+    outcome = (req.join(turns.select("seq", "accepted"), "seq", "left")
+               .select("seq", "sale_id", ok.alias("accepted"),
+                       F.when(~ok, F.coalesce("_barred", F.lit("insufficient_stock"))).alias("reason"),
+                       F.when(ok, F.col("_person")).alias("sales_person_id"),
+                       F.when(ok, F.lit("Pending")).otherwise(F.col("_status")).alias("status_after"),
+                       F.when(ok, days).alias("credit_days"),
+                       F.when(ok & days.isNotNull(), F.date_add("sale_date", days)).alias("credit_date"),
+                       F.when(ok, total).cast(MONEY).alias("total_amount")))
+    final = turns.groupBy("sale_id").agg(F.max_by("allocations", "seq").alias("a"),
+                                         F.max(F.when(F.col("accepted"), F.col("seq"))).alias("seq"))
+    moved = final.select("sale_id", F.explode("a").alias("a")).select("sale_id", "a.*")
+    lot = lots.select("booking_item_id", *[c for c in allocations.columns if c in lots.columns and c != "booking_item_id"])
+    after = (allocations.join(final.select("sale_id"), "sale_id", "left_anti")
+             .unionByName(moved.join(lot, "booking_item_id").select(*allocations.columns)))
+    lines = (req.join(final.select("seq"), "seq", "left_semi").select("sale_id", F.explode("items").alias("it"))
+             .select("sale_id", "it.*"))
+    return outcome, after, lines
 
 
 def delete_sales(requests: DataFrame, lines: DataFrame, allocations: DataFrame, dispatches: DataFrame,
@@ -241,10 +249,11 @@ def mark_delivered(requests: DataFrame, dispatches: DataFrame, sales: DataFrame,
     """Mark trucks delivered; one delivered truck makes its whole sale Delivered.
 
     ``requests``: dispatch_id, delivered_date (null means ``as_of``).  Requests
-    for unknown trucks are rejected.  Returns (per sale: status before and
+    for unknown trucks are rejected; of several for one truck the earliest date counts.  Returns (per sale: status before and
     after and trucks delivered, the updated trucks).
     """
-    known = requests.join(dispatches.select("dispatch_id", "sale_id"), "dispatch_id")
+    once = requests.groupBy("dispatch_id").agg(F.min("delivered_date").alias("delivered_date"))
+    known = once.join(dispatches.select("dispatch_id", "sale_id"), "dispatch_id")
     per_sale = (known.groupBy("sale_id").agg(F.count(F.lit(1)).cast("int").alias("trucks_delivered"))
                 .join(sales.select("sale_id", F.col("status").alias("status_before")), "sale_id", "left")
                 .select("sale_id", "status_before", F.lit("Delivered").alias("status_after"), "trucks_delivered"))

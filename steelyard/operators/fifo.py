@@ -138,6 +138,21 @@ def lot_balances(lots: DataFrame, allocations: DataFrame) -> DataFrame:
         F.col("status").alias("stored_status"))
 
 
+def drained_balances(lots: DataFrame, lines: DataFrame, id_width: int = ID_BUCKET_WIDTH) -> DataFrame:
+    """:func:`lot_balances` after first-in-first-out service of ``lines``, without allocating any line.
+
+    A pool's demand drains its lots from the oldest on, so a lot's share follows from
+    the pool's total demand and the stock of the lots before it.
+    """
+    demand = lines.where(F.col("sale_qty") > 0).groupBy(*POOL).agg(F.sum("sale_qty").alias("_demand"))
+    tagged = with_date_id_buckets(open_lots(lots).select("booking_item_id", "booked_qty", "received_date", *POOL),
+                                  "received_date", "booking_item_id", id_width)
+    placed = ordered_scan(tagged, POOL, DATE_ID_BUCKET, lot_order_columns(), sums=[("booked_qty", "_before", False)])
+    used = placed.join(demand, POOL).select(
+        "booking_item_id", F.least(F.col("_demand") - F.col("_before"), "booked_qty").alias("allocated_qty"))
+    return lot_balances(lots, used.where(F.col("allocated_qty") > 0))
+
+
 def release_allocations(lots: DataFrame, allocations: DataFrame, sale_ids: DataFrame) -> DataFrame:
     """Drop the allocations of the given sales and return their quantity to the same lots.
 

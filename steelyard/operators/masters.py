@@ -100,7 +100,8 @@ def upsert_masters(target: DataFrame, patches: DataFrame, key: str, fields: Sequ
 
     ``patches``: ``key``, ``set_fields`` (array of the field names supplied)
     and a column per field.  A field named in ``set_fields`` is written, an
-    explicit null included; others keep their value.  An empty patch is
+    explicit null included; others keep their value.  Of several patches of one
+    key, the one with the highest ``seq`` (if there is such a column) wins per field.  An empty patch is
     rejected unless ``allow_empty``.  Returns the new table, with ``changed``
     telling whether any field differs (null compared as a value), and the
     rejected patches.
@@ -108,13 +109,17 @@ def upsert_masters(target: DataFrame, patches: DataFrame, key: str, fields: Sequ
     empty = F.size(F.coalesce("set_fields", F.array())) == 0
     rejects = patches.where(empty & F.lit(not allow_empty)).select(key, F.lit("empty_patch").alias("reason"))
     good = patches.where(~empty | F.lit(allow_empty))
-    p = good.select(key, "set_fields", *[F.col(f).alias(f"_new_{f}") for f in fields])
+    order = F.col("seq") if "seq" in patches.columns else F.lit(0)
+    # One patch per key: for each field the last one that supplies it, kept in a struct as its value may be null.
+    p = good.groupBy(key).agg(*[
+        F.max_by(F.struct(f), F.when(F.array_contains(F.coalesce("set_fields", F.array()), f), order)).alias(f"_new_{f}")
+        for f in fields])
     merged = target.join(p, key, "full")
     cols = []
     changed = F.lit(False)
     for c in target.columns:
         if c in fields:
-            new = F.when(F.array_contains(F.coalesce("set_fields", F.array()), c), F.col(f"_new_{c}")).otherwise(F.col(c))
+            new = F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}").getField(c)).otherwise(F.col(c))
             changed = changed | ~new.eqNullSafe(F.col(c))
             cols.append(new.alias(c))
         else:

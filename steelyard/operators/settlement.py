@@ -12,7 +12,7 @@ what the accepted prefix left.
 from __future__ import annotations
 
 import functools
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -116,6 +116,7 @@ def settle_supplier_payments(payouts: DataFrame, bookings: DataFrame, bill_value
     return general.unionByName(out_counted).unionByName(out_void)
 
 
+PAISA = Decimal("0.01")
 SLICE_SCHEMA = ("seq long, factory_id long, accepted boolean, reason string, "
                 "slices array<struct<booking_id:long,amount:decimal(14,2)>>")
 
@@ -132,7 +133,7 @@ def _fold_bill_requests(batches):
                 continue
             chosen = sorted((b for b in bills if b["booking_id"] is not None and b["counts"]),
                             key=lambda b: (b["booking_date"], b["booking_id"]))
-            outstanding = [(b["booking_id"], Decimal(b["booked_value"]) - settled.get(b["booking_id"], Decimal(0)))
+            outstanding = [(b["booking_id"], Decimal(b["booked_value"]).quantize(PAISA, ROUND_HALF_UP) - settled.get(b["booking_id"], Decimal(0)))
                            for b in chosen]
             if amount > sum((o for _, o in outstanding), Decimal(0)):
                 out.append((seq, fac, False, "exceeds_outstanding", []))
@@ -156,7 +157,7 @@ def settle_selected_bills(requests: DataFrame, bills: DataFrame) -> DataFrame:
     booking_id, factory_id, booking_date, booked_value.  Selected bills of
     other factories are ignored.  A request above the signed total outstanding
     of its bills is rejected; otherwise bills are filled by date then id, each
-    up to its outstanding, bills at or below zero skipped.  Requests sharing a
+    up to its outstanding (values are rounded to paise), bills at or below zero skipped.  Requests sharing a
     bill depend on each other, so each factory's requests are folded in order,
     streamed through ``mapInPandas``; factories run in parallel.
     """

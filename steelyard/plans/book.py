@@ -30,7 +30,7 @@ class Book:
 
     @cached_property
     def lot_balances(self) -> DataFrame:
-        return fifo.lot_balances(self.t["booking_lots"], self.allocations)
+        return fifo.drained_balances(self.t["booking_lots"], b.live_lines(self.t["sale_order_lines"], self.t["sale_orders"]))
 
     @cached_property
     def available_lots(self) -> DataFrame:

@@ -42,7 +42,7 @@ def payments_dashboard_refresh(spark: SparkSession, root: str, as_of: str = mo.D
                                         bk["supplier_payouts"], as_of),
         "cash_flow": mo.monthly_cash_flow(bk["dealer_receipts"], bk["supplier_payouts"]),
     }
-    return _commit(spark, batch_id_for(f"payments-dashboard-{as_of}", root), panels, [bk.sale_balances], out_root)
+    return _commit(spark, batch_id_for(spark, f"payments-dashboard-{as_of}", root), panels, [bk.sale_balances], out_root)
 
 
 def sales_dashboard_refresh(spark: SparkSession, root: str, start: str = sr.RANGE_START,
@@ -57,7 +57,7 @@ def sales_dashboard_refresh(spark: SparkSession, root: str, start: str = sr.RANG
         "funnel": sr.sales_funnel(s, t, start, end),
         "monthly": sr.monthly_sales(s, t),
     }
-    return _commit(spark, batch_id_for(f"sales-dashboard-{start}-{end}", root), panels, [t], out_root)
+    return _commit(spark, batch_id_for(spark, f"sales-dashboard-{start}-{end}", root), panels, [t], out_root)
 
 
 def dispatch_dashboard_refresh(spark: SparkSession, root: str, page_size: int = 15,
@@ -71,7 +71,7 @@ def dispatch_dashboard_refresh(spark: SparkSession, root: str, page_size: int =
         "kpis": sr.dispatch_kpis(bk["sale_orders"], bk["truck_dispatches"]),
         "latest_dispatches": sr.latest_dispatches(board, 1, page_size),
     }
-    return _commit(spark, batch_id_for("dispatch-dashboard", root), panels, [], out_root)
+    return _commit(spark, batch_id_for(spark, f"dispatch-dashboard-{page_size}", root), panels, [], out_root)
 
 
 def executive_dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -83,4 +83,4 @@ def executive_dashboard_refresh(spark: SparkSession, root: str, out_root: str |
         "totals": mo.executive_totals(bk["sale_orders"], bk.sale_balances, bk["booking_lots"], bk.lot_balances,
                                       bk["supplier_payouts"]),
     }
-    return _commit(spark, batch_id_for("executive-dashboard", root), panels, [bk.lot_balances, bk.sale_balances], out_root)
+    return _commit(spark, batch_id_for(spark, "executive-dashboard", root), panels, [bk.lot_balances, bk.sale_balances], out_root)

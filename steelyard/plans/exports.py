@@ -24,7 +24,7 @@ def format_dates_labels(spark: SparkSession, root: str) -> DataFrame:
 def report_json_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """The sales register as JSON lines, written as a folder of files and returned as (sale_id, json)."""
     rows = exports.json_lines(registers.sales_register(spark, root), "sale_id")
-    target = out_path or f"{output_root(spark)}/exports/{batch_id_for('sales-register-json', root)}"
+    target = out_path or f"{output_root(spark)}/exports/{batch_id_for(spark, 'sales-register-json', root)}"
     rows.select("json").write.mode("overwrite").text(target)
     return rows
 
@@ -33,5 +33,5 @@ def snapshot_commit(spark: SparkSession, root: str, out_root: str | None = None,
                     batch_id: str | None = None) -> DataFrame:
     """Every book table written unchanged as one complete snapshot; rows written per table."""
     bk = Book(spark, root)
-    return commit_snapshot(spark, out_root or output_root(spark), batch_id or batch_id_for("book", root),
+    return commit_snapshot(spark, out_root or output_root(spark), batch_id or batch_id_for(spark, "book", root),
                            {n: bk[n] for n in TABLE_NAMES})

@@ -15,7 +15,7 @@ def check_constraints(spark: SparkSession, root: str, out_root: str | None = Non
     """Findings of every declared constraint, written as a quality table and returned from it."""
     bk = Book(spark, root)
     target = out_root or output_root(spark)
-    batch_id = batch_id or batch_id_for("quality", root)
+    batch_id = batch_id or batch_id_for(spark, "quality", root)
     commit_snapshot(spark, target, batch_id, {"constraint_findings": quality.check_constraints(bk.t)})
     return read_snapshot_table(spark, target, batch_id, "constraint_findings")
 

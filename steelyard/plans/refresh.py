@@ -23,7 +23,8 @@ def _conform(df: DataFrame, table: str, loaded_at: dt.datetime | None) -> DataFr
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name == "created_at":
-            cols.append(F.lit(loaded_at).cast(f.dataType).alias(f.name))
+            stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
+            cols.append(stamp.cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

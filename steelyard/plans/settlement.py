@@ -40,7 +40,7 @@ def admit_dealer_payments(spark: SparkSession, root: str, out_root: str | None =
     bk = Book(spark, root)
     decided = settlement.admit_dealer_payments(bk["dealer_receipts"], bk.sale_totals)
     target = out_root or output_root(spark)
-    batch = batch_id_for("dealer-receipts-replay", root)
+    batch = batch_id_for(spark, "dealer-receipts-replay", root)
     commit_snapshot(spark, target, batch, {
         "decisions": decided,
         "accepted_receipts": bk["dealer_receipts"].join(decided.where("accepted").select("payment_id"),
@@ -60,7 +60,7 @@ def settle_supplier_payments(spark: SparkSession, root: str, out_root: str | Non
     values = money.booked_value_per_booking(bk["booking_lots"])
     decided = settlement.settle_supplier_payments(bk["supplier_payouts"], bk["purchase_bookings"], values)
     target = out_root or output_root(spark)
-    batch = batch_id_for("supplier-payments-replay", root)
+    batch = batch_id_for(spark, "supplier-payments-replay", root)
     commit_snapshot(spark, target, batch, {
         "decisions": decided,
         "settled_slices": decided.where("accepted").select("payment_id", "factory_id", "booking_id", "settled"),

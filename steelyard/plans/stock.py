@@ -240,7 +240,7 @@ def stock_position_refresh(spark: SparkSession, root: str, out_root: str | None
     """
     bk = Book(spark, root)
     target = out_root or output_root(spark)
-    batch_id = batch_id or batch_id_for("stock-position", root)
+    batch_id = batch_id or batch_id_for(spark, "stock-position", root)
     commit_snapshot(spark, target, batch_id, {
         "allocations": bk.allocations,
         "lot_balances": bk.lot_balances,

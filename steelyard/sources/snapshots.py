@@ -11,6 +11,7 @@ snapshot is left as it is, so a rerun never duplicates rows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,26 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/steelyard"
 
 
-def batch_id_for(name: str, *inputs: str) -> str:
-    """A batch id naming a job and the inputs it read: reruns on the same inputs share it.
+def batch_id_for(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A batch id naming a job and the data it read, so only a rerun on unchanged files shares it.
 
-    When the data under an input path changes, pass a new batch id instead.
+    ``name`` holds the job's parameters.  The id covers the names, sizes and
+    modification times of all files under ``inputs``; where files can't be
+    listed (a remote session), every run is a batch of its own.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{name}-{digest}"
+    digest = hashlib.sha1()
+    for path in inputs:
+        digest.update(path.encode())
+        try:
+            fs, p = fs_path(spark, path)
+        except Exception:
+            return f"{name}-{uuid.uuid4().hex[:12]}"
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        digest.update(repr(sorted(found)).encode())
+    return f"{name}-{digest.hexdigest()[:12]}"
 
 
 def snapshot_path(root: str, batch_id: str) -> str:

@@ -71,11 +71,11 @@ def test_edit_that_no_longer_fits_keeps_the_old_sale(spark):
     sales = frame(spark, "sale_orders", [dict(sale_id=1, dealer_id=1, status="Pending", sale_date=DAY,
                                               payment_type="Credit", created_at=TS)])
     req = request(spark, 1, [11]).withColumn("sale_id", F.lit(1).cast("long"))
-    outcome, after = changes.edit_sales(req, sales, dealers(spark), allocs, lots)
+    outcome, after, _ = changes.edit_sales(req, sales, dealers(spark), allocs, lots)
     r = outcome.collect()[0]
     assert (r.accepted, r.reason) == (False, "insufficient_stock")
     assert [(a.sale_item_id, a.allocated_qty) for a in after.collect()] == [(10, D(6))]
-    ok, after_ok = changes.edit_sales(request(spark, 1, [9]).withColumn("sale_id", F.lit(1).cast("long")),
+    ok, after_ok, _ = changes.edit_sales(request(spark, 1, [9]).withColumn("sale_id", F.lit(1).cast("long")),
                                       sales, dealers(spark), allocs, lots)
     assert ok.collect()[0].accepted and ok.collect()[0].sales_person_id == 5
     assert [(a.sale_item_id, a.allocated_qty) for a in after_ok.collect()] == [(10, D(9))]
@@ -164,3 +164,75 @@ def test_release_reopens_only_lots_closed_by_use(spark):
     after = {r.booking_item_id: r.status for r in
              fifo.release_allocations(lots, allocs, spark.createDataFrame([(1,)], "sale_id long")).collect()}
     assert before == {1: "Closed", 2: "Closed"} and after == {1: "Available", 2: "Closed"}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_edits_take_turns_and_never_overdraw(spark, seed):
+    """Random books with many edits per pool, some of one sale, against a plain sequential model."""
+    import random
+    rnd = random.Random(seed)
+    stock = {i: (i % 2 + 1, D(rnd.randint(5, 20))) for i in range(1, 9)}
+    lots = frame(spark, "booking_lots", [lot(i, q, DAY + dt.timedelta(i), f) for i, (f, q) in stock.items()])
+    left, held = {i: q for i, (_, q) in stock.items()}, {}
+
+    def place(items):
+        taken = []
+        for item, factory, need in items:
+            for i, (f, _) in stock.items():
+                part = min(left[i], need) if f == factory else 0
+                if part > 0:
+                    left[i] -= part
+                    need -= part
+                    taken.append((item, i, part))
+            if need:
+                for _, i, part in taken:
+                    left[i] += part
+                return None
+        return taken
+
+    for sale in range(1, 7):
+        held[sale] = place([(sale * 100, rnd.randint(1, 2), D(rnd.randint(1, 9)))]) or []
+    allocs = spark.createDataFrame([(s, *a) for s, x in held.items() for a in x],
+                                   "sale_id long, sale_item_id long, booking_item_id long, allocated_qty decimal(14,3)")
+    sales = spark.createDataFrame([(s, "Pending") for s in held], "sale_id long, status string")
+    edits, expected = None, {}
+    for seq in range(1, 15):
+        sale = rnd.randint(1, 6)
+        items = [(seq * 10 + k, rnd.randint(1, 2), D(rnd.randint(1, 12))) for k in range(rnd.randint(1, 3))]
+        for _, i, part in held[sale]:
+            left[i] += part
+        new = place(items)
+        expected[seq] = new is not None
+        if new is None:
+            for _, i, part in held[sale]:
+                left[i] -= part
+        else:
+            held[sale] = new
+        row = spark.createDataFrame([(seq, sale, 1, DAY, "Direct", 30, [(i, f, 3, q, D(2)) for i, f, q in items])],
+                                    "seq long, sale_id long, " + ", ".join(
+                                        f"{c.name} {c.dataType.simpleString()}" for c in request(spark, 1, [1]).schema[1:]))
+        edits = row if edits is None else edits.unionByName(row)
+    outcome, after, _ = changes.edit_sales(edits, sales, dealers(spark), allocs, lots)
+    rows = outcome.collect()
+    assert {r.seq: r.accepted for r in rows} == expected
+    assert all(r.credit_days is None and r.credit_date is None for r in rows)
+    assert sorted((r.sale_id, r.sale_item_id, r.booking_item_id, r.allocated_qty) for r in after.collect()) == sorted(
+        (s, *a) for s, x in held.items() for a in x)
+
+
+def test_last_patch_of_a_field_wins(spark):
+    # Made-up dealer rows for the test.
+    target = frame(spark, "dealer_master", [dict(dealer_id=1, name="Test Dealer", area="a", phone="1", created_at=TS)])
+    patches = spark.createDataFrame([(1, 2, ["area"], "late", None), (1, 1, ["area", "phone"], "early", None)],
+                                    "dealer_id long, seq int, set_fields array<string>, area string, phone string")
+    rows = masters.upsert_masters(target, patches, "dealer_id", ["area", "phone"])[0].collect()
+    assert [(r.area, r.phone, r.name) for r in rows] == [("late", None, "Test Dealer")]
+
+
+def test_truck_requested_twice_is_delivered_once(spark):
+    trucks = frame(spark, "truck_dispatches", [dict(dispatch_id=1, sale_id=1, dispatch_date=DAY, delivery_status="In-Transit",
+                                                    created_at=TS)])
+    requests = spark.createDataFrame([(1, None), (1, DAY)], "dispatch_id long, delivered_date date")
+    per_sale, after = changes.mark_delivered(requests, trucks, spark.createDataFrame([(1, "Dispatched")], "sale_id long, status string"))
+    assert per_sale.collect()[0].trucks_delivered == 1
+    assert [(r.dispatch_id, r.delivered_date) for r in after.collect()] == [(1, DAY)]

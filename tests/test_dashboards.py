@@ -55,3 +55,14 @@ def test_statement_rupees_match_a_plain_python_rendering(spark):
         v = payable[r.factory_id].quantize(Decimal(1), rounding=ROUND_HALF_UP)
         want = "₹" + ("-" if v < 0 else "") + _indian(str(abs(v)))
         assert r.payable_rupees == want
+
+
+def test_changed_data_and_parameters_give_new_results(spark, tmp_path):
+    import shutil
+    root, out = str(tmp_path / "book"), str(tmp_path / "out")
+    shutil.copytree(sf_dir("sf0.001"), root, copy_function=shutil.copyfile)
+    rows = lambda **k: {r.table_name: r.row_count for r in dashboards.dispatch_dashboard_refresh(spark, root, out_root=out, **k).collect()}
+    assert (rows()["latest_dispatches"], rows(page_size=5)["latest_dispatches"]) == (15, 5)
+    trucks = spark.read.parquet(f"{sf_dir('sf0.001')}/truck_dispatches.parquet")
+    trucks.limit(3).toPandas().to_parquet(f"{root}/truck_dispatches.parquet", coerce_timestamps="us")
+    assert rows()["latest_dispatches"] == 3

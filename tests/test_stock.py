@@ -46,3 +46,12 @@ def test_refresh_snapshots_are_per_input(spark, tmp_path):
     odd = stock.stock_position_refresh(spark, sf_dir("odd"), str(tmp_path))
     assert sorted(odd.collect()) == sorted(stock.factory_stock_value(spark, sf_dir("odd")).collect())
     assert sorted(small.collect()) != sorted(odd.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_drained_balances_equal_allocated_ones(spark, folder):
+    from steelyard.operators import fifo
+    from steelyard.plans.book import Book
+    book = Book(spark, sf_dir(folder))
+    allocated = fifo.lot_balances(book["booking_lots"], book.allocations)
+    assert sorted(map(str, book.lot_balances.collect())) == sorted(map(str, allocated.collect()))
