@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from steelyard.operators.admission import _components
+from steelyard.operators.admission import pool_groups
 from steelyard.operators.fifo import AVAILABLE
 from steelyard.sources.snapshots import fs_path, path_exists
 
@@ -133,7 +133,7 @@ def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, out: str)
                      F.col("a.product_id").alias("a_product"))
              .unionByName(lots.select("factory_id", "product_id", F.col("factory_id").alias("a_factory"),
                                       F.col("product_id").alias("a_product"))))
-    comps = F.broadcast(_components(spark, links))
+    comps = F.broadcast(pool_groups(spark, links))
     first_pool = anchors.select("sale_id", F.col("a.factory_id").alias("factory_id"),
                                 F.col("a.product_id").alias("product_id"))
     state = None
