@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 SPACE = "\u2581"  # stands for a space in pieces
 HIDDEN = "\uffff"  # stands for a literal SPACE in a text, which only byte pieces may spell
 FALLBACK = -1e12  # score of a character that no piece covers; below any sum of pieces
+ROWS = 500
 
 
 class Pieces(dict):
@@ -97,13 +98,20 @@ def model_file(path: str | None = None, name: str = "piece_bpe_32k.model") -> by
         return f.read()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of a few hundred rows, so that only those exist as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "text") -> DataFrame:
     """``row`` (the input's columns) and ``ids`` of every row; null text has null ids, empty text none."""
     content = model_file(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = pieces(content)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [None if t is None else np.frombuffer(coder.encode(t), "<i4") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["row", "ids"])
 
@@ -117,7 +125,7 @@ def decode_ids(encoded: DataFrame, model: str | None = None, ids_col: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = pieces(content)
-        for batch in batches:
+        for batch in _slices(batches):
             column = batch.column(1)
             texts = [None if not x.is_valid else coder.decode(x.values.to_numpy(zero_copy_only=False).tolist())
                      for x in column]
