@@ -44,7 +44,7 @@ def _or_empty(col: str, elem_type: str) -> F.Column:
 
 
 def sale_detail(register: DataFrame, dealers: DataFrame, factories: DataFrame, lines: DataFrame,
-                line_totals: DataFrame, allocations: DataFrame, lot_ranks: DataFrame,
+                line_totals: DataFrame, allocations: DataFrame,
                 dispatches: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each sale with dealer address, its lines, the lots they drew from, trucks and receipts.
 
@@ -58,8 +58,9 @@ def sale_detail(register: DataFrame, dealers: DataFrame, factories: DataFrame, l
     items_a = _sorted_children(items, "sale_id", ["sale_item_id"],
                                ["sale_item_id", "factory_id", "factory_name", "size_mm", "sale_qty",
                                 "sale_rate", "line_total"], "items")
-    allocs = allocations.join(lot_ranks.select("booking_item_id", "fifo_rank"), "booking_item_id", "left")
-    allocs_a = _sorted_children(allocs, "sale_id", ["sale_item_id", "fifo_rank"],
+    # The order in which lots are served: by received date, undated ones last, then id.
+    allocs = allocations.withColumn("_undated", F.col("received_date").isNull())
+    allocs_a = _sorted_children(allocs, "sale_id", ["sale_item_id", "_undated", "received_date", "booking_item_id"],
                                 ["sale_item_id", "booking_item_id", "booking_id", "received_date",
                                  "purchase_rate", "allocated_qty"], "allocations")
     disp_a = _sorted_children(dispatches, "sale_id", ["dispatch_id"],

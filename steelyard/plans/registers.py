@@ -116,7 +116,7 @@ def sale_detail(spark: SparkSession, root: str) -> DataFrame:
     register = rg.sales_register(bk["sale_orders"], bk["dealer_master"], bk["sales_staff"], bk.credit_terms,
                                  bk.sale_balances)
     return rg.sale_detail(register, bk["dealer_master"], bk["factory_master"], bk["sale_order_lines"],
-                          bk.line_totals, bk.allocations, bk.available_lots, bk["truck_dispatches"],
+                          bk.line_totals, bk.allocations, bk["truck_dispatches"],
                           bk["dealer_receipts"])
 
 
