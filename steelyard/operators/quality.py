@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steelyard.operators.book import live_lines
@@ -26,14 +26,25 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     Rules: not_null, unique (a key value on several rows, once per value),
     unique_value (a repeated name, size or email; one row per row involved),
     positive, enum, length (characters) and reference (a non-null id missing
-    from the table it names).  Every check is a filter, an aggregate or an
-    anti-join, so each scales with its table.
+    from the table it names).  What a row shows by itself is judged in one pass
+    over its table; the others are aggregates and anti-joins.
     """
-    out: list[DataFrame] = []
+    broken: dict[str, list] = {table: [] for table in tables}
+
+    def rule(table: str, column: str, name: str, fails: Column) -> None:
+        broken[table].append(F.when(fails, F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule"))))
+
     for table, cols in NOT_NULL.items():
-        t = tables[table]
         for c in cols:
-            out.append(_finding(t.where(F.col(c).isNull()), table, c, "not_null"))
+            rule(table, c, "not_null", F.col(c).isNull())
+    for table, col in POSITIVE_COLUMNS:
+        rule(table, col, "positive", F.col(col) <= 0)
+    for table, col, allowed in ENUM_COLUMNS:
+        rule(table, col, "enum", ~F.col(col).isin(*allowed))
+    for table, col, limit in LENGTH_LIMITS:
+        rule(table, col, "length", F.char_length(col) > limit)
+    out = [tables[table].select(F.col(key_of(table)).cast("string").alias("key"), F.explode(F.array_compact(F.array(*rules))).alias("r"))
+           .select(F.lit(table).alias("table_name"), "r.column_name", "key", "r.rule") for table, rules in broken.items() if rules]
     for table in NOT_NULL:
         key = key_of(table)
         rep = tables[table].groupBy(key).count().where(F.col("count") > 1)
@@ -42,13 +53,6 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         t = tables[table]
         rep = t.groupBy(col).count().where((F.col("count") > 1) & F.col(col).isNotNull()).select(col)
         out.append(_finding(t.join(rep, col, "left_semi"), table, col, "unique_value"))
-    for table, col in POSITIVE_COLUMNS:
-        out.append(_finding(tables[table].where(F.col(col) <= 0), table, col, "positive"))
-    for table, col, allowed in ENUM_COLUMNS:
-        t = tables[table]
-        out.append(_finding(t.where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)), table, col, "enum"))
-    for table, col, limit in LENGTH_LIMITS:
-        out.append(_finding(tables[table].where(F.char_length(col) > limit), table, col, "length"))
     for table, col, ref in REFERENCES:
         ref_key = key_of(ref)
         known = tables[ref].select(F.col(ref_key).alias(col)).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steelyard.operators import book as b
@@ -69,6 +69,38 @@ SELECT factory_id, month, COUNT(*) AS trucks, AVG(days) AS avg_days, CAST(MAX(da
 FROM trips GROUP BY factory_id, month
 """
 
+COLLECTION_DAYS_SQL = f"""
+WITH {SALE_MONEY_CTES},
+owed AS (SELECT s.*, total_amount, CASE WHEN payment_type <> 'Direct' THEN sale_date + credit_days END AS credit_date
+         FROM sale_orders s JOIN sale_tot USING (sale_id) WHERE status <> 'Cancelled' AND total_amount > 0),
+running AS (SELECT sale_id, payment_date, SUM(amount) OVER (PARTITION BY sale_id ORDER BY payment_date) AS so_far
+            FROM dealer_receipts),
+paid AS (SELECT o.sale_id, MIN(payment_date) AS paid_date FROM owed o JOIN running r USING (sale_id)
+         WHERE so_far >= total_amount GROUP BY 1)
+SELECT dealer_id, COUNT(*) AS sales, COUNT(paid_date) AS settled, COUNT(*) FILTER (credit_date < paid_date) AS late,
+  AVG(paid_date - sale_date) AS avg_days
+FROM owed LEFT JOIN paid USING (sale_id) GROUP BY dealer_id
+"""
+
+MONTH_END_CLOSE_SQL = """
+WITH moves AS (
+  SELECT b.factory_id, b.booking_date AS day, booked_qty AS in_qty, 0 AS out_qty, booked_qty * purchase_rate AS purchased, 0 AS paid
+  FROM booking_lots l JOIN purchase_bookings b USING (booking_id)
+  UNION ALL SELECT l.factory_id, sale_date, 0, sale_qty, 0, 0
+  FROM (SELECT DISTINCT * FROM sale_order_lines) l JOIN sale_orders s USING (sale_id) WHERE status <> 'Cancelled'
+  UNION ALL SELECT factory_id, payment_date, 0, 0, 0, amount FROM supplier_payouts),
+span AS (SELECT factory_id, UNNEST(generate_series(date_trunc('month', MIN(day)), date_trunc('month', MAX(day)), INTERVAL 1 MONTH)) AS m
+         FROM moves GROUP BY factory_id),
+monthly AS (SELECT s.factory_id, s.m, COALESCE(SUM(in_qty), 0) AS i, COALESCE(SUM(out_qty), 0) AS o,
+              COALESCE(SUM(purchased), 0) AS b, COALESCE(SUM(paid), 0) AS p
+            FROM span s LEFT JOIN moves v ON v.factory_id = s.factory_id AND date_trunc('month', v.day) = s.m GROUP BY 1, 2),
+closed AS (SELECT *, SUM(i - o) OVER w AS q, SUM(b - p) OVER w AS v FROM monthly WINDOW w AS (PARTITION BY factory_id ORDER BY m))
+SELECT factory_id, strftime(m, '%Y-%m') AS month, CAST(q - i + o AS DECIMAL(24,3)) AS opening_qty, CAST(i AS DECIMAL(24,3)) AS in_qty,
+  CAST(o AS DECIMAL(24,3)) AS out_qty, CAST(q AS DECIMAL(24,3)) AS closing_qty, CAST(v - b + p AS DECIMAL(38,5)) AS opening_payable,
+  CAST(b AS DECIMAL(38,5)) AS purchased, CAST(p AS DECIMAL(24,2)) AS paid, CAST(v AS DECIMAL(38,5)) AS closing_payable
+FROM closed
+"""
+
 
 def _sum(value, where, kind=QTY_SUM):
     return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast(kind)
@@ -140,3 +172,51 @@ def truck_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return (bk["truck_dispatches"].where((F.col("delivery_status") == "Delivered") & F.col("delivered_date").isNotNull())
             .join(served, "sale_id").groupBy("factory_id", F.date_format("dispatch_date", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("trucks"), F.avg(days).alias("avg_days"), F.max(days).alias("max_days")))
+
+
+def collection_days(spark: SparkSession, root: str) -> DataFrame:
+    """How long each dealer's sales take to be paid in full, and how often that is after the credit date.
+
+    Receipts are summed per sale and day first, so a sale's running sum is as long as its days of payment.
+    """
+    bk = Book(spark, root)
+    owed = (bk["sale_orders"].where(b.is_live()).select("sale_id", "dealer_id", "sale_date")
+            .join(bk.sale_totals.where(F.col("total_amount") > 0), "sale_id")
+            .join(bk.credit_terms.select("sale_id", "credit_date"), "sale_id"))
+    daily = bk["dealer_receipts"].groupBy("sale_id", "payment_date").agg(F.sum("amount").alias("amount"))
+    so_far = F.sum("amount").over(Window.partitionBy("sale_id").orderBy("payment_date"))
+    paid = (daily.withColumn("so_far", so_far).join(owed.select("sale_id", "total_amount"), "sale_id")
+            .where(F.col("so_far") >= F.col("total_amount")).groupBy("sale_id").agg(F.min("payment_date").alias("paid_date")))
+    return (owed.join(paid, "sale_id", "left").groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.count("paid_date").alias("settled"),
+        F.count_if(F.col("credit_date") < F.col("paid_date")).alias("late"),
+        F.avg(F.datediff("paid_date", "sale_date")).alias("avg_days")))
+
+
+def month_end_close(spark: SparkSession, root: str) -> DataFrame:
+    """Stock and payables of each factory carried from month to month; months without a movement are filled in."""
+    bk = Book(spark, root)
+    bought = (bk["booking_lots"].select("booking_id", "booked_qty", "purchase_rate")
+              .join(bk["purchase_bookings"].select("booking_id", "factory_id", "booking_date"), "booking_id")
+              .select("factory_id", F.col("booking_date").alias("day"), F.col("booked_qty").alias("in_qty"),
+                      (F.col("booked_qty") * F.col("purchase_rate")).alias("purchased")))
+    sold = (b.live_lines(bk["sale_order_lines"], bk["sale_orders"]).select("sale_id", "factory_id", F.col("sale_qty").alias("out_qty"))
+            .join(bk["sale_orders"].select("sale_id", F.col("sale_date").alias("day")), "sale_id").drop("sale_id"))
+    paid = bk["supplier_payouts"].select("factory_id", F.col("payment_date").alias("day"), F.col("amount").alias("paid"))
+    kinds = {"in_qty": QTY_SUM, "out_qty": QTY_SUM, "purchased": PRODUCT_SUM, "paid": "decimal(24,2)"}
+    monthly = (bought.unionByName(sold, allowMissingColumns=True).unionByName(paid, allowMissingColumns=True)
+               .groupBy("factory_id", F.trunc("day", "month").alias("first_day"))
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in kinds.items()]))
+    by_month = Window.partitionBy("factory_id").orderBy("first_day")  # a row per month
+    following = F.coalesce(F.lead("first_day").over(by_month), F.add_months("first_day", 1))
+    gap = F.sequence("first_day", F.add_months(following, -1), F.expr("interval 1 month"))
+    filled = (monthly.withColumn("gap", gap).select("*", F.posexplode("gap").alias("n", "m"))
+              .select("factory_id", F.col("m").alias("first_day"),
+                      *[F.when(F.col("n") == 0, F.col(c)).otherwise(F.lit(0)).cast(t).alias(c) for c, t in kinds.items()]))
+    qty, owed = F.col("in_qty") - F.col("out_qty"), F.col("purchased") - F.col("paid")
+    closed = (filled.withColumn("closing_qty", F.sum(qty).over(by_month).cast(QTY_SUM))
+              .withColumn("closing_payable", F.sum(owed).over(by_month).cast(PRODUCT_SUM)))
+    return closed.select(
+        "factory_id", F.date_format("first_day", "yyyy-MM").alias("month"),
+        (F.col("closing_qty") - qty).cast(QTY_SUM).alias("opening_qty"), "in_qty", "out_qty", "closing_qty",
+        (F.col("closing_payable") - owed).cast(PRODUCT_SUM).alias("opening_payable"), "purchased", "paid", "closing_payable")

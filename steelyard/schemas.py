@@ -112,7 +112,10 @@ LENGTH_LIMITS: tuple[tuple[str, str, int], ...] = (
     ("factory_master", "gst_number", 20),
     ("sale_orders", "sale_invoice_no", 60), ("sale_order_lines", "purchase_invoice_no", 60),
     ("supplier_payouts", "reference_number", 80), ("dealer_receipts", "reference_number", 80),
-    ("app_users", "email", 160),
+    ("app_users", "email", 160), ("bar_products", "unit", 10),
+    ("factory_master", "contact_person", 120), ("dealer_master", "contact_person", 120),
+    ("truck_dispatches", "driver_name", 120), ("sales_staff", "area", 120), ("dealer_master", "area", 120),
+    ("purchase_bookings", "brand", 120),
 )
 
 # Enumerated columns: (table, column, allowed values).

@@ -8,7 +8,8 @@ from steelyard.plans import insights, money
 from tests.conftest import assert_same, duck_for, sf_dir
 
 JOBS = {insights.stock_ageing: insights.STOCK_AGEING_SQL, insights.sales_margin: insights.SALES_MARGIN_SQL,
-        insights.dealer_statement: insights.DEALER_STATEMENT_SQL, insights.truck_turnaround: insights.TRUCK_TURNAROUND_SQL}
+        insights.dealer_statement: insights.DEALER_STATEMENT_SQL, insights.truck_turnaround: insights.TRUCK_TURNAROUND_SQL,
+        insights.collection_days: insights.COLLECTION_DAYS_SQL, insights.month_end_close: insights.MONTH_END_CLOSE_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -23,3 +24,11 @@ def test_last_balance_is_what_the_dealer_owes(spark):
         last[r.dealer_id] = r.balance
     due = {r.dealer_id: r.due for r in money.dealer_receivables(spark, sf_dir("sf0.001")).collect()}
     assert due and all(last[d] == v for d, v in due.items())
+
+
+def test_last_closing_payable_is_what_the_factory_is_owed(spark):
+    last = {}
+    for r in insights.month_end_close(spark, sf_dir("sf0.001")).orderBy("factory_id", "month").collect():
+        last[r.factory_id] = r.closing_payable
+    owed = {r.factory_id: r.payable for r in money.factory_payables(spark, sf_dir("sf0.001")).collect()}
+    assert owed and all(last.get(f, 0) == v for f, v in owed.items())

@@ -95,7 +95,7 @@ def test_planted_constraint_faults_are_found(spark):
     found = {(r.table_name, r.column_name, r.rule) for r in
              quality.check_constraints(frames).where(F.col("key") == "999999").collect()}
     assert {("booking_lots", "booking_item_id", "unique"), ("booking_lots", "booked_qty", "positive"),
-            ("booking_lots", "status", "enum"), ("booking_lots", "booking_id", "reference")} <= found
+            ("booking_lots", "status", "enum"), ("booking_lots", "booking_id", "reference")} == found
 
 
 def test_planted_allocation_faults_are_found(spark):
