@@ -9,8 +9,9 @@ a rejected request changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steelyard.operators import admission, book, fifo, sale_edits
@@ -81,20 +82,61 @@ def edit_bookings(requests: DataFrame, bookings: DataFrame, lots: DataFrame,
                       .cast("int").alias("new_lot_count"))
 
 
-def delete_bookings(requests: DataFrame, lots: DataFrame, payouts: DataFrame,
+def delete_bookings(requests: DataFrame, bookings: DataFrame, lots: DataFrame, payouts: DataFrame,
                     allocations: DataFrame) -> DataFrame:
-    """Booking deletes with their lots and linked payments, unless a lot is allocated."""
+    """Booking deletes with their lots and linked payments, unless the booking is unknown or a lot is allocated."""
     busy = allocated_bookings(lots, allocations).withColumn("_busy", F.lit(True))
     lot_n = lots.groupBy("booking_id").agg(F.count(F.lit(1)).alias("_lots"))
     pay_n = payouts.where(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(F.count(F.lit(1)).alias("_pays"))
-    out = (requests.select("booking_id").join(busy, "booking_id", "left")
+    known = bookings.select("booking_id").withColumn("_known", F.lit(True))
+    out = (requests.select("booking_id").join(known, "booking_id", "left").join(busy, "booking_id", "left")
            .join(lot_n, "booking_id", "left").join(pay_n, "booking_id", "left"))
-    ok = F.col("_busy").isNull()
-    return out.select("booking_id", ok.alias("accepted"), F.when(~ok, F.lit("allocated")).alias("reason"),
+    reason = F.when(F.col("_known").isNull(), F.lit("not_found")).when(F.col("_busy").isNotNull(), F.lit("allocated"))
+    ok = reason.isNull()
+    return out.select("booking_id", ok.alias("accepted"), reason.alias("reason"),
                       F.when(ok, F.coalesce("_lots", F.lit(0))).otherwise(0).cast("int").alias("lots_removed"),
                       F.when(ok, F.coalesce("_pays", F.lit(0))).otherwise(0).cast("int").alias("payments_removed"))
 
 
+def without(tables: Mapping[str, DataFrame], key: str, gone: DataFrame) -> dict[str, DataFrame]:
+    """``tables`` without the rows whose ``key`` is in ``gone``; tables that lack the column stay as they are."""
+    ids = gone.select(key).distinct()
+    return {name: t.join(ids, key, "left_anti") if key in t.columns else t for name, t in tables.items()}
+
+
+def correct_books(requests: DataFrame, booking_deletes: DataFrame, tables: Mapping[str, DataFrame],
+                  allocations: DataFrame) -> dict[str, DataFrame]:
+    """Sale edits and deletes in ``seq`` order, then booking deletes; the tables that the next batch starts from.
+
+    ``requests``: as for :func:`edit_sales`, with ``deleted``; their items hold the lines' columns.
+    ``booking_deletes``: booking_id.  ``tables``: the book's tables by name.  Returns those that can change,
+    ``allocations``, and ``rejects`` (kind, id, reason).  Deleted sales take their lines, trucks and
+    receipts along, deleted bookings their lots and payouts.  A rejected request changes nothing.
+    """
+    outcome, after, new_lines = edit_sales(requests, tables["sale_orders"], tables["dealer_master"], allocations,
+                                           tables["booking_lots"])
+    outcome = outcome.checkpoint()
+    done = outcome.where("accepted")
+    now = without({n: tables[n] for n in ("sale_orders", "sale_order_lines", "truck_dispatches", "dealer_receipts")},
+                  "sale_id", done.where("status_after is null"))
+    last = done.where("status_after is not null").groupBy("sale_id").agg(F.max("seq").alias("seq"))
+    terms = requests.select("seq", "sale_id", "dealer_id", "sale_date", "payment_type").join(last, ["seq", "sale_id"]).join(
+        outcome.select("seq", "sales_person_id", "credit_days", F.col("status_after").alias("status")), "seq").drop("seq")
+    sales = now["sale_orders"]
+    restated = sales.drop(*[c for c in terms.columns if c != "sale_id"]).join(terms, "sale_id")
+    now["sale_orders"] = sales.join(last, "sale_id", "left_anti").unionByName(restated.select(*sales.columns))
+    now["sale_order_lines"] = (book.distinct_lines(now["sale_order_lines"]).join(last, "sale_id", "left_anti")
+                               .unionByName(new_lines, allowMissingColumns=True))
+    after = after.checkpoint()
+    dropped = delete_bookings(booking_deletes, tables["purchase_bookings"], tables["booking_lots"],
+                              tables["supplier_payouts"], after).checkpoint()
+    now |= without({n: tables[n] for n in ("purchase_bookings", "booking_lots", "supplier_payouts")},
+                   "booking_id", dropped.where("accepted"))
+    rejects = [t.where("not accepted").select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "reason")
+               for t, kind, key in ((outcome, "sale", "sale_id"), (dropped, "booking", "booking_id"))]
+    return now | {"allocations": after, "rejects": rejects[0].unionByName(rejects[1])}
+
+
 def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame,
                qty_col: str = "booked_qty") -> tuple[DataFrame, DataFrame]:
     """Sale requests posted in ``seq`` order with whole-sale stock admission.
@@ -168,13 +210,20 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
     sales, edits without lines and unknown dealers are rejected.  The others take
     their turns in ``seq`` order: an edit releases its own sale's stock, and one
     that doesn't fit keeps its old sale and lots.  A sale may be edited again.
+    Requests with a true ``deleted`` (if there is such a column) remove their sale,
+    whatever its status; later requests for it find nothing, and its ``status_after`` is null.
     Returns (outcome per request with person, terms and total; allocations after the
     batch; the lines of edited sales after the batch).
     """
     known = dealers.select("dealer_id", F.col("sales_person_id").alias("_person"), F.lit(True).alias("_known"))
     req = (requests.join(sales.select("sale_id", F.col("status").alias("_status")), "sale_id", "left")
            .join(known, "dealer_id", "left"))
-    barred = (F.when(F.col("_status").isNull(), F.lit("not_found"))
+    if "deleted" not in requests.columns:
+        req = req.withColumn("deleted", F.lit(False))
+    gone = F.min(F.when(F.col("deleted"), F.col("seq"))).over(Window.partitionBy("sale_id"))  # a sale's own requests
+    req = req.withColumn("_gone", gone)
+    barred = (F.when(F.col("_status").isNull() | (F.col("seq") > F.col("_gone")), F.lit("not_found"))
+              .when(F.col("deleted"), F.lit(None))
               .when(~F.col("_status").isin("Pending", book.CANCELLED), F.lit("locked"))
               .when(F.size(F.coalesce("items", F.array())) == 0, F.lit("no_items"))
               .when(F.col("_known").isNull(), F.lit("unknown_dealer")))
@@ -182,6 +231,7 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
     checkpoint_dir(requests.sparkSession)
     turns = sale_edits.apply_in_order(req.where(F.col("_barred").isNull()), lots, allocations).checkpoint()
     ok = F.coalesce("accepted", F.lit(False))
+    stays = ok & ~F.col("deleted")
     days = F.when(F.col("payment_type") != "Direct", F.col("credit_days"))
     total = F.aggregate(F.transform("items", lambda x: F.coalesce(
         F.round(x["sale_qty"] * x["sale_rate"], 2), F.lit(0)).cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)"),
@@ -189,18 +239,18 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
     outcome = (req.join(turns.select("seq", "accepted"), "seq", "left")
                .select("seq", "sale_id", ok.alias("accepted"),
                        F.when(~ok, F.coalesce("_barred", F.lit("insufficient_stock"))).alias("reason"),
-                       F.when(ok, F.col("_person")).alias("sales_person_id"),
-                       F.when(ok, F.lit("Pending")).otherwise(F.col("_status")).alias("status_after"),
-                       F.when(ok, days).alias("credit_days"),
-                       F.when(ok & days.isNotNull(), F.date_add("sale_date", days)).alias("credit_date"),
-                       F.when(ok, total).cast(MONEY).alias("total_amount")))
+                       F.when(stays, F.col("_person")).alias("sales_person_id"),
+                       F.when(stays, F.lit("Pending")).when(~ok, F.col("_status")).alias("status_after"),
+                       F.when(stays, days).alias("credit_days"),
+                       F.when(stays & days.isNotNull(), F.date_add("sale_date", days)).alias("credit_date"),
+                       F.when(stays, total).cast(MONEY).alias("total_amount")))
     final = turns.groupBy("sale_id").agg(F.max_by("allocations", "seq").alias("a"),
                                          F.max(F.when(F.col("accepted"), F.col("seq"))).alias("seq"))
     moved = final.select("sale_id", F.explode("a").alias("a")).select("sale_id", "a.*")
     lot = lots.select("booking_item_id", *[c for c in allocations.columns if c in lots.columns and c != "booking_item_id"])
     after = (allocations.join(final.select("sale_id"), "sale_id", "left_anti")
              .unionByName(moved.join(lot, "booking_item_id").select(*allocations.columns)))
-    lines = (req.join(final.select("seq"), "seq", "left_semi").select("sale_id", F.explode("items").alias("it"))
+    lines = (req.where("not deleted").join(final.select("seq"), "seq", "left_semi").select("sale_id", F.explode("items").alias("it"))
              .select("sale_id", "it.*"))
     return outcome, after, lines
 

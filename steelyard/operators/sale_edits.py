@@ -1,7 +1,8 @@
 """Sale edits applied one after the other, each against the stock as the edits before it left it.
 
 An edit releases only its own sale's stock, and only at its turn; if its new
-lines don't fit beside everything else, the old ones take their lots back.  Edits
+lines don't fit beside everything else, the old ones take their lots back.  A
+deleted sale just gives its stock back at its turn.  Edits
 of unconnected pools don't depend on each other, so every connected group of
 pools is a stream of its own: first its lots, then its edits in order.  A task
 keeps the lots' balances and the allocations of edited sales, nothing else.
@@ -28,20 +29,30 @@ RESULT = ("seq long, sale_id long, accepted boolean, "
 def _apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     balance: dict[int, Decimal] = {}
     pools: dict[tuple, list[int]] = defaultdict(list)  # lots of a pool, oldest first
+    place_of: dict[int, tuple[tuple, int]] = {}  # a lot's pool and position there
+    first: dict[tuple, int] = defaultdict(int)  # position of a pool's first lot that may have stock
     held: dict[int, list[tuple]] = {}  # allocations of edited sales
 
     def move(allocations: list[tuple], sign: int) -> None:
         for _, lot, qty in allocations:
             balance[lot] = balance.get(lot, Decimal(0)) + sign * qty
+            if lot in place_of:
+                pool, at = place_of[lot]
+                first[pool] = min(first[pool], at)
 
     def place(lines) -> list[tuple] | None:
         """Allocate lines in order, oldest lot first; None, with nothing taken, if one doesn't fit."""
         taken: list[tuple] = []
         for line in sorted(lines, key=lambda x: x["sale_item_id"]):
             need = Decimal(line["sale_qty"])
-            for lot in pools[line["factory_id"], line["product_id"]]:
+            pool = line["factory_id"], line["product_id"]
+            lots = pools[pool]
+            while first[pool] < len(lots) and balance[lots[first[pool]]] <= 0:
+                first[pool] += 1
+            for at in range(first[pool], len(lots)):
                 if need <= 0:
                     break
+                lot = lots[at]
                 part = min(balance[lot], need)
                 if part > 0:
                     balance[lot] -= part
@@ -57,12 +68,14 @@ def _apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for seq, sale, lot, lines, old in zip(rows["seq"], rows["sale_id"], rows["lot"], rows["lines"], rows["old"]):
             if lot is not None:
                 balance[lot["booking_item_id"]] = Decimal(lot["balance_qty"])
-                pools[lot["factory_id"], lot["product_id"]].append(lot["booking_item_id"])
+                pool = lot["factory_id"], lot["product_id"]
+                place_of[lot["booking_item_id"]] = pool, len(pools[pool])
+                pools[pool].append(lot["booking_item_id"])
                 continue
             if sale not in held:
                 held[sale] = [] if old is None else [(a["sale_item_id"], a["booking_item_id"], a["allocated_qty"]) for a in old]
             move(held[sale], 1)
-            new = place(lines)
+            new = [] if lines is None else place(lines)
             if new is None:
                 move(held[sale], -1)
             else:
@@ -73,8 +86,8 @@ def _apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def apply_in_order(edits: DataFrame, lots: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Decide ``edits`` (seq, sale_id, items) in ``seq`` order; each with its sale's allocations after its turn."""
-    lines = edits.select("seq", "sale_id", F.explode("items").alias("it")).select(
+    """Decide ``edits`` (seq, sale_id, items, deleted) in ``seq`` order; each with its sale's allocations after its turn."""
+    lines = edits.where("not deleted").select("seq", "sale_id", F.explode("items").alias("it")).select(
         "seq", "sale_id", "it.sale_item_id", "it.factory_id", "it.product_id", "it.sale_qty")
     old = allocations.select("sale_id", "sale_item_id", "booking_item_id", "allocated_qty").join(
         edits.select("sale_id").distinct(), "sale_id", "left_semi")
@@ -89,7 +102,9 @@ def apply_in_order(edits: DataFrame, lots: DataFrame, allocations: DataFrame) ->
     new = lines.groupBy("seq", "sale_id").agg(F.collect_list(F.struct("sale_item_id", *POOL, "sale_qty")).alias("lines"))
     olds = old.groupBy("sale_id").agg(F.collect_list(F.struct(
         "sale_item_id", "booking_item_id", F.col("allocated_qty").cast(QTY).alias("allocated_qty"))).alias("old"))
-    turns = new.join(olds, "sale_id", "left").join(sale_part, "sale_id")
+    new = new.unionByName(edits.where("deleted").select("seq", "sale_id"), allowMissingColumns=True)
+    turns = (new.join(olds, "sale_id", "left").join(sale_part, "sale_id", "left")  # no stock, no pools: any task will do
+             .withColumn("component", F.coalesce("component", F.lit(0))))
     stock = (fifo.lot_balances(lots, allocations).where(F.col("stored_status") == fifo.AVAILABLE)
              .join(F.broadcast(parts), POOL)
              .withColumn("lot", F.struct("booking_item_id", *POOL, F.col("balance_qty").cast(QTY).alias("balance_qty"))))

@@ -167,8 +167,8 @@ def test_release_reopens_only_lots_closed_by_use(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_edits_take_turns_and_never_overdraw(spark, seed):
-    """Random books with many edits per pool, some of one sale, against a plain sequential model."""
+def test_edits_and_deletes_take_turns_and_never_overdraw(spark, seed):
+    """Random books with many changes per pool, some of one sale, against a plain sequential model."""
     import random
     rnd = random.Random(seed)
     stock = {i: (i % 2 + 1, D(rnd.randint(5, 20))) for i in range(1, 9)}
@@ -195,13 +195,16 @@ def test_edits_take_turns_and_never_overdraw(spark, seed):
     allocs = spark.createDataFrame([(s, *a) for s, x in held.items() for a in x],
                                    "sale_id long, sale_item_id long, booking_item_id long, allocated_qty decimal(14,3)")
     sales = spark.createDataFrame([(s, "Pending") for s in held], "sale_id long, status string")
-    edits, expected = None, {}
+    edits, expected, removed = None, {}, set()
     for seq in range(1, 15):
         sale = rnd.randint(1, 6)
         items = [(seq * 10 + k, rnd.randint(1, 2), D(rnd.randint(1, 12))) for k in range(rnd.randint(1, 3))]
+        deleted = rnd.random() < 0.2
         for _, i, part in held[sale]:
             left[i] += part
-        new = place(items)
+        new = None if sale in removed else [] if deleted else place(items)
+        if deleted:
+            removed.add(sale)
         expected[seq] = new is not None
         if new is None:
             for _, i, part in held[sale]:
@@ -210,7 +213,7 @@ def test_edits_take_turns_and_never_overdraw(spark, seed):
             held[sale] = new
         row = spark.createDataFrame([(seq, sale, 1, DAY, "Direct", 30, [(i, f, 3, q, D(2)) for i, f, q in items])],
                                     "seq long, sale_id long, " + ", ".join(
-                                        f"{c.name} {c.dataType.simpleString()}" for c in request(spark, 1, [1]).schema[1:]))
+                                        f"{c.name} {c.dataType.simpleString()}" for c in request(spark, 1, [1]).schema[1:])).withColumn("deleted", F.lit(deleted))
         edits = row if edits is None else edits.unionByName(row)
     outcome, after, _ = changes.edit_sales(edits, sales, dealers(spark), allocs, lots)
     rows = outcome.collect()
@@ -236,3 +239,31 @@ def test_truck_requested_twice_is_delivered_once(spark):
     per_sale, after = changes.mark_delivered(requests, trucks, spark.createDataFrame([(1, "Dispatched")], "sale_id long, status string"))
     assert per_sale.collect()[0].trucks_delivered == 1
     assert [(r.dispatch_id, r.delivered_date) for r in after.collect()] == [(1, DAY)]
+
+
+def test_corrections_leave_tables_for_the_next_batch(spark):
+    """Made-up book: a deleted sale frees the lot that an edit then needs, and an unused booking goes."""
+    sale = dict(dealer_id=1, sale_date=DAY, payment_type="Credit", credit_days=30, created_at=TS)
+    line = dict(factory_id=1, product_id=3, sale_rate=D(1))
+    tables = {
+        "dealer_master": dealers(spark), "booking_lots": frame(spark, "booking_lots", [lot(1, 10), lot(2, 4), lot(3, 7, status="Under-Loading")]),
+        "purchase_bookings": frame(spark, "purchase_bookings", [dict(booking_id=i, factory_id=1, booking_date=DAY, created_at=TS) for i in (1, 2, 3)]),
+        "supplier_payouts": frame(spark, "supplier_payouts", [dict(payment_id=1, booking_id=3, amount=D(5)), dict(payment_id=2, amount=D(5))]),
+        "sale_orders": frame(spark, "sale_orders", [dict(sale, sale_id=1, status="Dispatched"), dict(sale, sale_id=2, status="Pending"),
+                                                    dict(sale, sale_id=3, status="Delivered")]),
+        "sale_order_lines": frame(spark, "sale_order_lines", [dict(line, sale_item_id=i, sale_id=i, sale_qty=D(q)) for i, q in ((1, 8), (2, 3), (3, 1))]),
+        "truck_dispatches": frame(spark, "truck_dispatches", [dict(dispatch_id=1, sale_id=1), dict(dispatch_id=3, sale_id=3)]),
+        "dealer_receipts": frame(spark, "dealer_receipts", [dict(payment_id=1, sale_id=1, amount=D(1))])}
+    allocations = spark.createDataFrame([(1, 1, 1, D(8)), (2, 2, 1, D(2)), (2, 2, 2, D(1)), (3, 3, 2, D(1))],
+                                        "sale_id long, sale_item_id long, booking_item_id long, allocated_qty decimal(14,3)")
+    removal = request(spark, 1, [1]).withColumn("sale_id", F.lit(1).cast("long")).withColumn("deleted", F.lit(True))
+    edit = request(spark, 2, [9]).withColumn("sale_id", F.lit(2).cast("long")).withColumn("deleted", F.lit(False))
+    bookings = spark.createDataFrame([(1,), (2,), (3,), (9,)], "booking_id long")
+    now = changes.correct_books(removal.unionByName(edit), bookings, tables, allocations)
+    assert {(r.sale_id, r.status, r.sales_person_id) for r in now["sale_orders"].collect()} == {(2, "Pending", 5), (3, "Delivered", None)}
+    assert {(r.sale_id, r.sale_qty) for r in now["sale_order_lines"].collect()} == {(2, D(9)), (3, D(1))}
+    assert {(r.sale_id, r.booking_item_id, r.allocated_qty) for r in now["allocations"].collect()} == {(2, 1, D(9)), (3, 2, D(1))}
+    assert [r.dispatch_id for r in now["truck_dispatches"].collect()] == [3] and now["dealer_receipts"].isEmpty()
+    assert {r.booking_id for r in now["booking_lots"].collect()} == {r.booking_id for r in now["purchase_bookings"].collect()} == {1, 2}
+    assert [r.payment_id for r in now["supplier_payouts"].collect()] == [2]
+    assert {tuple(r) for r in now["rejects"].collect()} == {("booking", 1, "allocated"), ("booking", 2, "allocated"), ("booking", 9, "not_found")}
