@@ -50,7 +50,7 @@ def available_lots(lots: DataFrame, id_width: int = ID_BUCKET_WIDTH) -> DataFram
 
 
 def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty",
-             id_width: int = ID_BUCKET_WIDTH, qty_width: int = QTY_BUCKET_WIDTH) -> DataFrame:
+             id_width: int = ID_BUCKET_WIDTH, qty_width: int = QTY_BUCKET_WIDTH, keep: bool = True) -> DataFrame:
     """Match ``demand`` lines to ``supply`` lots of the same pool, oldest lot first.
 
     ``demand``: factory_id, product_id, sale_id, sale_item_id, sale_qty (one row
@@ -61,7 +61,7 @@ def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty
 
     Returns one row per (line, lot) with positive overlap: sale_id,
     sale_item_id, booking_item_id, booking_id, allocated_qty, received_date,
-    purchase_rate.
+    purchase_rate.  With ``keep=False`` they aren't stored: for results that are read once.
     """
     line_t = "struct<sale_item_id:bigint,sale_id:bigint>"
     lot_t = "struct<booking_item_id:bigint,booking_id:bigint,received_date:date,purchase_rate:decimal(14,2)>"
@@ -93,7 +93,7 @@ def allocate(demand: DataFrame, supply: DataFrame, supply_qty: str = "booked_qty
                          value_bucket(F.col("_hi"), qty_width).alias("_pb"))
     swept = ordered_scan(points, POOL, ["_pb"], ["pos", "kind"],
                          next_non_null=[("line", "next_line"), ("lot", "next_lot")],
-                         previous=[("pos", "prev_pos")])
+                         previous=[("pos", "prev_pos")], keep=keep)
     return (swept.where(F.col("next_line").isNotNull() & F.col("next_lot").isNotNull())
             .select("next_line.sale_id", "next_line.sale_item_id", "next_lot.booking_item_id",
                     "next_lot.booking_id",
@@ -109,14 +109,14 @@ def open_lots(lots: DataFrame) -> DataFrame:
     return lots.where((F.col("status") == AVAILABLE) & (F.col("booked_qty") > 0))
 
 
-def fifo_allocations(lines: DataFrame, sales: DataFrame, lots: DataFrame) -> DataFrame:
+def fifo_allocations(lines: DataFrame, sales: DataFrame, lots: DataFrame, keep: bool = True) -> DataFrame:
     """Allocations of every live sale line, without an admission test (keeps sale_id)."""
-    return allocate(live_lines(lines, sales), open_lots(lots), "booked_qty")
+    return allocate(live_lines(lines, sales), open_lots(lots), "booked_qty", keep=keep)
 
 
-def fifo_allocate(lines: DataFrame, sales: DataFrame, lots: DataFrame) -> DataFrame:
+def fifo_allocate(lines: DataFrame, sales: DataFrame, lots: DataFrame, keep: bool = True) -> DataFrame:
     """Split every live sale line over its pool's open lots, oldest lot first."""
-    return fifo_allocations(lines, sales, lots).select(
+    return fifo_allocations(lines, sales, lots, keep).select(
         "sale_item_id", "booking_item_id", "booking_id", "allocated_qty", "received_date", "purchase_rate")
 
 
@@ -147,7 +147,8 @@ def drained_balances(lots: DataFrame, lines: DataFrame, id_width: int = ID_BUCKE
     demand = lines.where(F.col("sale_qty") > 0).groupBy(*POOL).agg(F.sum("sale_qty").alias("_demand"))
     tagged = with_date_id_buckets(open_lots(lots).select("booking_item_id", "booked_qty", "received_date", *POOL),
                                   "received_date", "booking_item_id", id_width)
-    placed = ordered_scan(tagged, POOL, DATE_ID_BUCKET, lot_order_columns(), sums=[("booked_qty", "_before", False)])
+    placed = ordered_scan(tagged, POOL, DATE_ID_BUCKET, lot_order_columns(), sums=[("booked_qty", "_before", False)],
+                          keep=False)
     used = placed.join(demand, POOL).select(
         "booking_item_id", F.least(F.col("_demand") - F.col("_before"), "booked_qty").alias("allocated_qty"))
     return lot_balances(lots, used.where(F.col("allocated_qty") > 0))

@@ -16,12 +16,13 @@ _COLS = ["factory_id", "side", "row_no", "item_id", "entry_date", "size_mm", "qt
 
 
 def trade_ledger(bookings: DataFrame, products: DataFrame, lots: DataFrame, sales: DataFrame,
-                 lines: DataFrame, dealers: DataFrame, id_width: int = ID_BUCKET_WIDTH) -> DataFrame:
+                 lines: DataFrame, dealers: DataFrame, id_width: int = ID_BUCKET_WIDTH, running: bool = False) -> DataFrame:
     """Purchase lots in arrival order beside live sale lines in date order, numbered per factory.
 
     Purchases are ordered by received date (booking date when not received),
     then lot id; sales by sale date, sale id, line id.  Sizes are the
-    product's, not the line's label.
+    product's, not the line's label.  ``running`` adds ``hi``, the quantity of
+    the side up to and including the row.
     """
     sizes = products.select("product_id", "size_mm")
     none = F.lit(None).cast("string")
@@ -50,8 +51,8 @@ def trade_ledger(bookings: DataFrame, products: DataFrame, lots: DataFrame, sale
     # the exact day plus an id range, so a busy day is still split.
     both = buys.unionByName(sells).withColumn("_bid", value_bucket("_o2", id_width))
     numbered = ordered_scan(both, ["factory_id", "side"], ["_o1", "_bid"], ["_o1", "_o2", "_o3"],
-                            row_numbers=["row_no"])
-    return numbered.withColumn("row_no", F.col("row_no").cast("int")).select(*_COLS)
+                            sums=[("qty", "hi", True)] if running else [], row_numbers=["row_no"])
+    return numbered.withColumn("row_no", F.col("row_no").cast("int")).select(*_COLS, *(["hi"] if running else []))
 
 
 def trade_ledger_totals(ledger: DataFrame) -> DataFrame:
@@ -78,13 +79,17 @@ def running_ledger(ledger: DataFrame, id_width: int = ID_BUCKET_WIDTH,
 
     Everything is set-based: cumulative sums and the lot-to-line lookup are
     bucketed ordered scans, the rest are joins on (factory, line number) and
-    small per-factory aggregates.
+    small per-factory aggregates.  A ledger that comes with its running quantity
+    ``hi`` saves one scan.
     """
     key = ["factory_id"]
 
-    rows = (ledger.select("factory_id", "side", "row_no", "item_id", "qty")
-            .withColumn("_b", value_bucket("row_no", id_width)))
-    ends = ordered_scan(rows, ["factory_id", "side"], ["_b"], ["row_no"], sums=[("qty", "hi", True)]).drop("_b")
+    if "hi" in ledger.columns:
+        ends = ledger.select("factory_id", "side", "row_no", "item_id", "qty", "hi")
+    else:
+        rows = (ledger.select("factory_id", "side", "row_no", "item_id", "qty")
+                .withColumn("_b", value_bucket("row_no", id_width)))
+        ends = ordered_scan(rows, ["factory_id", "side"], ["_b"], ["row_no"], sums=[("qty", "hi", True)]).drop("_b")
     lots = ends.where(F.col("side") == PURCHASE).drop("side").withColumn("lo", F.col("hi") - F.col("qty"))
     lines = (ends.where(F.col("side") == SALE).drop("side").withColumnRenamed("hi", "a")
              .withColumn("b", F.col("a") - F.col("qty")))

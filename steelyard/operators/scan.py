@@ -57,7 +57,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
                  last_non_null: Sequence[tuple[str, str]] = (),
                  previous: Sequence[tuple[str, str]] = (),
                  running_max: Sequence[tuple[str, str]] = (),
-                 row_numbers: Sequence[str] = ()) -> DataFrame:
+                 row_numbers: Sequence[str] = (), keep: bool = True) -> DataFrame:
     """Ordered scans inside each key, split over buckets.
 
     * ``sums``: ``(value, out, inclusive)`` running sum, inclusive or not of the row.
@@ -69,6 +69,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
 
     ``bucket`` columns must never decrease along ``order`` inside a key; key
     and bucket columns must be non-null (they are equi-join keys).
+
+    ``keep=False`` neither stores the input nor writes the result.  It suits a
+    result that is read once and an input that is cheap to read twice.
     """
     keys = list(keys)
     bucket = list(bucket)
@@ -80,7 +83,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
     # disk), so neither branch recomputes it and scans stacked on scans stay
     # linear instead of doubling per level.  Lost blocks are recomputed from
     # the (deterministic) lineage.
-    df = df.repartition(*[F.col(c) for c in part]).persist(StorageLevel.MEMORY_AND_DISK)
+    if keep:
+        df = df.repartition(*[F.col(c) for c in part]).persist(StorageLevel.MEMORY_AND_DISK)
 
     summary_aggs: list[Column] = [F.count(F.lit(1)).alias("_b_n")]
     for value, out, _ in sums:
@@ -135,6 +139,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], bucket: Sequence[str],
         new_cols[out] = F.col("_c_n") + rn
     out_df = out_df.withColumns(new_cols)
     out_df = out_df.drop(*[c for c in out_df.columns if c.startswith("_c_")])
+    if not keep:
+        return out_df
     # The result is written to the shared checkpoint folder: scans feed
     # several consumers (both sides of a sweep, joins back to their keys) and
     # are stacked on one another, so this keeps every later plan short, runs

@@ -39,9 +39,10 @@ FROM tl GROUP BY factory_id
 """
 
 
-def _ledger(bk: Book) -> DataFrame:
+def _ledger(bk: Book, running: bool = False) -> DataFrame:
     return ledger.trade_ledger(bk["purchase_bookings"], bk["bar_products"], bk["booking_lots"],
-                               bk["sale_orders"], bk["sale_order_lines"], bk["dealer_master"])
+                               bk["sale_orders"], bk["sale_order_lines"], bk["dealer_master"],
+                               running=running)
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -56,4 +57,4 @@ def trade_ledger_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def running_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Each factory's lots and lines merged into one ledger with a running stock balance."""
-    return ledger.running_ledger(_ledger(Book(spark, root)))
+    return ledger.running_ledger(_ledger(Book(spark, root), running=True))

@@ -176,7 +176,7 @@ def available_lots(spark: SparkSession, root: str) -> DataFrame:
 def fifo_allocate(spark: SparkSession, root: str) -> DataFrame:
     """Every live sale line split over its pool's lots, oldest first (no admission test)."""
     bk = Book(spark, root)
-    return fifo.fifo_allocate(bk["sale_order_lines"], bk["sale_orders"], bk["booking_lots"])
+    return fifo.fifo_allocate(bk["sale_order_lines"], bk["sale_orders"], bk["booking_lots"], keep=False)
 
 
 def lot_balances(spark: SparkSession, root: str) -> DataFrame:

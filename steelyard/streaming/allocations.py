@@ -25,6 +25,7 @@ Each micro-batch is applied with ``foreachBatch``:
 from __future__ import annotations
 
 import bisect
+from collections import defaultdict
 from decimal import Decimal
 
 import pandas as pd
@@ -52,7 +53,8 @@ OUT_SCHEMA = ("kind string, sale_id long, sale_item_id long, booking_item_id lon
 
 
 def _fold(batches):
-    pools: dict = {}
+    pools: dict = {}  # open lots, oldest first
+    stock: dict = defaultdict(Decimal)  # their balances' total
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
@@ -61,14 +63,14 @@ def _fold(batches):
                 key = (rd is None or pd.isna(rd), rd if rd is not None and not pd.isna(rd) else None, row.id)
                 lots = pools.setdefault((row.component, row.factory_id, row.product_id), [])
                 bisect.insort(lots, [(key[0], str(key[1]), key[2]), row.id, Decimal(row.balance)])
+                stock[row.component, row.factory_id, row.product_id] += Decimal(row.balance)
                 continue
             lines = sorted(row.lines, key=lambda x: x["sale_item_id"])
             own: dict = {}
             ok = True
             for ln in lines:
                 pool = (row.component, ln["factory_id"], ln["product_id"])
-                have = sum((lot[2] for lot in pools.get(pool, [])), Decimal(0)) - own.get(pool, Decimal(0))
-                if Decimal(ln["sale_qty"]) > have:
+                if Decimal(ln["sale_qty"]) > stock[pool] - own.get(pool, Decimal(0)):
                     ok = False
                     break
                 own[pool] = own.get(pool, Decimal(0)) + Decimal(ln["sale_qty"])
@@ -79,6 +81,7 @@ def _fold(batches):
                 pool = (row.component, ln["factory_id"], ln["product_id"])
                 need = Decimal(ln["sale_qty"])
                 lots = pools.get(pool, [])
+                stock[pool] -= need
                 while need > 0:
                     take = min(need, lots[0][2])
                     out.append(("alloc", row.id, ln["sale_item_id"], lots[0][1], ln["factory_id"],
@@ -141,7 +144,7 @@ def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, out: str)
         state = spark.read.parquet(f"{state_path}/batch_id={prev}")
     parts = [lots.join(comps, ["factory_id", "product_id"])]
     if state is not None:
-        parts.append(state.where(F.col("balance") > 0).join(comps, ["factory_id", "product_id"]).select(
+        parts.append(state.join(comps, ["factory_id", "product_id"]).select(
             F.lit(None).cast("timestamp").alias("created_at"), F.lit(STATE_KIND).alias("kind"),
             F.col("booking_item_id").alias("id"), "factory_id", "product_id", "received_date", "balance", "component"))
     parts.append(sale_rows.join(first_pool.withColumnRenamed("sale_id", "id"), "id").join(
@@ -171,7 +174,7 @@ def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, out: str)
     if state is not None:
         kept = state.join(touched.select("booking_item_id"), "booking_item_id", "left_anti")
         new_state = touched.unionByName(kept.select(*touched.columns))
-    new_state.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+    new_state.where("balance > 0").write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
     folded.unpersist()
     lines.unpersist()
 
