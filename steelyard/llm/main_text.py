@@ -28,10 +28,14 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     small span strike strong sub sup time tt u var wbr br""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark what isn't content.
+#: Classes, ids and roles that mark what isn't content.  They count whole: ``has-sidebar`` tells what lies in a wrapper.
 MARKED = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent
     footer menu modal nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar social
-    sponsored subscribe widget""".split())
+    sponsored subscribe widget ad-banner ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu
+    main-nav nav-menu related-posts share-buttons site-footer site-navigation social-links social-share""".split())
+#: Labels and elements whose articles are remarks or teasers; a form may wrap a whole page.
+REMARKS = frozenset("comment comments comment-list comments-area related related-posts".split())
+SEALED = DROPPED - {"form"} | {"header"}
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
                  re.S | re.I)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -39,20 +43,24 @@ HAS_CONTENT = r"(?i)<(article|main)[\s>]"
 HOST_PAGES = 500  # pages of a host that one task compares
 
 
+def _labelled(attributes: str, labels: frozenset[str]) -> bool:
+    return "=" in attributes and not labels.isdisjoint(" ".join("".join(m) for m in LABELS.findall(attributes)).lower().split())
+
+
 def _unwanted(name: str, attributes: str, inside: bool) -> bool:
-    if name in DROPPED or name == "header" and not inside:
-        return True
-    if "=" not in attributes:
-        return False
-    words = " ".join("".join(m) for m in LABELS.findall(attributes)).lower()
-    return bool(words) and not MARKED.isdisjoint(re.split(r"[^a-z]+", words))
+    return name in DROPPED or name == "header" and not inside or _labelled(attributes, MARKED)
 
 
 def blocks(page: str, marked: bool) -> list[str]:
-    """A page's blocks of text in order: of its content elements if ``marked``, else of all but unwanted ones."""
+    """A page's blocks of text in order: of its content elements if ``marked``, else of all but unwanted ones.
+
+    A content element inside an unwanted wrapper is read all the same, unless the
+    wrapper holds remarks or teasers, or an article is open around it.
+    """
     out, text, at = [], [], 0
-    dropped: list[str] = []  # open elements since the unwanted one
-    content = 0
+    dropped: list[tuple[str, bool]] = []  # open elements since the unwanted one, and whether content in them stays out
+    content: list[str] = []  # open content elements
+    wrappers: list[tuple[list, int]] = []  # what was dropped around a content element, and how many were open there
 
     def close_block() -> None:
         if text:
@@ -72,15 +80,25 @@ def blocks(page: str, marked: bool) -> list[str]:
         elif name not in INLINE:
             close_block()
         if dropped:
-            if closing and name in dropped:
-                while dropped.pop() != name:
-                    pass
-            elif not closing and name not in VOID and not m[4].endswith("/"):
-                dropped.append(name)
+            if closing:
+                if any(name == n for n, _ in dropped):
+                    while dropped.pop()[0] != name:
+                        pass
+            elif name in CONTENT and not dropped[-1][1] and (name == "main" or "article" not in content):
+                wrappers.append((dropped, len(content)))
+                dropped = []
+                content.append(name)
+            elif name not in VOID and not m[4].endswith("/"):
+                dropped.append((name, dropped[-1][1] or name in SEALED or _labelled(m[4], REMARKS)))
         elif name in CONTENT:
-            content = max(0, content + (-1 if closing else 1))
-        elif not closing and name not in VOID and name not in ("html", "body") and _unwanted(name, m[4], content > 0):
-            dropped.append(name)
+            if not closing:
+                content.append(name)
+            elif content:
+                content.pop()
+                if wrappers and len(content) == wrappers[-1][1]:
+                    dropped = wrappers.pop()[0]
+        elif not closing and name not in VOID and name not in ("html", "body") and _unwanted(name, m[4], bool(content)):
+            dropped.append((name, name in SEALED or _labelled(m[4], REMARKS)))
     if not dropped and (content or not marked):
         text.append(page[at:])
     close_block()

@@ -19,6 +19,18 @@ def test_content_elements_decide():
     assert blocks("<p>a<aside>b</aside>c", False) == ["a", "c"]
 
 
+def test_content_in_unwanted_wrappers():
+    assert blocks('<div class="layout has-sidebar"><article>Bars</article></div>', True) == ["Bars"]
+    page = """<form id="page"><div class="sidebar menu"><p>Home</p><{0}><p>Bars</p><div class="share">Send</div>rods</{0}><p>Map</p>
+      </div>Login</form><p>Us</p>"""
+    assert blocks(page.format("article"), True) == blocks(page.format("main"), True) == ["Bars", "rods"]
+    assert blocks(page.format("main"), False) == ["Bars", "rods", "Us"]
+    assert blocks('<main>Top<div class="notice"><article>Bars</article>x</div>end</main>', True) == ["Top", "Bars", "end"]
+    remarks = '<div class="widget"><div id="comments"><article>Me too</article></div></div><aside><article>More</article></aside>'
+    assert blocks(f"<main><article>Bars</article>{remarks}</main>", True) == ["Bars"]
+    assert blocks('<article>Bars<div class="promo"><article>More</article></div></article>', True) == ["Bars"]
+
+
 def test_suffix_array_and_shared_runs():
     rnd = random.Random(5)
     tokens = np.array([rnd.randrange(3) for _ in range(300)])
