@@ -4,8 +4,9 @@ A page is cut into blocks of text.  Elements that name their purpose decide:
 ``article`` and ``main`` hold content; menus, forms, adverts and notices never do.
 Pages without such a content element are compared with others of their host: a
 suffix array over the pages' token streams finds long runs that distinct pages
-share, and what these runs cover is boilerplate.  Repetition alone would be wrong
-on marked pages, where articles quote each other and menus differ.
+share, and what these runs cover is boilerplate.  Hosts too large for one task deal
+the windows of their pages out by hash instead, with the same result.  Repetition
+alone would be wrong on marked pages, where articles quote each other and menus differ.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steelyard.llm.storage import keep
+
 CONTENT = frozenset(("article", "main"))
 #: Elements whose text is never part of an article.
 DROPPED = frozenset("nav footer aside form button select textarea dialog menu noscript iframe object template svg".split())
@@ -40,7 +44,7 @@ TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title)\b[^>]*>.*?(?:</\1\s*>|
                  re.S | re.I)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HAS_CONTENT = r"(?i)<(article|main)[\s>]"
-HOST_PAGES = 500  # pages of a host that one task compares
+HOST_PAGES = 500  # pages of a host that one task may compare
 
 
 def _labelled(attributes: str, labels: frozenset[str]) -> bool:
@@ -142,21 +146,53 @@ def shared_runs(tokens: np.ndarray, page: np.ndarray, least: int) -> np.ndarray:
     return np.cumsum(covered[:-1]) > 0
 
 
+def own_text(lines: list[str], shared: np.ndarray) -> str:
+    """A page's text without the blocks that ``shared`` words cover for the most part."""
+    kept, at = [], 0
+    for line in lines:
+        n = len(line.split())
+        if 2 * shared[at:at + n].sum() < n:
+            kept.append(line)
+        at += n
+    return "\n".join(kept)
+
+
 def unique_blocks(pages: list[list[str]], least: int) -> list[str]:
     """Each page's text without blocks that runs shared between the pages cover for the most part."""
-    words = [[line.split() for line in page] for page in pages]
-    flat = [w for page in words for line in page for w in line]
+    words = [" ".join(page).split() for page in pages]
+    flat = [w for page in words for w in page]
     tokens = pd.factorize(np.array(flat, object))[0] if flat else np.zeros(0, np.int64)
-    number = np.repeat(np.arange(len(pages)), [sum(map(len, page)) for page in words])
-    shared, at, out = shared_runs(tokens, number, least), 0, []
-    for page, lines in zip(pages, words):
-        kept = []
-        for line, own in zip(page, lines):
-            if 2 * shared[at:at + len(own)].sum() < len(own):
-                kept.append(line)
-            at += len(own)
-        out.append("\n".join(kept))
-    return out
+    sizes = [len(page) for page in words]
+    shared = shared_runs(tokens, np.repeat(np.arange(len(pages)), sizes), least)
+    return [own_text(page, part) for page, part in zip(pages, np.split(shared, np.cumsum(sizes)[:-1]))]
+
+
+def compare_spread(pages: DataFrame, least: int, shape: str) -> DataFrame:
+    """What ``unique_blocks`` gives for each host of ``pages``, with every host spread over all tasks."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, page, lines in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                words = " ".join(lines).split()
+                hashes = [xxhash.xxh3_128_digest(" ".join([host, *words[i:i + least]])) for i in range(len(words) - least + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.binary()), pa.array([page] * len(hashes), pa.binary()),
+                                                  pa.array(range(len(hashes)), pa.int32())], ["window", "page", "at"])
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for lines, starts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                shared = np.zeros(len(" ".join(lines).split()), bool)
+                for i in starts or ():
+                    shared[i:i + least] = True
+                texts.append(own_text(lines, shared))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    dealt = pages.select("host", "page", "lines").mapInArrow(windows, "window binary, page binary, at int")
+    # Stored, so that the join can split a window that most pages of a host hold.
+    repeated = keep(dealt.groupBy("window").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("window"))
+    starts = dealt.join(repeated, "window").groupBy("page").agg(F.collect_set("at").alias("starts"))
+    return pages.join(starts, "page", "left").select("page_id", "url", "lines", "starts").mapInArrow(trim, shape)
 
 
 def extract_main_text(pages: DataFrame, least: int = 8, host_pages: int = HOST_PAGES, id_col: str = "page_id",
@@ -165,9 +201,9 @@ def extract_main_text(pages: DataFrame, least: int = 8, host_pages: int = HOST_P
 
     Blocks are joined by a line break; white space inside one is a single space,
     and character references are decoded.  Null HTML gives an empty text.  Pages
-    of a null URL form a host of their own.  Unmarked pages of a large host are
-    compared in groups of about ``host_pages``; a run of ``least`` words that two
-    of them share is boilerplate.
+    of a null URL form a host of their own.  On unmarked pages, a run of ``least``
+    words that two pages of a host share is boilerplate; equal rows are one page.
+    Hosts with more than ``host_pages`` unmarked rows are compared by many tasks.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
 
@@ -176,18 +212,29 @@ def extract_main_text(pages: DataFrame, least: int = 8, host_pages: int = HOST_P
             texts = ["\n".join(blocks(h, True)) for h in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    shape = f"page_id {dict(rows.dtypes)['page_id']}, url string, text string"
+    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(xxhash.xxh3_128_digest(repr(row)), blocks(row[2], False)) for row in zip(*(c.to_pylist() for c in batch.columns[:3]))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array([p for p, _ in found], pa.binary()),
+                                              pa.array([b for _, b in found], pa.list_(pa.string()))],
+                                             ["page_id", "url", "host", "page", "lines"])
+
+    ids = f"page_id {dict(rows.dtypes)['page_id']}, url string"
+    shape = f"{ids}, text string"
     content = rows.where(F.col("html").rlike(HAS_CONTENT)).mapInArrow(marked, shape)
-    rest = rows.where(~F.col("html").rlike(HAS_CONTENT)).withColumn(
+    rest = keep(rows.where(~F.col("html").rlike(HAS_CONTENT)).withColumn(
         "host", F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit(""))))
-    sizes = rest.groupBy("host").agg(F.ceil(F.count("*") / host_pages).alias("parts"))
-    dealt = rest.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
+        .mapInArrow(unmarked, f"{ids}, host string, page binary, lines array<string>"))
+    large = keep(rest.groupBy("host").count().where(F.col("count") > host_pages).select("host"))
 
     def compare(group: pa.Table) -> pa.Table:
-        texts = unique_blocks([blocks(h, False) for h in group["html"].to_pylist()], least)
-        return pa.table({"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())})
+        lines = dict(zip(group["page"].to_pylist(), group["lines"].to_pylist()))
+        texts = dict(zip(lines, unique_blocks(list(lines.values()), least)))
+        return pa.table({"page_id": group["page_id"], "url": group["url"],
+                         "text": pa.array([texts[p] for p in group["page"].to_pylist()], pa.string())})
 
-    return content.unionByName(dealt.groupBy("host", "part").applyInArrow(compare, shape))
+    small = rest.join(large, "host", "left_anti").groupBy("host").applyInArrow(compare, shape)
+    return content.unionByName(small).unionByName(compare_spread(rest.join(large, "host", "left_semi"), least, shape))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

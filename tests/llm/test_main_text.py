@@ -56,3 +56,14 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert texts[10].endswith("Map\nOnly one.") and texts[11] == texts[12] == ""
     assert texts[13] == "We sell bars to everybody who asks for them."
     assert extract_main_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_large_hosts_are_compared_whole(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>{' '.join(f'w{i}x{k}' for k in range(9))}.</p><p>Pair {i % 20} is one of a kind here.</p>")
+            for i in range(40)]
+    rows += [rows[0], (50, "http://b.example/", "<p>Pair 1 is one of a kind here.</p>"), (51, "http://b.example/1", "<p>Short</p>")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    whole, spread = (sorted(map(tuple, extract_main_text(pages, 8, n).collect())) for n in (500, 1))
+    assert whole == spread and len(spread) == len(rows)
+    assert [text for i, _, text in spread if i < 40] == [" ".join(f"w{i}x{k}" for k in range(9)) + "." for i in [0, *range(40)]]
+    assert spread[-2][2] == "Pair 1 is one of a kind here."
