@@ -22,9 +22,15 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of every group of near-duplicates: one with the smallest id, or with a null id if no row has another.
+
+    Rows are told apart by a key of their own, so repeated rows leave one, and different texts may share an id.
+    """
+    rows = keep(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    found = simhash.near_duplicates(rows.select("key", "row.text"), id_col="key").select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = rows.select("key", "row.doc_id").join(found, "key").groupBy("component_id").agg(first).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,3 +34,16 @@ def test_stages_take_effect(spark):
     assert seen[2][9].split() == texts[9].split("\n")[1].split()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {r.doc_id for r in pieces} == set(seen[2])
+
+
+def test_null_ids_and_repeated_rows(spark):
+    rnd = random.Random(8)
+    a, b, c, d, e = (prose(rnd, 12) for _ in range(5))
+    rows = [(None, a), (None, b), (3, c), (3, c), (3, d), (None, e), (9, e), (7, e)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, None), (b, None), (c, 3), (d, 3), (e, 7)])
+    cut = corpus_pipeline.cut_copied_passages(spark, keep(kept), "")
+    assert sorted(r.text for r in cut.collect()) == sorted([a, b, c, d, e])
+    assert {r.doc_id for r in corpus_pipeline.pack(spark, keep(cut), "").collect()} == {None, 3, 7}
