@@ -26,6 +26,11 @@ SEPARATORS = frozenset("| / > » · • - – — :: >>".split())
 #: Phrases of notices that sites put on every page, in lower case.
 NOTICES = ("all rights reserved", "cookie", "javascript", "privacy policy", "terms of use", "terms of service",
            "sign in", "log in", "subscribe to", "licensed under", "copyright ©", "click here", "read more")
+#: A notice phrase as whole words, also in the plural.
+NOTICE = re.compile(rf"(?<!\w)({'|'.join(NOTICES)})(?:(?<=©)|s?(?!\w))")
+#: What notices say besides their phrase: they speak of the site or to its visitor, or open with a request.
+ADDRESS = re.compile(r"©|\b(?:(?:this|our) (?:site|website|page)|your (?:browser|account|experience|settings|consent)|you agree|we use|"
+                     r"by (?:continuing|using)|please enable)\b|^\W*(?:click here|subscribe to|(?:sign|log) in (?:to|or|with|for))\b")
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class LineRules:
     long_line: from so many words on a line may end without a sentence mark;
     separators, symbols, shouts: share of words that are separators, hold two or
     more symbols or repeated exclamation marks; notice_words: a line of at most
-    so many words with a notice phrase is boilerplate; lost: share of a
+    so many words can be a notice (see ``is_notice``); lost: share of a
     document's words that may fail; min_words and repeats: documents below the
     first, or with a larger share of words in repeated three-word windows, fail
     before their lines are read.
@@ -51,6 +56,19 @@ class LineRules:
     repeats: float = 0.5
 
 
+def is_notice(line: str) -> bool:
+    """Whether a line holds a notice phrase and, if it is a full sentence, a second sign of a notice.
+
+    Such a sign is another phrase, an address to the site's visitor, or that phrases make up most of the sentence.
+    """
+    line = line.lower()
+    if not any(p in line for p in NOTICES):
+        return False
+    found = NOTICE.findall(line)
+    return bool(found) and (not SENTENCE_END.search(line.rstrip()) or len(set(found)) > 1 or bool(ADDRESS.search(line))
+                            or 2 * sum(len(p.split()) for p in found) > len(line.split()))
+
+
 def failed_rule(line: str, rules: LineRules = LineRules()) -> str | None:
     """The first rule a line breaks: ``navigation``, ``symbols``, ``shouting``, ``boilerplate`` or ``punctuation``."""
     words = line.split()
@@ -61,7 +79,7 @@ def failed_rule(line: str, rules: LineRules = LineRules()) -> str | None:
         return "symbols"
     if n > 1 and ("!!" in line or "??" in line) and len(SHOUT.findall(line)) > rules.shouts * n:
         return "shouting"
-    if n <= rules.notice_words and any(p in line.lower() for p in NOTICES):
+    if n <= rules.notice_words and is_notice(line):
         return "boilerplate"
     if n < rules.long_line and not SENTENCE_END.search(line.rstrip()):
         return "punctuation"

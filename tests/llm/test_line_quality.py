@@ -18,6 +18,17 @@ PROSE = "The mill shipped twelve lots of bar to the yard before the rains came,
     ("buy$$$ now### cheap*** bars", "symbols"),
     ("BUY!! NOW!! CHEAP!! BARS!!", "shouting"),
     ("All rights reserved.", "boilerplate"),
+    ("This site uses cookies to count its visitors.", "boilerplate"),
+    ("Please enable JavaScript to see the prices of all bars.", "boilerplate"),
+    ("Sign in to see the prices of all bars.", "boilerplate"),
+    ("Copyright ©2024 by the mill and its many owners.", "boilerplate"),
+    ("Read our privacy policy and the terms of use before you order.", "boilerplate"),
+    ("Visitors of the yard and the mill can click here for the map of all roads", "boilerplate"),
+    ("They changed the design in March.", None),
+    ("The catalog in the office lists every bar.", None),
+    ("The clerks log in before the first truck arrives.", None),
+    ("She baked a cookie for each driver, and the cookies were gone by noon.", None),
+    ("They changed the design in March and the catalog in April without telling any dealer", None),
     ("Our latest prices", "punctuation"),
     ("“Is it here?”", None),
 ])
