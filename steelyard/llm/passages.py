@@ -1,12 +1,10 @@
-"""Removes word passages that an earlier document already holds, by factoring against indexed blocks.
-
-Each document is read as a chain of factors, in the manner of relative
-Lempel-Ziv coding: a factor copies words from an earlier document, and what no
-earlier document holds is literal.  The reference is every document with a
-smaller id, indexed by content-anchored blocks.  Blocks found whole in the index
-chain up to long factors without looking at a word; at a factor's two ends the
-words are compared, so it stops exactly where the copied text stops.  Factors
-shorter than the window are not worth a copy and stay literal.
+"""Removes word passages that an earlier document already holds, by matching hashed blocks and windows.
+
+Every document is cut into content-anchored blocks of word windows.  A block that
+an earlier document holds too is a copy as a whole, found by its hash.  Where
+blocks under one anchor differ, as at the ends of a copy, their windows are
+grouped by a rolling hash of their words, so a removal stops exactly where the
+copied text stops.  Copies shorter than the window stay.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from steelyard.llm.repeats import Windows, remove_repeats
 
 
 def factor_ends(values: np.ndarray, starts: np.ndarray, anchor: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Look up where factors begin and end: windows grouped by their words, earliest first."""
+    """Windows of differing blocks, grouped by their words and earliest first: they show where copies begin and end."""
     if not len(starts):
         return starts, starts.astype(bool)
     words = Rolling(values).fixed(width)[starts]
