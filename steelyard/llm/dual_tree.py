@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHRINK = 1.3  # a child's radius is at most its parent's divided by this
@@ -143,8 +143,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def quantized(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vec`` with every component x as floor(``scale`` * x).
+def quantized(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256,
+              also: tuple[str | Column, ...] = ()) -> DataFrame:
+    """``vec_id``, ``vec`` with every component x as floor(``scale`` * x), and the columns in ``also``.
 
     Rows with a null id or vector, or a null or non-finite component, are left out.
     """
@@ -152,7 +153,7 @@ def quantized(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     finite = F.forall(double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return (rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
             .select(F.col(id_col).cast("long").alias("vec_id"),
-                    F.transform(double, lambda x: F.floor(x * scale).cast("long")).alias("vec")))
+                    F.transform(double, lambda x: F.floor(x * scale).cast("long")).alias("vec"), *also))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -83,19 +83,22 @@ def word_values(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return values, np.searchsorted(starts, offsets)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's 64-bit value and its first and last byte's place (exclusive) in ``data``."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's 64-bit value and its first and last byte's place (exclusive) in ``data``.
+
+    ``apart`` says for each of the 256 byte values whether it separates words.
+    """
     values, starts, stops = [], [], []
     at, n = 0, len(data)
     row_start = np.zeros(n, bool)
     row_start[offsets[offsets < n]] = True
     while at < n:
         end = min(n, at + STEP)
-        while end < n and not (_SPACE[data[end]] or row_start[end]):
-            more = np.flatnonzero(_SPACE[data[end:end + STEP]] | row_start[end:end + STEP])
+        while end < n and not (apart[data[end]] or row_start[end]):
+            more = np.flatnonzero(apart[data[end:end + STEP]] | row_start[end:end + STEP])
             end = end + int(more[0]) if len(more) else min(n, end + STEP)
         part = data[at:end]
-        inside = ~_SPACE[part]
+        inside = ~apart[part]
         first = inside.copy()
         first[1:] &= ~inside[:-1] | row_start[at + 1:end]
         last = inside.copy()
