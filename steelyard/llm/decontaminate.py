@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from steelyard.llm.repeats import Windows, anchored_blocks
 from steelyard.llm.storage import keep
-from steelyard.llm.terms import Terms
+from steelyard.llm.terms import Terms, slices
 
 SLOTS = 1 << 24  # bits of the filter that most fingerprints of clean text don't pass; 2 MB at any number of items
 PART = 1 << 16  # windows sent on at a time
@@ -47,15 +47,14 @@ def item_windows(items: DataFrame, width: int, gram: int, id_col: str, text_col:
     """``item``, ``width``, ``fingerprint`` and ``passage`` of every item window; a shorter item is one window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = Terms(batch.column(1))
+        for part, terms in (x for batch in batches for x in slices(batch, 1)):
             sizes = np.diff(terms.offsets)
             for size in sorted(set(np.minimum(sizes[sizes > 0], width).tolist())):
                 runs = _fingerprints(terms, size, gram)
                 fits = (sizes[runs[0]] == size) | (size == width)
                 for row, _, mark, text in _windows(terms, size, tuple(x[fits] for x in runs)):
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row)), pa.array(np.full(len(row), size, np.int32)), pa.array(mark),
+                        [part.column(0).take(pa.array(row)), pa.array(np.full(len(row), size, np.int32)), pa.array(mark),
                          pa.array(text, pa.binary())], ["item", "width", "fingerprint", "passage"])
 
     return items.select(F.col(id_col).cast("string").alias("item"), text_col).mapInArrow(
@@ -77,8 +76,8 @@ def _scan(widths: list[int], gram: int, slots: np.ndarray):
     names = ["key", "doc_id", "n_words", "start", "width", "fingerprint", "passage"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, ids, terms = batch.column(0), batch.column(1), Terms(batch.column(2))
+        for part, terms in (x for batch in batches for x in slices(batch, 2)):
+            key, ids = part.column(0), part.column(1)
             none = [pa.nulls(len(key), t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([key, ids, pa.array(np.diff(terms.offsets)), *none], names)
             for width in widths:

@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steelyard.llm.storage import keep
-from steelyard.llm.terms import Terms
+from steelyard.llm.terms import Terms, slices
 
 CELLS = 1 << 23  # partial scores held at a time, 8 bytes each
 WIDEST = 96  # a query's most shared nodes that are paired while mining; more would cost time, and change no score
@@ -71,8 +72,7 @@ def _postings(vocabulary: np.ndarray):
     """Each document's number of terms, and how often it holds each term of the sorted ``vocabulary``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = Terms(batch.column(1))
+        for part, terms in (x for batch in batches for x in slices(batch, 1)):
             sizes = np.diff(terms.offsets)
             row = np.repeat(np.arange(len(sizes)), sizes)
             term = np.searchsorted(vocabulary, terms.values)
@@ -80,7 +80,7 @@ def _postings(vocabulary: np.ndarray):
             cell, times = np.unique(row[known] * len(vocabulary) + term[known], return_counts=True)
             ends = np.searchsorted(cell, np.arange(len(sizes) + 1) * len(vocabulary)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in ((cell % len(vocabulary)).astype(np.int32), times)]
-            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *lists], ["doc_id", "n", "terms", "times"])
+            out = pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), *lists], ["doc_id", "n", "terms", "times"])
             yield out.filter(pa.array(sizes > 0))
     return run
 
@@ -136,7 +136,7 @@ def _score(plan: SharedSums, weights: np.ndarray, n_docs: int, n_words: int, k:
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
                 ids = part.column(0)
-                ends = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(part.column(2)).to_numpy())))
+                ends = np.concatenate(([0], np.cumsum(pc.list_value_length(part.column(2)).to_numpy())))
                 doc = np.repeat(np.arange(len(ids)), np.diff(ends))
                 term, times = (part.column(i).flatten().to_numpy() for i in (2, 3))
                 length = np.array([10 + 90 * n * n_docs // n_words for n in part.column(1).to_pylist()], np.int64)

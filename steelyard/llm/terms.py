@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from steelyard.llm.hashing import text_bytes, word_spans
 
+SLICE = 8 << 20  # bytes of text read at a time; a longer text is read alone
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Digits, ASCII letters and every byte of a longer UTF-8 character make words; all else separates them.
@@ -38,3 +42,15 @@ class Terms:
         place = np.cumsum(kept) - 1
         begin, end = place[self._starts[first]], place[self._stops[first + width - 1] - 1] + 1
         return [text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+
+
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, Terms]]:
+    """The rows of ``batch`` and the words of their text column, some megabytes at a time."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+        part = batch.slice(first, last - first)
+        yield part, Terms(part.column(column))
+        first = last
