@@ -229,7 +229,7 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
               .when(F.col("_known").isNull(), F.lit("unknown_dealer")))
     req = req.withColumn("_barred", barred)
     checkpoint_dir(requests.sparkSession)
-    turns = sale_edits.apply_in_order(req.where(F.col("_barred").isNull()), lots, allocations).checkpoint()
+    turns, moved = sale_edits.apply_edits(req.where(F.col("_barred").isNull()), lots, allocations)
     ok = F.coalesce("accepted", F.lit(False))
     stays = ok & ~F.col("deleted")
     days = F.when(F.col("payment_type") != "Direct", F.col("credit_days"))
@@ -244,9 +244,7 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
                        F.when(stays, days).alias("credit_days"),
                        F.when(stays & days.isNotNull(), F.date_add("sale_date", days)).alias("credit_date"),
                        F.when(stays, total).cast(MONEY).alias("total_amount")))
-    final = turns.groupBy("sale_id").agg(F.max_by("allocations", "seq").alias("a"),
-                                         F.max(F.when(F.col("accepted"), F.col("seq"))).alias("seq"))
-    moved = final.select("sale_id", F.explode("a").alias("a")).select("sale_id", "a.*")
+    final = turns.where("accepted").groupBy("sale_id").agg(F.max("seq").alias("seq"))
     lot = lots.select("booking_item_id", *[c for c in allocations.columns if c in lots.columns and c != "booking_item_id"])
     after = (allocations.join(final.select("sale_id"), "sale_id", "left_anti")
              .unionByName(moved.join(lot, "booking_item_id").select(*allocations.columns)))
