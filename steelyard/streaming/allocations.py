@@ -10,92 +10,38 @@ sales only.
 
 Each micro-batch is applied with ``foreachBatch``:
 
-1. the batch's lots and sales are tagged with the group of pools they touch
-   (pools shared by a multi-pool sale form one group); only the distinct pool
-   pairs reach the driver;
-2. each group's open lots (from the previous batch's state) and the batch's
-   events stream through one ``mapInPandas`` fold in entry-time order, which
-   keeps a sorted list of open lots per pool;
-3. allocations, rejected sales, the new lot state and the ids of lines seen
-   are written to ``batch_id=N`` folders, the state last.  A replayed batch
-   overwrites its own folders and reads the state of the batch before it, so a
-   restart neither loses nor duplicates rows.
+1. every sale sees its own stock: per pool, a running sum of what was open before
+   the batch and of the lots entered before the sale;
+2. sales are accepted or rejected in entry order by parallel rounds of running sums
+   (see :mod:`steelyard.operators.admission`);
+3. accepted lines take their lots pool by pool, in one ordered queue per pool, while
+   the batch's lots join the queues at their entry time;
+4. allocations, rejected sales, the balances of all lots that were entered or used, the
+   open lots and the ids of lines seen are written to ``batch_id=N`` folders, the open
+   lots last.  A replayed batch overwrites its own folders and reads the open lots
+   of the batch before it, so a restart neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections import defaultdict
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from steelyard.operators.admission import pool_groups
-from steelyard.operators.fifo import AVAILABLE
+from steelyard.operators.admission import settle_requests
+from steelyard.operators.book import POOL
+from steelyard.operators.fifo import AVAILABLE, CLOSED
+from steelyard.operators.placement import HELD, LINES, LOT, serve_in_turns
+from steelyard.operators.scan import ordered_scan, value_bucket
+from steelyard.schemas import QTY_SUM
+from steelyard.session import checkpoint_dir
 from steelyard.sources.snapshots import fs_path, path_exists
+from steelyard.streaming.sinks import read_latest, write_batch
 
-LOT_KIND, SALE_KIND, STATE_KIND = 0, 1, -1
-EVENT_SCHEMA = T.StructType([
-    T.StructField("component", T.LongType()), T.StructField("created_at", T.TimestampType()),
-    T.StructField("kind", T.IntegerType()), T.StructField("id", T.LongType()),
-    T.StructField("factory_id", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("received_date", T.DateType()), T.StructField("balance", T.DecimalType(24, 3)),
-    T.StructField("lines", T.ArrayType(T.StructType([
-        T.StructField("sale_item_id", T.LongType()), T.StructField("factory_id", T.LongType()),
-        T.StructField("product_id", T.LongType()), T.StructField("sale_qty", T.DecimalType(14, 3))]))),
-])
-OUT_SCHEMA = ("kind string, sale_id long, sale_item_id long, booking_item_id long, factory_id long, "
-              "product_id long, qty decimal(24,3)")
-
-
-def _fold(batches):
-    pools: dict = {}  # open lots, oldest first
-    stock: dict = defaultdict(Decimal)  # their balances' total
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            if row.kind in (STATE_KIND, LOT_KIND):
-                rd = row.received_date
-                key = (rd is None or pd.isna(rd), rd if rd is not None and not pd.isna(rd) else None, row.id)
-                lots = pools.setdefault((row.component, row.factory_id, row.product_id), [])
-                bisect.insort(lots, [(key[0], str(key[1]), key[2]), row.id, Decimal(row.balance)])
-                stock[row.component, row.factory_id, row.product_id] += Decimal(row.balance)
-                continue
-            lines = sorted(row.lines, key=lambda x: x["sale_item_id"])
-            own: dict = {}
-            ok = True
-            for ln in lines:
-                pool = (row.component, ln["factory_id"], ln["product_id"])
-                if Decimal(ln["sale_qty"]) > stock[pool] - own.get(pool, Decimal(0)):
-                    ok = False
-                    break
-                own[pool] = own.get(pool, Decimal(0)) + Decimal(ln["sale_qty"])
-            if not ok:
-                out.append(("reject", row.id, None, None, None, None, None))
-                continue
-            for ln in lines:
-                pool = (row.component, ln["factory_id"], ln["product_id"])
-                need = Decimal(ln["sale_qty"])
-                lots = pools.get(pool, [])
-                stock[pool] -= need
-                while need > 0:
-                    take = min(need, lots[0][2])
-                    out.append(("alloc", row.id, ln["sale_item_id"], lots[0][1], ln["factory_id"],
-                                ln["product_id"], take))
-                    need -= take
-                    lots[0][2] -= take
-                    if lots[0][2] == 0:
-                        out.append(("lot", None, None, lots[0][1], ln["factory_id"], ln["product_id"], Decimal(0)))
-                        lots.pop(0)
-        yield pd.DataFrame(out, columns=["kind", "sale_id", "sale_item_id", "booking_item_id", "factory_id",
-                                         "product_id", "qty"])
-    rest = [("lot", None, None, lot[1], f, p, lot[2]) for (_, f, p), lots in pools.items() for lot in lots]
-    yield pd.DataFrame(rest, columns=["kind", "sale_id", "sale_item_id", "booking_item_id", "factory_id",
-                                      "product_id", "qty"])
+LOT_KIND, SALE_KIND = 0, 1
+SCAN_SPAN = 3_600_000_000  # microseconds of entry time in one bucket of an ordered scan
+OPEN_LOTS = "booking_item_id long, factory_id long, product_id long, received_date date, balance_qty decimal(24,3)"
 
 
 def _latest_state_batch(spark: SparkSession, state: str, before: int) -> int | None:
@@ -112,71 +58,76 @@ def _latest_state_batch(spark: SparkSession, state: str, before: int) -> int | N
     return max(done) if done else None
 
 
+def _in_entry_order(asked: DataFrame, arrived: DataFrame, stock: DataFrame) -> DataFrame:
+    """Sales' demand per pool with ``seq``, their place in entry order, and ``stock``, all their pool received before them.
+
+    ``asked``: sale_id, factory_id, product_id, d, entered.  ``arrived``: lots with entered and balance_qty.
+    ``stock``: open stock of each pool before the batch.
+    """
+    sales = asked.select("sale_id", "entered").distinct().withColumn("_all", F.lit(0)).withColumn("_b", value_bucket("entered", SCAN_SPAN))
+    places = ordered_scan(sales, ["_all"], ["_b"], ["entered", "sale_id"], row_numbers=["seq"]).select("sale_id", "seq")
+    none = F.lit(None)
+    events = (asked.select(*POOL, "entered", F.lit(SALE_KIND).alias("kind"), F.col("sale_id").alias("id"), "d", F.lit(0).cast(QTY_SUM).alias("qty"))
+              .unionByName(arrived.select(*POOL, "entered", F.lit(LOT_KIND).alias("kind"), F.col("booking_item_id").alias("id"),
+                                          none.cast(QTY_SUM).alias("d"), F.col("balance_qty").alias("qty"))))
+    seen = ordered_scan(events.withColumn("_b", value_bucket("entered", SCAN_SPAN)), POOL, ["_b"], ["entered", "kind", "id"],
+                        sums=[("qty", "_entered_stock", True)])
+    return (seen.where(F.col("kind") == SALE_KIND).withColumnRenamed("id", "sale_id").join(places, "sale_id")
+            .join(stock, POOL, "left")
+            .select("seq", "sale_id", "entered", *POOL, "d",
+                    (F.col("_entered_stock") + F.coalesce("open_qty", F.lit(0))).cast(QTY_SUM).alias("stock")))
+
+
 def apply_batch(spark: SparkSession, events: DataFrame, batch_id: int, out: str) -> None:
     """Apply one micro-batch of lot and sale events; see the module docstring."""
+    checkpoint_dir(spark)
     state_path, seen_path = f"{out}/state", f"{out}/seen_lines"
     prev = _latest_state_batch(spark, state_path, batch_id)
-    lots = (events.where(F.col("kind") == LOT_KIND).where(F.col("lot.status") == AVAILABLE)
-            .select("created_at", "kind", F.col("lot.booking_item_id").alias("id"), "lot.factory_id",
-                    "lot.product_id", "lot.received_date", F.col("lot.booked_qty").cast("decimal(24,3)").alias("balance")))
-    sales = events.where((F.col("kind") == SALE_KIND) & (F.col("sale.status") != "Cancelled"))
-    lines = sales.select(F.col("sale.sale_id").alias("sale_id"), F.explode("sale.lines").alias("l")).select(
-        "sale_id", "l.sale_item_id", "l.factory_id", "l.product_id", "l.sale_qty").dropDuplicates(["sale_item_id"])
+    before = spark.createDataFrame([], OPEN_LOTS) if prev is None else spark.read.schema(OPEN_LOTS).parquet(f"{state_path}/batch_id={prev}")
+    entered = F.unix_micros("created_at").alias("entered")
+    arrived = (events.where(F.col("kind") == LOT_KIND)
+               .select(entered, "lot.booking_item_id", "lot.factory_id", "lot.product_id", "lot.received_date",
+                       F.col("lot.booked_qty").cast("decimal(24,3)").alias("balance_qty"), "lot.status"))
+    available = arrived.where(F.col("status") == AVAILABLE)
+    lines = (events.where((F.col("kind") == SALE_KIND) & (F.col("sale.status") != "Cancelled"))
+             .select(entered, F.col("sale.sale_id").alias("sale_id"), F.explode("sale.lines").alias("l"))
+             .select("entered", "sale_id", "l.sale_item_id", "l.factory_id", "l.product_id", "l.sale_qty").dropDuplicates(["sale_item_id"]))
     if path_exists(spark, seen_path):
         seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("sale_item_id")
         lines = lines.join(seen, "sale_item_id", "left_anti")
     lines = lines.persist()
-    sale_rows = (lines.groupBy("sale_id").agg(F.collect_list(F.struct("sale_item_id", "factory_id", "product_id",
-                                                                      "sale_qty")).alias("lines"))
-                 .join(sales.select(F.col("sale.sale_id").alias("sale_id"), "created_at"), "sale_id")
-                 .select("created_at", F.lit(SALE_KIND).alias("kind"), F.col("sale_id").alias("id"), "lines"))
-    anchors = lines.groupBy("sale_id").agg(F.min(F.struct("factory_id", "product_id")).alias("a"))
-    links = (lines.join(anchors, "sale_id")
-             .select("factory_id", "product_id", F.col("a.factory_id").alias("a_factory"),
-                     F.col("a.product_id").alias("a_product"))
-             .unionByName(lots.select("factory_id", "product_id", F.col("factory_id").alias("a_factory"),
-                                      F.col("product_id").alias("a_product"))))
-    comps = F.broadcast(pool_groups(spark, links))
-    first_pool = anchors.select("sale_id", F.col("a.factory_id").alias("factory_id"),
-                                F.col("a.product_id").alias("product_id"))
-    state = None
-    if prev is not None:
-        state = spark.read.parquet(f"{state_path}/batch_id={prev}")
-    parts = [lots.join(comps, ["factory_id", "product_id"])]
-    if state is not None:
-        parts.append(state.join(comps, ["factory_id", "product_id"]).select(
-            F.lit(None).cast("timestamp").alias("created_at"), F.lit(STATE_KIND).alias("kind"),
-            F.col("booking_item_id").alias("id"), "factory_id", "product_id", "received_date", "balance", "component"))
-    parts.append(sale_rows.join(first_pool.withColumnRenamed("sale_id", "id"), "id").join(
-        comps, ["factory_id", "product_id"]).select("created_at", "kind", "id", "component", "lines"))
-    ev = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    for p in parts[2:]:
-        ev = ev.unionByName(p, allowMissingColumns=True)
-    ev = ev.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
-    folded = (ev.repartition("component")
-              .sortWithinPartitions("component", F.col("kind") != STATE_KIND, "created_at", "kind", "id")
-              .mapInPandas(_fold, OUT_SCHEMA)).persist()
-    folded.where("kind = 'alloc'").select("sale_id", "sale_item_id", "booking_item_id",
-                                          F.col("qty").cast("decimal(14,3)").alias("allocated_qty")) \
-        .write.mode("overwrite").parquet(f"{out}/allocations/batch_id={batch_id}")
-    folded.where("kind = 'reject'").select("sale_id").write.mode("overwrite").parquet(
-        f"{out}/rejects/batch_id={batch_id}")
-    lines.select("sale_item_id").write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-    info = lots.select(F.col("id").alias("booking_item_id"), "received_date")
-    if state is not None:
-        info = info.unionByName(state.select("booking_item_id", "received_date"))
-    touched = (folded.where("kind = 'lot'").groupBy("booking_item_id")
-               .agg(F.min("qty").cast("decimal(24,3)").alias("balance"), F.first("factory_id").alias("factory_id"),
-                    F.first("product_id").alias("product_id"))
-               .join(info, "booking_item_id", "left")
-               .select("booking_item_id", "factory_id", "product_id", "received_date", "balance"))
-    new_state = touched
-    if state is not None:
-        kept = state.join(touched.select("booking_item_id"), "booking_item_id", "left_anti")
-        new_state = touched.unionByName(kept.select(*touched.columns))
-    new_state.where("balance > 0").write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-    folded.unpersist()
-    lines.unpersist()
+
+    wanted = lines.where("sale_qty > 0")
+    asked = wanted.groupBy("sale_id", "entered", *POOL).agg(F.sum("sale_qty").cast(QTY_SUM).alias("d"))
+    per_pool = _in_entry_order(asked, available, before.groupBy(*POOL).agg(F.sum("balance_qty").alias("open_qty"))).persist()
+    at_once, _, later = settle_requests(per_pool.select("seq", *POOL, "d", "stock"))
+    decided = (at_once if later is None else at_once.unionByName(later)).join(per_pool.select("seq", "sale_id").distinct(), "seq").persist()
+
+    turn = F.struct("entered", F.lit(SALE_KIND).alias("kind"), F.col("sale_id").alias("id"))
+    turns = (wanted.join(decided.where("accepted").select("sale_id"), "sale_id", "left_semi").groupBy("sale_id", "entered", *POOL)
+             .agg(F.collect_list(F.struct("sale_item_id", "sale_qty")).cast(LINES).alias("lines"))
+             .select(*POOL, turn.alias("at"), "sale_id", "lines", F.lit(None).cast(HELD).alias("old"), F.lit(True).alias("last")))
+    lot = F.struct("booking_item_id", "received_date", "balance_qty").cast(LOT).alias("lot")
+    entry = F.struct("entered", F.lit(LOT_KIND).alias("kind"), F.col("booking_item_id").alias("id"))
+    stock = (available.select(*POOL, entry.alias("at"), lot)
+             .unionByName(before.select(*POOL, F.lit(None).cast("struct<entered: bigint, kind: int, id: bigint>").alias("at"), lot)))
+    placed = serve_in_turns(turns, stock).persist()
+
+    write_batch(placed, f"{out}/allocations", batch_id)
+    write_batch(decided.where("not accepted").select("sale_id"), f"{out}/rejects", batch_id)
+    used = placed.groupBy("booking_item_id").agg(F.sum("allocated_qty").alias("used"))
+    lots = (arrived.drop("entered").withColumn("new", F.lit(True))
+            .unionByName(before.withColumns({"status": F.lit(AVAILABLE), "new": F.lit(False)}))
+            .join(used, "booking_item_id", "left")
+            .withColumn("balance_qty", (F.col("balance_qty") - F.coalesce("used", F.lit(0))).cast("decimal(24,3)")).persist())
+    write_batch(lots.where("new or used > 0").select(
+        "booking_item_id", *POOL, "balance_qty", F.when(F.col("balance_qty") == 0, CLOSED).otherwise(F.col("status")).alias("status")),
+        f"{out}/balances", batch_id)
+    write_batch(lines.select("sale_item_id"), seen_path, batch_id)
+    still_open = lots.where((F.col("status") == AVAILABLE) & (F.col("balance_qty") > 0))
+    write_batch(still_open.select("booking_item_id", *POOL, "received_date", "balance_qty"), state_path, batch_id)
+    for kept in (lots, placed, decided, per_pool, lines):
+        kept.unpersist()
 
 
 def events_of(lots: DataFrame, sales: DataFrame) -> DataFrame:
@@ -209,3 +160,8 @@ def allocations(spark: SparkSession, out: str) -> DataFrame:
     """All allocations written so far (one row per line and lot)."""
     return spark.read.parquet(f"{out}/allocations").groupBy("sale_item_id", "booking_item_id").agg(
         F.sum("allocated_qty").cast("decimal(14,3)").alias("allocated_qty"))
+
+
+def balances(spark: SparkSession, out: str) -> DataFrame:
+    """The latest balance and status of every lot entered so far; a lot without stock left is Closed."""
+    return read_latest(spark, f"{out}/balances", "booking_item_id")
