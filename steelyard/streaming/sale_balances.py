@@ -1,11 +1,11 @@
 """Sale balances kept current from streams of sale lines and dealer receipts.
 
-Lines are de-duplicated by line id across the whole stream (state keeps every
-line id seen; business dates set no watermark, so a late line still counts).
-Line totals and receipts are summed per sale in one streaming aggregation in
-update mode; every micro-batch writes the sales whose sums changed to an
-idempotent batch folder.  The current balances are the latest sums per sale
-joined to the known sales.
+Lines are de-duplicated by line id across the whole stream: every line id seen
+stays in state, as business dates set no watermark and a late line still counts.
+That state grows with the lines, so it lies on disk in Spark's RocksDB state store,
+with a small cache in memory.  Line totals and receipts are summed per sale in one
+streaming aggregation in update mode.  Every micro-batch writes the full balance of
+each sale that changed in it to an idempotent batch folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from steelyard.schemas import MONEY, MONEY_SUM
-from steelyard.streaming.sinks import read_latest, write_batch
+from steelyard.streaming.sinks import read_latest, state_on_disk, write_batch
 
 
 def sale_sums(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -28,28 +28,33 @@ def sale_sums(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         F.sum("line_total").alias("lines_total"), F.sum("amount").alias("received"))
 
 
+def with_balance(sums: DataFrame) -> DataFrame:
+    """Total, received, due and payment status from ``lines_total`` and ``received`` (null for none)."""
+    total = F.coalesce("lines_total", F.lit(0)).cast(MONEY)
+    received = F.coalesce("received", F.lit(0)).cast(MONEY_SUM)
+    return sums.select(
+        "sale_id", total.alias("total_amount"), received.alias("amount_received"),
+        (total - received).cast(MONEY_SUM).alias("balance_due"),
+        F.when(received <= 0, F.lit("Pending")).when(received >= total, F.lit("Paid"))
+        .otherwise(F.lit("Partially Paid")).alias("payment_stat"))
+
+
 def start(lines: DataFrame, receipts: DataFrame, sink: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the query; with ``available_now`` it processes what is there and stops."""
     writer = (sale_sums(lines, receipts).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
+              .foreachBatch(lambda df, batch_id: write_batch(with_balance(df), sink, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(lines.sparkSession):
+        return writer.start()
 
 
 def current_balances(spark: SparkSession, sales: DataFrame, sink: str) -> DataFrame:
-    """Total, received, due and payment status of every known sale from the sink."""
-    sums = read_latest(spark, sink, "sale_id")
-    base = sales.select("sale_id")
-    if sums is not None:
-        base = base.join(sums, "sale_id", "left")
-    else:
-        base = base.withColumn("lines_total", F.lit(None).cast(MONEY_SUM)).withColumn("received", F.lit(None).cast(MONEY_SUM))
-    total = F.coalesce("lines_total", F.lit(0)).cast(MONEY)
-    received = F.coalesce("received", F.lit(0)).cast(MONEY_SUM)
-    return base.select(
-        "sale_id", total.alias("total_amount"), received.alias("amount_received"),
-        (total - received).cast(MONEY_SUM).alias("balance_due"),
-        F.when(received <= 0, F.lit("Pending")).when(received >= total, F.lit("Paid"))
-        .otherwise(F.lit("Partially Paid")).alias("payment_stat"))
+    """The latest balance of every known sale; one without lines and receipts has a total of zero."""
+    latest = read_latest(spark, sink, "sale_id")
+    none = with_balance(sales.select("sale_id", F.lit(None).cast(MONEY_SUM).alias("lines_total"), F.lit(None).cast(MONEY_SUM).alias("received")))
+    if latest is None:
+        return none
+    return (sales.select("sale_id").join(latest, "sale_id").select(*none.columns)
+            .unionByName(none.join(latest.select("sale_id"), "sale_id", "left_anti")))
