@@ -1,23 +1,25 @@
 """Judges web addresses by rules, and where none applies by the words in their host and path.
 
-Host names run words together (``cheappills``).  A Viterbi search over word
-frequencies splits them, and multinomial naive Bayes scores the words of host and
-path.  The classifier learns from all addresses: those whose host holds one of a
-few seed words stand for what to block, the others for what to allow.
+Host names run words together (``cheappills``).  A Viterbi search over the
+frequencies of common words splits them, and multinomial naive Bayes scores the words
+of host and path.  Every word counts, however rare: counts, weights and scores are
+joins and sums over all addresses.  Those whose host holds one of a few seed
+words stand for what to block, the others for what to allow.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steelyard.llm.storage import keep
+
 #: Host, path and verdict; a rule holds for its host and all subdomains.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: Words that mark advertising, gambling, adult and drug sellers' hosts.
@@ -26,9 +28,10 @@ SEEDS = frozenset("""ad ads advert adverts adserver banner banners track tracker
     payday loans replica torrent warez crack keygen spam""".split())
 #: Frequent words that join seeds in host names; they help to split, not to judge.
 HELPERS = frozenset("free cheap best buy online shop my the top new web site news blog mail info home now pro hot live".split())
-LETTERS = re.compile("[^a-z]+")
+APART = r"[^\p{L}\p{M}]+"  # all but letters and their marks, of any script
 LONGEST = 24  # letters of a dictionary word
 SMOOTHING = 0.1  # added to every token count
+UNIT = 1e9  # weights are added up as whole numbers of this fraction, so that their order doesn't matter
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -58,15 +61,17 @@ class Words:
     def __reduce__(self):
         return Words, (self.counts,)  # each task starts with an empty cache
 
-    def cost(self, word: str) -> float:
-        known = self.logs.get(word)
-        return known if known is not None else -math.log(self.total) - 2.3 * len(word)  # unknown: rarer by ten a letter
-
     def _split(self, letters: str) -> tuple[str, ...]:
+        # Letters that no word explains stay together: such a run costs as much as a rare word, and ten times more a letter.
+        rare, letter = -math.log(self.total), -2.3
         best: list[tuple[float, int]] = [(0.0, 0)]
+        run, begin = -math.inf, 0
         for end in range(1, len(letters) + 1):
-            best.append(max((best[start][0] + self.cost(letters[start:end]), start)
-                            for start in range(max(0, end - LONGEST), end)))
+            run, begin = max((run, begin), (best[-1][0] + rare, end - 1))
+            run += letter
+            known = [(best[start][0] + self.logs[letters[start:end]], start) for start in range(max(0, end - LONGEST), end)
+                     if letters[start:end] in self.logs]
+            best.append(max([(run, begin), *known]))
         out, end = [], len(letters)
         while end:
             out.append(letters[best[end][1]:end])
@@ -74,10 +79,9 @@ class Words:
         return tuple(reversed(out))
 
     def tokens(self, host: str, path: str) -> tuple[list[str], list[str]]:
-        """The words of a host without its last label, and of a path; unknown ones fold into one token."""
-        labels = LETTERS.split(host.rpartition(".")[0])
-        found = [[w for part in parts if part for w in self.split(part)] for parts in (labels, LETTERS.split(path.lower()))]
-        return tuple([w if w in self.logs else "?" for w in words] for words in found)
+        """The words of a host without its last label, split where they run together, and those of a path."""
+        labels, parts = (regex.split(APART, x.lower()) for x in (host.rpartition(".")[0], path))
+        return [w for label in labels for w in self.split(label)], [w for w in parts if w]
 
 
 def word_counts(urls: DataFrame, size: int) -> dict[str, float]:
@@ -85,9 +89,9 @@ def word_counts(urls: DataFrame, size: int) -> dict[str, float]:
 
     Hosts count once, so a site with most pages doesn't make its name a word.
     """
-    split = urls.select("host", F.explode(F.split("host", r"\.")).alias("label")).distinct().where("label like '%-%'")
-    apart = split.select(F.explode(F.split("label", "[^a-z]+")).alias("word")).unionAll(
-        urls.select(F.explode(F.split(F.lower("path"), "[^a-z]+")).alias("word")))
+    split = urls.select("host", F.explode(F.split(F.lower("host"), r"\.")).alias("label")).distinct().where("label like '%-%'")
+    apart = split.select(F.explode(F.split("label", APART)).alias("word")).unionAll(
+        urls.select(F.explode(F.split(F.lower("path"), APART)).alias("word")))
     rows = (apart.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
             .orderBy(F.desc("count"), "word").limit(size).collect())
     counts = {r["word"]: float(r["count"]) for r in rows}
@@ -95,32 +99,18 @@ def word_counts(urls: DataFrame, size: int) -> dict[str, float]:
     return counts | {w: max(counts.get(w, 0.0), floor) for w in SEEDS | HELPERS}
 
 
-def token_weights(urls: DataFrame, words: Words) -> tuple[float, dict[str, float]]:
-    """Prior and per-token log odds of blocking, from token counts over all URLs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for host, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                in_host, in_path = words.tokens(host, path)
-                blocked = not SEEDS.isdisjoint(in_host)
-                found.update((t, blocked) for t in in_host + in_path)
-                found["", blocked] += 1
-            keys = list(found)
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()),
-                                              pa.array([k[1] for k in keys], pa.bool_()),
-                                              pa.array([found[k] for k in keys], pa.int64())], ["token", "blocked", "n"])
-
-    rows = urls.select("host", "path").mapInArrow(count, "token string, blocked boolean, n long")
-    seen = {(r.token, r.blocked): r.n for r in rows.groupBy("token", "blocked").agg(F.sum("n").alias("n")).collect()}
-    vocabulary = {t for t, _ in seen if t} | SEEDS
-    totals = [sum(n for (t, b), n in seen.items() if t and b == side) + SMOOTHING * len(vocabulary) for side in (False, True)]
-    share = {(t, side): (seen.get((t, side), 0) + SMOOTHING) / totals[side] for t in vocabulary for side in (False, True)}
-    weights = {t: math.log(share[t, True] / share[t, False]) for t in vocabulary}
+def token_weights(tokens: DataFrame) -> DataFrame:
+    """``token`` and ``weight`` (log odds of blocking, in units of 1 / UNIT) of every word in ``tokens`` (token, blocked)."""
+    seeds = tokens.sparkSession.createDataFrame([(w,) for w in sorted(SEEDS)], "token string")
+    counts = keep(tokens.groupBy("token").agg(F.count_if("blocked").alias("block"), F.count_if(~F.col("blocked")).alias("allow"))
+                  .join(seeds.withColumn("seed", F.lit(True)), "token", "full").fillna({"block": 0, "allow": 0, "seed": False}))
+    words, block, allow = counts.agg(F.count("*"), F.sum("block"), F.sum("allow")).first()
+    block, allow = (n + SMOOTHING * words for n in (block, allow))
+    weight = F.log((F.col("block") + SMOOTHING) / block) - F.log((F.col("allow") + SMOOTHING) / allow)
     # A seed the data never shows would say nothing; it weighs as much as one seen once a thousand tokens.
-    least = math.log(max(totals[0], 1000) / 1000)
-    weights |= {t: max(weights[t], least) for t in SEEDS}
-    return math.log((seen.get(("", True), 0) + 1) / (seen.get(("", False), 0) + 1)), weights
+    least = math.log(max(allow, 1000) / 1000)
+    return counts.select("token", F.round(F.when(F.col("seed"), F.greatest(weight, F.lit(least))).otherwise(weight) * UNIT)
+                         .cast("long").alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, vocabulary: int = 50_000,
@@ -128,25 +118,30 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """``row`` (the input's columns), ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every row.
 
     The longest fitting rule decides; else the address is blocked if its words'
-    log odds (``score``) are positive.  ``vocabulary`` bounds the dictionary that is sent to
-    tasks; other words count as one unknown token.  A null URL, or one without
-    ``://``, has an empty host and path, and is allowed.
+    log odds (``score``) are positive.  ``vocabulary`` bounds the dictionary that splits host
+    names in tasks; a rarer word still splits off as what no other word explains, and counts like any other.
+    A null URL, or one without ``://``, has an empty host and path, and is allowed.
+    Rows travel with their scores, so pass on only the columns that are needed.
     """
     host, path = url_parts(F.col(url_col))
     urls = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     words = Words(word_counts(urls, vocabulary))
-    prior, weights = token_weights(urls, words)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = [prior + sum(weights.get(t, 0.0) for part in words.tokens(h, p) for t in part)
-                    for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds, pa.float64())], [*batch.schema.names, "score"])
-
-    scored = urls.mapInArrow(score, f"row {pages.schema.simpleString()}, host string, path string, score double")
-    found = matching_rule(F.col("host"), F.col("path"), rules)
+            found = [words.tokens(h, p) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([a + b for a, b in found], pa.list_(pa.string())),
+                 pa.array([not SEEDS.isdisjoint(a) for a, _ in found], pa.bool_())], [*batch.schema.names, "tokens", "blocked"])
+
+    shape = f"key long, row {pages.schema.simpleString()}, host string, path string, tokens array<string>, blocked boolean"
+    known = keep(urls.select(F.monotonically_increasing_id().alias("key"), "*").mapInArrow(split, shape))
+    tokens = known.select("key", "blocked", F.explode("tokens").alias("token"))
+    blocked, allowed = known.agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
+    sums = tokens.join(token_weights(tokens), "token").groupBy("key").agg(F.sum("weight").alias("sum"))
+    score = F.lit(math.log((blocked + 1) / (allowed + 1))) + F.coalesce("sum", F.lit(0)) / UNIT
     guess = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
-    return (scored.withColumn("found", found)
+    return (known.join(sums, "key", "left").withColumns({"score": score, "found": matching_rule(F.col("host"), F.col("path"), rules)})
             .select("row", "host", "path", "found.rule", F.coalesce("found.verdict", guess).alias("verdict"), "score"))
 
 
