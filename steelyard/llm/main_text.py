@@ -2,7 +2,7 @@
 
 A page is cut into blocks of text.  Elements that name their purpose decide:
 ``article`` and ``main`` hold content; menus, forms, adverts and notices never do.
-Pages without such a content element are compared with others of their host: a
+Pages without text in such an element are compared with others of their host: a
 suffix array over the pages' token streams finds long runs that distinct pages
 share, and what these runs cover is boilerplate.  Hosts too large for one task deal
 the windows of their pages out by hash instead, with the same result.  Repetition
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,80 +34,160 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     small span strike strong sub sup time tt u var wbr br""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Classes, ids and roles that mark what isn't content.  They count whole: ``has-sidebar`` tells what lies in a wrapper.
-MARKED = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent
+#: Open elements that a start tag ends, besides a paragraph, which every block ends.
+ENDED = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"},
+         "tr": {"td", "th", "tr"}} | dict.fromkeys(("tbody", "thead", "tfoot"), {"td", "th", "tr", "tbody", "thead", "tfoot"})
+TABLE = frozenset("table tbody thead tfoot tr td th caption".split())
+#: Words in classes, ids and roles for what isn't content, and words that may follow them to say where or how it is shown.
+#: They come first: ``sidebar-left`` names a sidebar, while ``has-sidebar`` tells what lies in a wrapper.
+KINDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent
     footer menu modal nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar social
-    sponsored subscribe widget ad-banner ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu
-    main-nav nav-menu related-posts share-buttons site-footer site-navigation social-links social-share""".split())
-#: Labels and elements whose articles are remarks or teasers; a form may wrap a whole page.
-REMARKS = frozenset("comment comments comment-list comments-area related related-posts".split())
+    sponsored subscribe widget""".split())
+PLACES = frozenset("""area banner bar block body bottom box button buttons consent container form header icons inner item items left
+    links list menu middle notice outer panel posts right section share slot small top unit widget wide wrap wrapper""".split())
+LEADS = frozenset("site main page top".split())  # site-footer, main-menu
+#: Kinds and elements whose articles are remarks or teasers; a form may wrap a whole page.
+REMARKS = frozenset("comment comments related".split())
 SEALED = DROPPED - {"form"} | {"header"}
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                 re.S | re.I)
+NAME = re.compile(r"/?([a-zA-Z][\w:-]*)")
+UNREAD = {n: re.compile(rf"</{n}\s*>", re.I) for n in ("script", "style", "title")}
+QUOTE = re.compile(r"=\s*([\"'])")
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HAS_CONTENT = r"(?i)<(article|main)[\s>]"
 HOST_PAGES = 500  # pages of a host that one task may compare
 
 
-def _labelled(attributes: str, labels: frozenset[str]) -> bool:
-    return "=" in attributes and not labels.isdisjoint(" ".join("".join(m) for m in LABELS.findall(attributes)).lower().split())
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments and scripts count as tags without a name.
+
+    Reads the page once: a tag ends at the first ``>`` outside quotes, and none begins after the last ``>``.
+    """
+    last = page.rfind(">")
+    quotes = {q: page.rfind(q, 0, last + 1) for q in "\"'"}  # later ones can't end a value
+    at = page.find("<")
+    while 0 <= at < last:
+        name = NAME.match(page, at + 1)
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = end if end > 2 else len(page)
+            yield at, end, False, "", ""
+        elif name:
+            end, done = name.end(), -1
+            while True:
+                done = page.find(">", end) if done < end else done
+                value = QUOTE.search(page, end, done)
+                if not value or quotes[value[1]] < value.end():
+                    break
+                end = page.find(value[1], value.end()) + 1
+            end, kind = done + 1, name[1].lower()
+            if kind in UNREAD and page[at + 1] != "/":
+                closed = UNREAD[kind].search(page, end)
+                end = closed.end() if closed else len(page)
+                yield at, end, False, "", ""
+            else:
+                yield at, end, page[at + 1] == "/", kind, page[name.end():done]
+        elif page[at + 1] in "!?":
+            end = page.find(">", at) + 1
+            yield at, end, False, "", ""
+        else:
+            end = at + 1  # a lone <
+        at = page.find("<", end)
+
+
+def _kinds(attributes: str) -> set[str]:
+    """What an element's class, id and role say it is, among KINDS."""
+    out = set()
+    for label in " ".join("".join(m) for m in LABELS.findall(attributes)).lower().split() if "=" in attributes else ():
+        first, *places = (w for w in re.split("[-_]+", label) if w) if label.strip("-_") else ("",)
+        if first in LEADS and places:
+            first, *places = places
+        if first in KINDS and all(w in PLACES or w.isdigit() for w in places):
+            out.add(first)
+    return out
+
+
+class _Open(NamedTuple):
+    """An open element, and how text right in it is read."""
+
+    name: str
+    dropped: bool = False
+    sealed: bool = False  # content elements in a dropped one stay out, too
+    content: bool = False
+    article: bool = False  # an article that is read is open
+    header: bool = False
 
 
-def _unwanted(name: str, attributes: str, inside: bool) -> bool:
-    return name in DROPPED or name == "header" and not inside or _labelled(attributes, MARKED)
+def _opened(name: str, attributes: str, around: _Open) -> _Open:
+    kinds = _kinds(attributes)
+    remark = not REMARKS.isdisjoint(kinds)
+    if name in CONTENT and not remark and not (around.dropped and (around.sealed or name != "main" and around.article)):
+        return _Open(name, content=True, article=around.article or name == "article")
+    unwanted = (name in DROPPED or name == "header" and not around.content or kinds or remark
+                or around.header and name in ("ul", "ol")) and name not in ("html", "body")  # a list in a header is a menu
+    if not unwanted and not around.dropped:
+        return around._replace(name=name, header=around.header or name == "header")
+    return around._replace(name=name, dropped=True, sealed=around.dropped and around.sealed or name in SEALED or remark)
 
 
 def blocks(page: str, marked: bool) -> list[str]:
     """A page's blocks of text in order: of its content elements if ``marked``, else of all but unwanted ones.
 
     A content element inside an unwanted wrapper is read all the same, unless the
-    wrapper holds remarks or teasers, or an article is open around it.
+    wrapper holds remarks or teasers, or an article is open around it.  Elements
+    left open end where HTML ends them.
     """
     out, text, at = [], [], 0
-    dropped: list[tuple[str, bool]] = []  # open elements since the unwanted one, and whether content in them stays out
-    content: list[str] = []  # open content elements
-    wrappers: list[tuple[list, int]] = []  # what was dropped around a content element, and how many were open there
-
-    def close_block() -> None:
+    stack = [_Open("")]
+    places: dict[str, list[int]] = defaultdict(list)  # where each name is open, and the outer ends of blocks, cells and content
+
+    def groups(name: str) -> Iterator[list[int]]:
+        yield places[name]
+        if name not in INLINE:
+            yield places["#block"]
+        if name in ("td", "th", "caption"):
+            yield places["#cell"]
+        if name in CONTENT:
+            yield places["#content"]
+
+    def close(down_to: int) -> None:
+        while len(stack) > down_to:
+            for group in groups(stack.pop().name):
+                group.pop()
+
+    def end_block() -> None:
         if text:
             if line := " ".join(html.unescape("".join(text)).split()):
                 out.append(line)
             text.clear()
 
-    for m in TAG.finditer(page):
-        if m.start() > at and not dropped and (content or not marked):
-            text.append(page[at:m.start()])
-        at = m.end()
-        if not m[3]:
+    def last(name: str) -> int:
+        return places[name][-1] if places[name] else 0
+
+    for start, end, closing, name, attributes in tags(page):
+        if start > at and not stack[-1].dropped and (stack[-1].content or not marked):
+            text.append(page[at:start])
+        at = end
+        if not name:
             continue
-        closing, name = m[2], m[3].lower()
         if name == "br":
             text.append(" ")
         elif name not in INLINE:
-            close_block()
-        if dropped:
-            if closing:
-                if any(name == n for n, _ in dropped):
-                    while dropped.pop()[0] != name:
-                        pass
-            elif name in CONTENT and not dropped[-1][1] and (name == "main" or "article" not in content):
-                wrappers.append((dropped, len(content)))
-                dropped = []
-                content.append(name)
-            elif name not in VOID and not m[4].endswith("/"):
-                dropped.append((name, dropped[-1][1] or name in SEALED or _labelled(m[4], REMARKS)))
-        elif name in CONTENT:
-            if not closing:
-                content.append(name)
-            elif content:
-                content.pop()
-                if wrappers and len(content) == wrappers[-1][1]:
-                    dropped = wrappers.pop()[0]
-        elif not closing and name not in VOID and name not in ("html", "body") and _unwanted(name, m[4], bool(content)):
-            dropped.append((name, name in SEALED or _labelled(m[4], REMARKS)))
-    if not dropped and (content or not marked):
+            end_block()
+        if closing:
+            # A stray end tag reaches no further than the cell or content element around it.
+            bound = 0 if name in CONTENT else max(last("#content"), last("#block") if name in INLINE else 0 if name in TABLE else last("#cell"))
+            if last(name) > bound:
+                close(last(name))
+        elif name not in VOID:
+            if name not in INLINE:
+                while stack[last("#block")].name in ("p", *ENDED.get(name, ())):
+                    close(last("#block"))
+            if not attributes.endswith("/"):
+                stack.append(_opened(name, attributes, stack[-1]))
+                for group in groups(name):
+                    group.append(len(stack) - 1)
+    if not stack[-1].dropped and (stack[-1].content or not marked):
         text.append(page[at:])
-    close_block()
+    end_block()
     return out
 
 
@@ -205,26 +287,26 @@ def extract_main_text(pages: DataFrame, least: int = 8, host_pages: int = HOST_P
     words that two pages of a host share is boilerplate; equal rows are one page.
     Hosts with more than ``host_pages`` unmarked rows are compared by many tasks.
     """
-    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = ["\n".join(blocks(h, True)) for h in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+    host = F.lower(F.coalesce(F.regexp_extract(url_col, "://([^/?#]*)", 1), F.lit("")))
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"),
+                        host.alias("host"))
 
-    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(xxhash.xxh3_128_digest(repr(row)), blocks(row[2], False)) for row in zip(*(c.to_pylist() for c in batch.columns[:3]))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array([p for p, _ in found], pa.binary()),
-                                              pa.array([b for _, b in found], pa.list_(pa.string()))],
-                                             ["page_id", "url", "host", "page", "lines"])
+            texts, lines = [], []
+            for page in batch.column(2).to_pylist():
+                texts.append("\n".join(blocks(page, True)))
+                lines.append(None if texts[-1] else blocks(page, False))  # no content element with text: the host decides
+            keys = [None if own is None else xxhash.xxh3_128_digest(repr(row)) for own, row in zip(
+                lines, zip(*(c.to_pylist() for c in batch.columns[:3])))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column(3), pa.array(texts, pa.string()), pa.array(keys, pa.binary()),
+                                              pa.array(lines, pa.list_(pa.string()))], ["page_id", "url", "host", "text", "page", "lines"])
 
     ids = f"page_id {dict(rows.dtypes)['page_id']}, url string"
     shape = f"{ids}, text string"
-    content = rows.where(F.col("html").rlike(HAS_CONTENT)).mapInArrow(marked, shape)
-    rest = keep(rows.where(~F.col("html").rlike(HAS_CONTENT)).withColumn(
-        "host", F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit(""))))
-        .mapInArrow(unmarked, f"{ids}, host string, page binary, lines array<string>"))
+    parsed = keep(rows.mapInArrow(parse, f"{ids}, host string, text string, page binary, lines array<string>"))
+    content = parsed.where("page is null").select("page_id", "url", "text")
+    rest = parsed.where("page is not null").select("page_id", "url", "host", "page", "lines")
     large = keep(rest.groupBy("host").count().where(F.col("count") > host_pages).select("host"))
 
     def compare(group: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -31,6 +32,31 @@ def test_content_in_unwanted_wrappers():
     assert blocks('<article>Bars<div class="promo"><article>More</article></div></article>', True) == ["Bars"]
 
 
+def test_elements_left_open_end_where_html_ends_them():
+    assert blocks('<article><p class="ad">Buy<p>Bars<ul><li class="share">Send<li>rods</ul>end</article>', True) == ["Bars", "rods", "end"]
+    assert blocks('<article><div><p class="ad">Buy</div>Bars<table><tr><td class="ad">Buy<td>rods<tr><td>coils</table>x', True) == [
+        "Bars", "rods", "coils", "x"]
+    assert blocks('<article><dl><dt class="promo">Buy<dd>Bars</dl><b>o<i>n</b>e</i></div> two</article>three', True) == ["Bars", "one", "two"]
+    assert blocks("<article>a < b <p title='>' class=\"x>y\">c</p><p it's>d</p><p title='e>f</p></article>", True) == ["a < b", "c", "d", "f"]
+
+
+def test_labels_name_what_an_element_is():
+    page = "<article>{}</article>"
+    for label in ("sidebar-left", "comment-section", "advertisement-top", "ad-slot-2", "site_footer", "main-menu", "x related-posts"):
+        assert blocks(page.format(f'Bars<div class="{label}">Out</div>'), True) == ["Bars"], label
+    for label in ("has-sidebar", "share-price", "menu-of-the-day", "social-science", "-", "adverse", "main-text"):
+        assert blocks(page.format(f'Bars<div class="{label}">In</div>'), True) == ["Bars", "In"], label
+    assert blocks("<main><header><h1>Bars</h1><ul><li>Home</ul></header>rods</main>", True) == ["Bars", "rods"]
+
+
+def test_broken_pages_take_linear_time():
+    began = time.monotonic()
+    for part in ("<a ", "<a x=\"", "<a x='>", "<b>", "<p><b>", "<!-- ", "<div><p class=ad>", "</i>", "<a x=\"'\" ", "< ", "<script>", "<td></div>"):
+        blocks(part * 100_000, False)
+        blocks("<article>" + part * 100_000 + ">'\">", True)
+    assert time.monotonic() - began < 60
+
+
 def test_suffix_array_and_shared_runs():
     rnd = random.Random(5)
     tokens = np.array([rnd.randrange(3) for _ in range(300)])
@@ -49,12 +75,16 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     rows = [(i, f"http://a.example/{i}", f"{menu}<p>{' '.join(f'w{i}x{k}' for k in range(9))}.</p>{note}", "x") for i in range(6)]
     rows += [(10, "http://b.example/", f"{menu}<p>Only one.</p>", "x"), (11, None, None, "x"), (12, "u", "", "x"),
              (13, "http://a.example/13", f"<main>{note}</main>", "x"), (13, "http://a.example/13", f"<main>{note}</main>", "x")]
+    story = "<div>The story of 9 bars.</div>"
+    rows += [(14, "http://c.example/", f'{story}<div id="comments"><article>Me too</article></div>', "x"),
+             (15, "http://d.example/", f"<!-- <main> -->{story}", "x")]
     out = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string, text string"), least=5).collect()
     assert len(out) == len(rows)
     texts = {r.page_id: r.text for r in out}
     assert texts[3] == " ".join(f"w3x{k}" for k in range(9)) + "."
     assert texts[10].endswith("Map\nOnly one.") and texts[11] == texts[12] == ""
     assert texts[13] == "We sell bars to everybody who asks for them."
+    assert texts[14] == texts[15] == "The story of 9 bars."
     assert extract_main_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
 
 
