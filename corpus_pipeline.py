@@ -34,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 50 or more words that an earlier document holds."""
-    return _with_text(passages.remove_copied_passages(docs), F.decode("kept", "UTF-8"))
+    """Remove passages of 50 or more words that an earlier document holds.
+
+    A text that loses nothing stays as it is, line breaks included; of others, the words left are joined by one space.
+    """
+    left = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.decode("kept", "UTF-8"))
+    return _with_text(passages.remove_copied_passages(docs), left)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
