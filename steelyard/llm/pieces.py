@@ -1,14 +1,16 @@
 """SentencePiece encoding by one automaton pass with a Viterbi search, and exact decoding.
 
-An Aho-Corasick automaton over all pieces reads a word once.  At every position
-its output links name all pieces that end there, each of which may improve the
-best segmentation up to that position.  Scores are the model file's own, so the
-result is the segmentation with the highest total score.
+An Aho-Corasick automaton over all pieces reads a text once.  At every position its
+output links name all pieces that end there.  The model's scores are the order in
+which it merges pieces, so a segmentation is the model's own exactly if its merges
+would leave every two neighbours apart.  The search keeps, for each position, the
+one piece that can stand there beside the piece before it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,57 +23,95 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"  # stands for a space in pieces
 HIDDEN = "\uffff"  # stands for a literal SPACE in a text, which only byte pieces may spell
-FALLBACK = -1e12  # score of a character that no piece covers; below any sum of pieces
+SPELLED = -1  # stands for a character that no piece covers, which nothing merges with
+#: Pieces hold spaces only in front, so a text falls apart before every run of spaces that follows a word.
+UNITS = re.compile(" *[^ ]+| +")
 ROWS = 500
 
 
 class Pieces(dict):
-    """Ids (32-bit, as bytes) of the text between two spaces; remembered up to ``limit`` entries."""
+    """Ids (32-bit, as bytes) of the text up to the next space after a word; remembered up to ``limit`` entries."""
 
     def __init__(self, model: bytes, limit: int = 300_000):
         super().__init__()
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.limit, self.automaton, self.spelled, self.byte = limit, ahocorasick.Automaton(), [], {}
-        for i in range(len(processor)):
-            piece = processor.id_to_piece(i)
+        self.scores: dict[str, float] = {}
+        self.names = [processor.id_to_piece(i) for i in range(len(processor))]
+        self.apart: dict[tuple[int, int], bool] = {}
+        for i, piece in enumerate(self.names):
             if processor.is_byte(i):
                 self.byte[int(piece[3:5], 16)] = i
                 self.spelled.append(bytes([int(piece[3:5], 16)]))
             elif processor.is_control(i) or processor.is_unknown(i):
                 self.spelled.append(b"")
             else:
-                self.automaton.add_word(piece, (i, len(piece), processor.get_score(i)))
+                self.scores[piece] = processor.get_score(i)
                 self.spelled.append(piece.replace(SPACE, " ").encode())
+        #: When a piece is merged (later ones have lower scores), and from which two; characters are there at first.
+        self.merged: dict[str, tuple[float, str, str]] = {}
+        for i, piece in enumerate(self.names):
+            if piece in self.scores and (parts := self.last_parts(piece)):
+                self.merged[piece] = (-self.scores[piece], *parts) if len(piece) > 1 else (-np.inf, "", "")
+                self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, unit: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[word] = np.array(self.segment(SPACE + word.replace(SPACE, HIDDEN)), "<i4").tobytes()
+        ids = self[unit] = np.array(self.segment(unit.replace(SPACE, HIDDEN).replace(" ", SPACE)), "<i4").tobytes()
         return ids
 
+    def last_parts(self, piece: str) -> list[str] | None:
+        """The two pieces that are merged last when ``piece`` is built from characters; None if it never is."""
+        parts = list(piece)
+        while len(parts) > 2:
+            scored = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not scored:
+                return None
+            i = min(scored)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves two pieces as neighbours: looks back through the parts that ever touched."""
+        if left == SPELLED:
+            return True
+        known = self.apart.get((left, right))
+        if known is None:
+            if len(self.apart) >= 4 * self.limit:
+                self.apart.clear()
+            known = self.apart[left, right] = self._never_merge(self.names[left], self.names[right])
+        return known
+
+    def _never_merge(self, a: str, b: str) -> bool:
+        scores, merged = self.scores, self.merged
+        a_gone = b_gone = np.inf  # when each part was merged into a larger one of its own side
+        while True:
+            score = scores.get(a + b)
+            if score is not None and -score < a_gone and -score <= b_gone:  # of equal merges the left one comes first
+                return False
+            (a_made, _, a_end), (b_made, b_start, _) = merged[a], merged[b]
+            if a_made > b_made:
+                a, a_gone = a_end, a_made
+            elif b_start:
+                b, b_gone = b_start, b_made
+            else:
+                return True
+
     def segment(self, text: str) -> list[int]:
-        """The ids of the best-scoring segmentation of ``text``."""
-        best, back = [0.0] + [-np.inf] * len(text), [None] * (len(text) + 1)
-        reached = 0
-
-        def fall_back(until: int) -> None:
-            nonlocal reached
-            while reached < until:
-                reached += 1
-                if best[reached - 1] + FALLBACK > best[reached]:
-                    best[reached], back[reached] = best[reached - 1] + FALLBACK, (None, reached - 1)
-
-        for end, (i, length, score) in self.automaton.iter(text):
-            fall_back(end)  # all pieces that end before this position have been seen
+        """The model's ids of ``text``, in which SPACE stands for spaces."""
+        last = [SPELLED] * (len(text) + 1)  # the piece that ends at each position, and where it starts
+        begin = list(range(-1, len(text)))
+        done = 0
+        for end, (i, length) in self.automaton.iter(text):
             start = end + 1 - length
-            if best[start] + score > best[end + 1]:
-                best[end + 1], back[end + 1] = best[start] + score, (i, start)
-        fall_back(len(text))
+            if end >= done and self.stay_apart(last[start], i):
+                last[end + 1], begin[end + 1], done = i, start, end + 1
         ids, at = [], len(text)
         while at:
-            i, start = back[at]
-            if i is None:
+            i, start = last[at], begin[at]
+            if i == SPELLED:
                 ids += [self.byte[b] for b in reversed(text[start].replace(HIDDEN, SPACE).encode())]
             else:
                 ids.append(i)
@@ -79,7 +119,8 @@ class Pieces(dict):
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+        """The ids of a whole text; the model puts one space before it."""
+        return b"".join(map(self.__getitem__, UNITS.findall(" " + text))) if text else b""
 
     def decode(self, ids: list[int]) -> str:
         """The encoded text, exactly: the first piece's leading space was added by encoding."""

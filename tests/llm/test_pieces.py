@@ -1,27 +1,31 @@
-"""Piece encoding against all segmentations of short words, and exact round trips."""
+"""Piece encoding against the model's own library, and exact round trips."""
 
 from __future__ import annotations
 
-from steelyard.llm.pieces import FALLBACK, SPACE, Pieces, decode_ids, encode_texts, model_file
+import random
 
+import pytest
+import sentencepiece
 
-def test_segmentation_has_the_best_score():
-    coder = Pieces(model_file())
-    scores = {piece: score for piece, (_, _, score) in coder.automaton.items()}
+from steelyard.llm.pieces import SPACE, Pieces, decode_ids, encode_texts, model_file
+from tests.conftest import sf_dir
 
-    def best(text):
-        options = [0.0]
-        for end in range(1, len(text) + 1):
-            options.append(max([options[end - 1] + FALLBACK] + [options[s] + scores[text[s:end]] for s in range(end)
-                                                                if text[s:end] in scores]))
-        return options[-1]
 
-    by_id = {i: score for i, _, score in coder.automaton.values()}
-    for word in ("the", "internationalisation", "éà", "x①y", "", "zzzzqq", "naïveté,"):
-        ids = coder.segment(SPACE + word)
-        total = sum(by_id[i] for i in ids if i in by_id)
-        unknown = b"".join(coder.spelled[i] for i in ids if i not in by_id).decode()
-        assert total + FALLBACK * len(unknown) == best(SPACE + word)
+def test_random_texts_get_the_models_own_ids():
+    coder, model = Pieces(model_file()), sentencepiece.SentencePieceProcessor(model_proto=model_file())
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 60)))
+             for letters in ("ab ", "the rain in spain ", "aeiou\n\t  ", "\u00e9\u2460\U0001f600x ", " ", "0123 ,.;()", "\u4e00\u4e8c\u4e09") for _ in range(300)]
+    assert [list(memoryview(coder.encode(t)).cast("i")) for t in texts] == model.encode(texts)
+    long = "".join(rng.choice("abcdeu") for _ in range(200_000))
+    assert list(memoryview(coder.encode(long)).cast("i")) == model.encode(long)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_documents_get_the_models_own_ids(spark, folder):
+    model = sentencepiece.SentencePieceProcessor(model_proto=model_file())
+    rows = encode_texts(spark.read.parquet(f"{sf_dir(folder)}/documents.parquet").where("text is not null")).select("row.text", "ids").collect()
+    assert [r.ids for r in rows] == model.encode([r.text for r in rows])
 
 
 def test_round_trip_of_odd_texts(spark):
