@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 SHRINK = 1.3  # a child's radius is at most its parent's divided by this
 LEAF = 48  # points that are compared without further levels
+PART = 512  # points of each side of a leaf that are compared at a time
 
 
 @dataclass
@@ -80,19 +82,23 @@ def top_matches(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, id
         top = a.centre @ b.centre + a.norm * b.radius + b.norm * a.radius + a.radius * b.radius
         return float(top + abs(top) * 1e-9 + 1e-6)
 
+    def compare(rows: slice, near: slice) -> None:
+        scores = (q[rows] @ d[near].T).astype(np.int64)
+        other = np.broadcast_to(d_ids[near], scores.shape)
+        scores = np.where(q_ids[rows, None] == other, np.iinfo(np.int64).min, scores)
+        scores, other = np.hstack((best[rows], scores)), np.hstack((found[rows], other))
+        order = np.lexsort((other, ~scores), axis=1)[:, :k]  # ~ turns the order around without overflow
+        best[rows], found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(other, order, 1)
+
     stack = [(bound(q_root, d_root), q_root, d_root)]
     while stack:
         most, a, b = stack.pop()
         if most < best[a.low:a.high, -1].min():
             continue
         if not a.children and not b.children:
-            rows, near = slice(a.low, a.high), slice(b.low, b.high)
-            scores = (q[rows] @ d[near].T).astype(np.int64)
-            other = np.broadcast_to(d_ids[near], scores.shape)
-            scores = np.where(q_ids[rows, None] == other, np.iinfo(np.int64).min, scores)
-            scores, other = np.hstack((best[rows], scores)), np.hstack((found[rows], other))
-            order = np.lexsort((other, ~scores), axis=1)[:, :k]  # ~ turns the order around without overflow
-            best[rows], found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(other, order, 1)
+            # Equal points stay in one leaf however many they are, so leaves are compared part by part.
+            for i, j in product(range(a.low, a.high, PART), range(b.low, b.high, PART)):
+                compare(slice(i, min(i + PART, a.high)), slice(j, min(j + PART, b.high)))
             continue
         pairs = ([(c, b) for c in a.children] if a.children and (not b.children or a.radius > b.radius)
                  else [(a, c) for c in b.children])

@@ -12,6 +12,7 @@ rather than all their pairs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -28,6 +29,7 @@ from steelyard.llm.storage import keep
 
 BITS, GROUP = 64, 8  # partitions are unions of eight groups of eight correlated bits
 SEED = 42
+SPACE, SLICE = re.compile(rb"[\t-\r ]"), 1 << 20  # bytes of a text that are hashed at a time
 CROWD = 4096  # fingerprints that one task compares with each other; larger buckets are split into pairs of chunks
 
 Partition = tuple[tuple[int, ...], int]  # bits and threshold
@@ -35,17 +37,32 @@ Partition = tuple[tuple[int, ...], int]  # bits and threshold
 
 def fingerprint(text: str | None, words: int = 3) -> int:
     """The majority bits of the hashes of all ``words``-word shingles; zero without a word."""
-    tokens = (text or "").encode().lower().split()
-    if not tokens:
-        return 0
+    data = (text or "").encode().lower()
+    votes, n, carried, at = np.zeros(BITS, np.int64), 0, [], 0
+    while at < len(data):
+        # Some words at a time; the last ones of a slice begin the next slice's first shingles.
+        cut = SPACE.search(data, at + SLICE)
+        end = cut.start() if cut else len(data)
+        tokens = carried + data[at:end].split()
+        at = end
+        if len(tokens) >= words:
+            hashes = _shingle_hashes(tokens, words)
+            bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            votes += bits.sum(0, dtype=np.int64)
+            n += len(hashes)
+            tokens = tokens[len(tokens) - words + 1:]
+        carried = tokens
+    if not n and carried:
+        return int(_shingle_hashes(carried, len(carried))[0])
+    return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
+
+
+def _shingle_hashes(tokens: list[bytes], words: int) -> np.ndarray:
     line = b" ".join(tokens)
     ends = np.cumsum([len(t) + 1 for t in tokens])
     starts = [0, *ends[:-1].tolist()]
-    ends = (ends[min(words, len(tokens)) - 1:] - 1).tolist()
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(line[s:e], SEED) for s, e in zip(starts, ends)], np.uint64)
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes), bitorder="little").view("<u8")[0])
+    return np.array([digest(line[s:e], SEED) for s, e in zip(starts, (ends[words - 1:] - 1).tolist())], np.uint64)
 
 
 def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

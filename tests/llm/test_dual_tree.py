@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,13 @@ def test_matches_over_the_tables(spark, folder):
     rows = [(r.vec_id, r.vec) for r in quantized(spark.read.parquet(f"{sf_dir(folder)}/embeddings.parquet")).collect()]
     got = sorted(map(tuple, nearest_vectors(spark, sf_dir(folder)).collect()))
     assert got == brute([r for r in rows if r[0] % 50 == 0], rows, 5)
+
+
+def test_many_equal_vectors_take_little_memory():
+    queries, data = np.full((2048, 8), 7), np.full((8192, 8), 7)
+    tracemalloc.start()
+    place, match, score = top_matches(queries, np.arange(2048), data, np.arange(8192), 5)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert len(place) == 5 * 2048 and set(score.tolist()) == {8 * 49}
+    assert sorted(match[place == 2].tolist()) == [0, 1, 3, 4, 5]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -77,3 +78,18 @@ def test_documents_with_odd_rows(spark):
     found = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
     assert found == {(9, 4), (4, 4), (7, 5), (5, 5), (2, 2), (None, 4)}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_hashed_in_slices():
+    """Slices of any size give the fingerprint of the whole, and their memory stays small (made-up words)."""
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("abcdeé", k=5)) for _ in range(400_000)) + "\n"
+    tracemalloc.start()
+    whole = fingerprint(text)
+    assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    tracemalloc.stop()
+    words = text.lower().split()
+    votes = sum(np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) >> b & 1 for b in range(64)])
+                for i in range(0, 3000))
+    short = fingerprint(" ".join(words[:3002]))
+    assert short == sum(1 << b for b in range(64) if 2 * votes[b] > 3000) and whole != short
