@@ -123,3 +123,8 @@ def bill_label(booking_id: str | Column) -> Column:
     """'#<booking id>', or 'General' for a payment not tied to a bill."""
     b = _c(booking_id)
     return F.when(b.isNull(), F.lit("General")).otherwise(F.concat(F.lit("#"), b.cast("string")))
+
+
+def stripped(text: str | Column) -> Column:
+    """``text`` without white space of any kind at its ends, non-breaking spaces and byte order marks included."""
+    return F.regexp_replace(text, r"^[\s\p{Z}\uFEFF]+|[\s\p{Z}\uFEFF]+$", "")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from steelyard.operators import admission, book, fifo, sale_edits
 from steelyard.operators.book import POOL, as_date
 from steelyard.operators.masters import default_product
+from steelyard.operators.scan import ID_BUCKET_WIDTH, ordered_scan, value_bucket
 from steelyard.schemas import MONEY, QTY, QTY_SUM
 from steelyard.session import checkpoint_dir
 
@@ -65,21 +66,45 @@ def allocated_bookings(lots: DataFrame, allocations: DataFrame) -> DataFrame:
             .select("booking_id").distinct())
 
 
-def edit_bookings(requests: DataFrame, bookings: DataFrame, lots: DataFrame,
-                  allocations: DataFrame) -> DataFrame:
+def edit_bookings(requests: DataFrame, bookings: DataFrame, lots: DataFrame, allocations: DataFrame,
+                  products: DataFrame, entered_at: dt.datetime | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Booking edits replacing factory, brand and every lot, unless a lot is allocated.
 
-    ``requests``: booking_id, factory_id, brand, items.  Outcome per request:
-    accepted, reason ('not_found', 'allocated'), new_lot_count.
+    ``requests``: booking_id (once each), factory_id, brand, items (booked_qty and purchase_rate)
+    and, if there is such a column, booking_date; without one the stored date stays.
+    Returns the outcome per request (accepted, reason 'not_found' or 'allocated',
+    new_lot_count) and the ``purchase_bookings`` and ``booking_lots`` that the next batch
+    starts from.  New lots hold the default product, are Available from the booking date on
+    and get ids above all others, in order of booking and item; ``entered_at`` defaults to now.
     """
+    checkpoint_dir(requests.sparkSession)
     busy = allocated_bookings(lots, allocations).withColumn("_busy", F.lit(True))
     known = bookings.select("booking_id").withColumn("_known", F.lit(True))
-    out = requests.join(known, "booking_id", "left").join(busy, "booking_id", "left")
-    reason = (F.when(F.col("_known").isNull(), F.lit("not_found"))
-              .when(F.col("_busy").isNotNull(), F.lit("allocated")))
-    return out.select("booking_id", reason.isNull().alias("accepted"), reason.alias("reason"),
-                      F.when(reason.isNull(), F.size(F.coalesce("items", F.array()))).otherwise(0)
-                      .cast("int").alias("new_lot_count"))
+    judged = requests.join(known, "booking_id", "left").join(busy, "booking_id", "left").withColumn(
+        "reason", F.when(F.col("_known").isNull(), "not_found").when(F.col("_busy").isNotNull(), "allocated")).checkpoint()
+    ok = F.col("reason").isNull()
+    outcome = judged.select("booking_id", ok.alias("accepted"), "reason",
+                            F.when(ok, F.size(F.coalesce("items", F.array()))).otherwise(0).cast("int").alias("new_lot_count"))
+
+    done = judged.where(ok)
+    date = F.col("new.booking_date") if "booking_date" in requests.columns else F.lit(None).cast("date")
+    changed = {"factory_id": F.col("new.factory_id"), "brand": F.col("new.brand"), "booking_date": F.coalesce(date, "old.booking_date")}
+    headers = bookings.alias("old").join(done.alias("new"), "booking_id").select(
+        *[changed.get(c, F.col(c) if c == "booking_id" else F.col(f"old.{c}")).alias(c) for c in bookings.columns])
+    items = (done.select("booking_id", F.posexplode("items").alias("_at", "_item"))
+             .join(headers.select("booking_id", "factory_id", "booking_date"), "booking_id")
+             .withColumns({"_all": F.lit(0), "_b": value_bucket("booking_id", ID_BUCKET_WIDTH)}))
+    numbered = _with_one(_with_one(ordered_scan(items, ["_all"], ["_b"], ["booking_id", "_at"], row_numbers=["_n"]),
+                                   lots.agg(F.coalesce(F.max("booking_item_id"), F.lit(0)).alias("_last"))),
+                         default_product(products).select("product_id"))
+    now = F.lit(entered_at) if entered_at else F.current_timestamp()
+    values = {"booking_item_id": F.col("_last") + F.col("_n"), "booked_qty": F.col("_item.booked_qty"),
+              "purchase_rate": F.coalesce("_item.purchase_rate", F.lit(0)), "status": F.lit(fifo.AVAILABLE),
+              "received_date": F.col("booking_date"), "created_at": now} | {c: F.col(c) for c in ("booking_id", "factory_id", "product_id")}
+    new = numbered.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in lots.schema])
+    gone = done.select("booking_id")
+    return outcome, {"purchase_bookings": headers.unionByName(bookings.join(gone, "booking_id", "left_anti")),
+                     "booking_lots": new.unionByName(lots.join(gone, "booking_id", "left_anti"))}
 
 
 def delete_bookings(requests: DataFrame, bookings: DataFrame, lots: DataFrame, payouts: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from steelyard.functions.formatting import stripped
 from steelyard.operators.scan import ordered_scan
 from steelyard.sources.snapshots import path_exists
 
@@ -55,7 +56,7 @@ def load_masters(raw: DataFrame, entity: str) -> DataFrame:
     """
     cols = []
     for c in KEPT_COLUMNS[entity]:
-        v = F.nullif(F.trim(F.col(c)), F.lit(""))
+        v = F.nullif(stripped(c), F.lit(""))
         cols.append(v.try_cast("bigint").alias(c) if c == "sales_person_id" else v.alias(c))
     rows = raw.select("_order", *cols).withColumn("_all", F.lit(0)) \
         .withColumn("_part", F.shiftright("_order", 33))

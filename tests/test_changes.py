@@ -223,6 +223,26 @@ def test_edits_and_deletes_take_turns_and_never_overdraw(spark, seed):
         (s, *a) for s, x in held.items() for a in x)
 
 
+def test_edited_bookings_get_new_lots_for_the_next_batch(spark):
+    products = frame(spark, "bar_products", [dict(product_id=3, size_mm=12, unit="MT", created_at=TS)])
+    bookings = frame(spark, "purchase_bookings", [dict(booking_id=i, factory_id=1, booking_date=DAY, brand="a", created_by=i, created_at=TS)
+                                                  for i in (1, 2, 3)])
+    lots = frame(spark, "booking_lots", [lot(1, 10), lot(2, 4), lot(3, 7), dict(lot(8, 5), booking_id=2)])
+    allocs = spark.createDataFrame([(1, 11, 1, D(4))], "sale_id long, sale_item_id long, booking_item_id long, allocated_qty decimal(14,3)")
+    requests = spark.createDataFrame([(1, 2, "b", [(D(1), D(2))]), (2, 4, "b", [(D(6), None), (D(7), D(9))]), (3, 1, None, []), (9, 1, "b", [])],
+                                     "booking_id long, factory_id long, brand string, items array<struct<booked_qty:decimal(14,3),purchase_rate:decimal(14,2)>>")
+    outcome, now = changes.edit_bookings(requests, bookings, lots, allocs, products, TS)
+    assert {tuple(r) for r in outcome.collect()} == {(1, False, "allocated", 0), (2, True, None, 2), (3, True, None, 0), (9, False, "not_found", 0)}
+    assert {(r.booking_id, r.factory_id, r.brand, r.booking_date, r.created_by) for r in now["purchase_bookings"].collect()} == {
+        (1, 1, "a", DAY, 1), (2, 4, "b", DAY, 2), (3, 1, None, DAY, 3)}
+    after = {r.booking_item_id: r for r in now["booking_lots"].collect()}
+    assert {i: (r.booking_id, r.factory_id, r.product_id, r.booked_qty, r.purchase_rate, r.status, r.received_date) for i, r in after.items()} == {
+        1: (1, 1, 3, 10, 100, "Available", DAY), 9: (2, 4, 3, 6, 0, "Available", DAY), 10: (2, 4, 3, 7, 9, "Available", DAY)}
+    assert dict(now["booking_lots"].dtypes) == dict(lots.dtypes) and after[9].created_at == TS
+    again, _ = changes.edit_bookings(requests.where("booking_id = 2"), now["purchase_bookings"], now["booking_lots"], allocs, products)
+    assert [r.new_lot_count for r in again.collect()] == [2]
+
+
 def test_last_patch_of_a_field_wins(spark):
     # Made-up dealer rows for the test.
     target = frame(spark, "dealer_master", [dict(dealer_id=1, name="Test Dealer", area="a", phone="1", created_at=TS)])

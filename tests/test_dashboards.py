@@ -1,5 +1,6 @@
 """Dashboard refreshes write every panel of one snapshot; pages of a report tile it in order."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from steelyard.operators.sales_reports import report_page
@@ -24,14 +25,16 @@ def test_sales_dashboard_panels(spark, tmp_path):
     assert manifest["monthly"] == sales.monthly_sales(spark, root).count()
 
 
-def test_pages_tile_the_report(spark):
+@pytest.mark.parametrize("early", [10_000, 12])
+def test_pages_tile_the_report(spark, early):
     report = money.dealer_receivables(spark, sf_dir("sf0.001")).select("dealer_id", "due")
     order = [F.col("due").desc(), F.col("dealer_id").asc()]
     full = [r.dealer_id for r in report.orderBy(*order).collect()]
     pages = []
-    for page in range(1, len(full) // 5 + 2):
-        rows = report_page(report, order, page, 5).orderBy("rank").collect()
-        assert [r.rank for r in rows] == list(range((page - 1) * 5 + 1, (page - 1) * 5 + 1 + len(rows)))
+    size = max(5, len(full) // 6)
+    for page in range(1, len(full) // size + 3):
+        rows = report_page(report, order, page, size, early).orderBy("rank").collect()
+        assert [r.rank for r in rows] == list(range((page - 1) * size + 1, (page - 1) * size + 1 + len(rows)))
         pages += [r.dealer_id for r in rows]
     assert pages == full
 

@@ -147,3 +147,22 @@ def test_repeated_line_ids_are_unique_findings(spark):
     want = duck_for(root).execute("""SELECT COUNT(*) FROM (SELECT sale_item_id FROM sale_order_lines
                                      GROUP BY 1 HAVING COUNT(*) > 1)""").fetchone()[0]
     assert found == want > 0
+
+
+def test_refreshed_masters_are_read_back_from_the_snapshot(spark, tmp_path):
+    """Made-up sheets replace people and dealers; sales go, closed lots reopen and everything else stays."""
+    from steelyard.plans.book import Book
+    from steelyard.plans.refresh import refresh_masters
+    sheet = tmp_path / "people.csv"
+    sheet.write_text("name,phone,area\n\u00a0Test Person\t,1, North \n", encoding="utf-8")
+    people = master_csv.load_masters(master_csv.read_master_csv(spark, str(sheet), "sales_people"), "sales_people")
+    dealers = spark.createDataFrame([(1, "Test Dealer", 1), (2, "Other Dealer", None)], "dealer_id long, name string, sales_person_id long")
+    book = Book(spark, sf_dir("odd"))
+    counts = {r.table_name: r.row_count for r in refresh_masters(spark, book.t, people, dealers, batch_id="t", out_root=str(tmp_path)).collect()}
+    now = {t: snapshots.read_snapshot_table(spark, str(tmp_path), "t", t) for t in counts}
+    assert {t: df.count() for t, df in now.items()} == counts
+    assert [(r.sales_person_id, r.name, r.phone) for r in now["sales_staff"].collect()] == [(1, "Test Person", "1")]
+    assert {(r.dealer_id, r.name, r.sales_person_id) for r in now["dealer_master"].collect()} == {(1, "Test Dealer", 1), (2, "Other Dealer", None)}
+    assert counts["sale_orders"] == counts["sale_order_lines"] == counts["dealer_receipts"] == counts["truck_dispatches"] == 0
+    assert counts["booking_lots"] == book["booking_lots"].count() and now["booking_lots"].where("status = 'Closed'").isEmpty()
+    assert now["app_users"].where("linked_sales_person_id is not null").isEmpty() and counts["app_users"] > 0
