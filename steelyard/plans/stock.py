@@ -243,7 +243,7 @@ def stock_position_refresh(spark: SparkSession, root: str, out_root: str | None
     batch_id = batch_id or batch_id_for(spark, "stock-position", root)
     commit_snapshot(spark, target, batch_id, {
         "allocations": bk.allocations,
-        "lot_balances": bk.lot_balances,
+        "lot_balances": fifo.lot_balances(bk["booking_lots"], bk.allocations),
     })
     balances = read_snapshot_table(spark, target, batch_id, "lot_balances")
     return stock.factory_stock_value(bk["factory_master"], balances, bk.sold_by_size)
