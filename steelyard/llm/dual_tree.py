@@ -9,7 +9,6 @@ blocks keeps its own best, and those few are merged per query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import product
 

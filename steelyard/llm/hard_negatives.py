@@ -13,7 +13,6 @@ brings all points to the same length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
