@@ -13,8 +13,13 @@ delete     removed       removed         removed         removed
 =========  ============  ==============  ==============  ==============
 
 Delivery also needs a truck: a dispatch accepted earlier or a stored one.
-State is kept per sale with ``applyInPandasWithState``; every event comes out
-with its decision, so rejected events are part of the output.
+State is kept per sale, on the executors' disks; every event comes out with its
+decision, so rejected events are part of the output.
+
+A deleted sale is remembered for a set time only.  Until then its events are
+rejected whatever status they carry; afterwards the status that an event brings
+from the stored sales decides, which is null for a deleted sale.  The time must
+therefore exceed the delay with which deletions reach the stored sales.
 """
 
 from __future__ import annotations
@@ -23,12 +28,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from steelyard.streaming.sinks import NO_IDLE_BATCHES, STATE_ON_DISK, stream_settings
 
 OUTPUT_SCHEMA = ("sale_id long, seq long, event string, accepted boolean, reason string, "
                  "status_before string, status_after string")
-STATE_SCHEMA = "status string, has_truck boolean, deleted boolean"
+REMEMBER_DELETED_MS = 7 * 24 * 3600 * 1000
 
 
 def decide(status: str | None, has_truck: bool, event: str) -> tuple[bool, str | None, str | None, bool]:
@@ -56,36 +62,57 @@ def decide(status: str | None, has_truck: bool, event: str) -> tuple[bool, str |
     return False, "unknown_event", status, has_truck
 
 
-def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (sale_id,) = key
-    events = pd.concat(list(batches)).sort_values("seq")
-    if state.exists:
-        status, has_truck, deleted = state.get
-        if deleted:
-            status = None
-    else:
-        first = events.iloc[0]
-        status, has_truck, deleted = first["initial_status"], bool(first["initial_truck"]), False
-    rows = []
-    for seq, event in zip(events["seq"], events["event"]):
-        ok, reason, after, has_truck = decide(status, has_truck, event)
-        rows.append((sale_id, int(seq), event, ok, reason, status, after if ok else status))
-        if ok:
-            status = after
-    state.update((status, bool(has_truck), status is None))
-    yield pd.DataFrame(rows, columns=["sale_id", "seq", "event", "accepted", "reason", "status_before",
-                                      "status_after"])
-
-
-def decisions(events: DataFrame) -> DataFrame:
+class SaleStatus(StatefulProcessor):
+    """Decides each sale's events in ``seq`` order, from its status kept so far."""
+
+    def __init__(self, remember_deleted_ms: int):
+        self.remember_deleted_ms = remember_deleted_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sale = handle.getValueState("sale", "status string, has_truck boolean")
+        self.deleted = handle.getValueState("deleted", "deleted boolean", self.remember_deleted_ms)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        (sale_id,) = key
+        events = pd.concat(list(rows)).sort_values("seq")
+        known = self.sale.get()
+        if known is not None:
+            status, has_truck = known
+        elif self.deleted.exists():
+            status, has_truck = None, False
+        else:
+            first = events.iloc[0]
+            status, has_truck = first["initial_status"], bool(first["initial_truck"])
+        before, out = status, []
+        for seq, event in zip(events["seq"], events["event"]):
+            ok, reason, after, has_truck = decide(status, has_truck, event)
+            out.append((sale_id, int(seq), event, ok, reason, status, after if ok else status))
+            if ok:
+                status = after
+        if status is not None:
+            self.sale.update((status, bool(has_truck)))
+        elif before is not None:
+            self.sale.clear()
+            self.deleted.update((True,))
+        yield pd.DataFrame(out, columns=["sale_id", "seq", "event", "accepted", "reason", "status_before",
+                                         "status_after"])
+
+    def close(self) -> None:
+        pass
+
+
+def decisions(events: DataFrame, remember_deleted_ms: int = REMEMBER_DELETED_MS) -> DataFrame:
     """Per-event decisions. ``events``: sale_id, seq, event, initial_status, initial_truck."""
-    return events.groupBy("sale_id").applyInPandasWithState(
-        _apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return events.groupBy("sale_id").transformWithStateInPandas(
+        SaleStatus(remember_deleted_ms), OUTPUT_SCHEMA, "Append", "ProcessingTime")
 
 
-def start(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+          remember_deleted_ms: int = REMEMBER_DELETED_MS) -> StreamingQuery:
     """Start the order-status query; with ``available_now`` it processes what is there and stops."""
-    writer = (decisions(events).writeStream.outputMode("append").format("parquet")
+    writer = (decisions(events, remember_deleted_ms).writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # State that expires asks for another batch after every batch, so a query that ends by itself never would.
+    with stream_settings(events.sparkSession, STATE_ON_DISK | NO_IDLE_BATCHES):
+        return writer.start()
