@@ -246,35 +246,44 @@ def _parts(column: pa.Array, *names: str) -> tuple[np.ndarray, list[np.ndarray]]
 
 
 def _fetch_pieces(rule: Windows):
-    """The text of every open block; a crowded anchor's windows go singly, each under its own hash."""
+    """The text of every open block; a crowded anchor's windows go singly, each under its own hash.
+
+    Of a batch's copies of such a window only the earliest needs its text.  The
+    others repeat it whatever else there is, so they go as runs without text,
+    dealt out evenly.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = _arrays(batch, "doc_id", "tag")
             offsets, (start, n, anchor, kind) = _parts(batch.column("parts"), "start", "n", "anchor", "kind")
-            out, seen = [], {}
+            out, single, earliest = [], [], {}
             for i, body in enumerate(batch.column("body").to_pylist()):
                 tokens = body.encode() if isinstance(body, str) else body
                 tokens = tokens.split() if rule.words else tokens
+                doc, tag = int(ids[i]), int(tags[i])
                 for j in range(offsets[i], offsets[i + 1]):
                     s, m = int(start[j]), int(n[j])
                     if kind[j] == OPEN:
                         part = tokens[s:s + m + rule.width - 1]
-                        out.append((anchor[j], ids[i], s << TAG_BITS | tags[i], m, b" ".join(part) if rule.words else part))
+                        out.append((anchor[j], doc, s << TAG_BITS | tag, m, b" ".join(part) if rule.words else part))
                         continue
                     for k in range(s, s + m):
                         part = tokens[k:k + rule.width]
                         part = b" ".join(part) if rule.words else part
-                        key, place = xxhash.xxh64_intdigest(part) - (1 << 63), (ids[i], k << TAG_BITS | tags[i])
-                        if part not in seen or place < seen[part][1:]:
-                            if part in seen:
-                                out.append((*seen[part], 1, part))
-                            seen[part] = (key, *place)
-                        else:
-                            out.append((key, *place, 1, part))
-            # Of a batch's copies of one window only those that may be first need their text.
-            for part, (key, *place) in seen.items():
-                out.append((key, *place, 1, part))
+                        place = doc, k << TAG_BITS | tag
+                        first = earliest.setdefault(part, [place, part])
+                        first[0] = min(first[0], place)
+                        single.append((first, *place))
+            copies = []
+            for (first, part), doc, at in single:
+                if doc == first[0] and (at == first[1] or not rule.inside):
+                    out.append((xxhash.xxh64_intdigest(part) - (1 << 63), doc, at, 1, part))
+                elif copies and copies[-1][0] == doc and copies[-1][1] + (copies[-1][2] << TAG_BITS) == at:
+                    copies[-1][2] += 1
+                else:
+                    copies.append([doc, at, 1])
+            out += [(xxhash.xxh64_intdigest(f"{doc} {at}") - (1 << 63), doc, at, m, None) for doc, at, m in copies]
             if out:
                 yield _batch(PIECES, *zip(*out))
     return run
@@ -286,6 +295,12 @@ def _judge_windows(rule: Windows, group: Grouping):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
+            copies = batch.filter(batch.column("body").is_null())
+            if copies.num_rows:
+                yield _batch(RUNS, *_arrays(copies, "doc_id", "at", "n"))
+                batch = batch.filter(batch.column("body").is_valid())
+                if not batch.num_rows:
+                    continue
             old = 0
             if held is not None:
                 old = held.num_rows

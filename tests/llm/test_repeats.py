@@ -6,12 +6,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from steelyard.llm.byte_repeats import radix_groups, remove_repeated_bytes
 from steelyard.llm.passages import remove_copied_passages
-from steelyard.llm.repeats import Windows, remove_repeats
+from steelyard.llm.repeats import CROWDED, TAG_BITS, Windows, _fetch_pieces, remove_repeats
 
 SCHEMA = "doc_id long, text string, row string, tag int, parts string"
 
@@ -109,3 +110,18 @@ def test_radix_groups_order_windows_by_their_bytes():
             groups.append(current := [])
         current.append(i)
     assert [0, 1, 2] in groups
+
+
+@pytest.mark.parametrize("inside", [True, False])
+def test_copies_of_a_crowded_window_travel_without_text(inside):
+    """A thousand documents share five windows: one text each is sent, and one run for every other document."""
+    rule = Windows(width=4, gram=2, words=True, inside=inside)
+    part = [{"start": 1, "n": 5, "anchor": 7, "kind": CROWDED}]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "tag": 3, "body": f"w{i} a b c d e f g h", "parts": part}
+                                        for i in range(999, -1, -1)])
+    (out,) = _fetch_pieces(rule)(iter([batch]))
+    rows = out.to_pylist()
+    assert [(r["doc_id"], r["at"] >> TAG_BITS, r["body"]) for r in rows if r["body"]] == [
+        (0, k + 1, " ".join("abcdefgh"[k:k + 4]).encode()) for k in range(5)]
+    assert sorted((r["doc_id"], r["at"], r["n"]) for r in rows if not r["body"]) == [
+        (i, 1 << TAG_BITS | 3, 5) for i in range(1, 1000)]
