@@ -13,8 +13,9 @@ delete     removed       removed         removed         removed
 =========  ============  ==============  ==============  ==============
 
 Delivery also needs a truck: a dispatch accepted earlier or a stored one.
-State is kept per sale, on the executors' disks; every event comes out with its
-decision, so rejected events are part of the output.
+State lies on the executors' disks, one entry for each short range of sale ids, so a
+batch reads and writes it once per range instead of once per sale.  Every event comes
+out with its decision, so rejected events are part of the output.
 
 A deleted sale is remembered for a set time only.  Until then its events are
 rejected whatever status they carry; afterwards the status that an event brings
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from steelyard.streaming.sinks import NO_IDLE_BATCHES, STATE_ON_DISK, stream_settings
@@ -35,6 +37,7 @@ from steelyard.streaming.sinks import NO_IDLE_BATCHES, STATE_ON_DISK, stream_set
 OUTPUT_SCHEMA = ("sale_id long, seq long, event string, accepted boolean, reason string, "
                  "status_before string, status_after string")
 REMEMBER_DELETED_MS = 7 * 24 * 3600 * 1000
+SALES_PER_ENTRY = 1024  # width of the sale id range that shares one state entry
 
 
 def decide(status: str | None, has_truck: bool, event: str) -> tuple[bool, str | None, str | None, bool]:
@@ -63,37 +66,38 @@ def decide(status: str | None, has_truck: bool, event: str) -> tuple[bool, str |
 
 
 class SaleStatus(StatefulProcessor):
-    """Decides each sale's events in ``seq`` order, from its status kept so far."""
+    """Decides the events of a range of sales in ``seq`` order, from each sale's status kept so far."""
 
     def __init__(self, remember_deleted_ms: int):
         self.remember_deleted_ms = remember_deleted_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sale = handle.getValueState("sale", "status string, has_truck boolean")
-        self.deleted = handle.getValueState("deleted", "deleted boolean", self.remember_deleted_ms)
+        self.sales = handle.getValueState("sales", "sale_id array<long>, status array<string>, has_truck array<boolean>")
+        self.deleted = handle.getMapState("deleted", "sale_id long", "deleted boolean", self.remember_deleted_ms)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        (sale_id,) = key
         events = pd.concat(list(rows)).sort_values("seq")
-        known = self.sale.get()
-        if known is not None:
-            status, has_truck = known
-        elif self.deleted.exists():
-            status, has_truck = None, False
-        else:
-            first = events.iloc[0]
-            status, has_truck = first["initial_status"], bool(first["initial_truck"])
-        before, out = status, []
-        for seq, event in zip(events["seq"], events["event"]):
+        kept = self.sales.get()
+        known = {} if kept is None else {sale: (status, truck) for sale, status, truck in zip(*kept)}
+        known |= {sale: (None, False) for (sale,) in self.deleted.keys()}
+        began, out = {}, []
+        ids = [None] * len(events) if key[0] is None else events["sale_id"].tolist()
+        for sale, seq, event, first_status, first_truck in zip(
+                ids, *(events[c].tolist() for c in ("seq", "event", "initial_status", "initial_truck"))):
+            status, has_truck = known.get(sale) or (first_status, bool(first_truck))
+            began.setdefault(sale, status)
             ok, reason, after, has_truck = decide(status, has_truck, event)
-            out.append((sale_id, int(seq), event, ok, reason, status, after if ok else status))
-            if ok:
-                status = after
-        if status is not None:
-            self.sale.update((status, bool(has_truck)))
-        elif before is not None:
-            self.sale.clear()
-            self.deleted.update((True,))
+            after = after if ok else status
+            out.append((sale, seq, event, ok, reason, status, after))
+            known[sale] = after, has_truck
+        for sale, status in began.items():
+            if status is not None and known[sale][0] is None:
+                self.deleted.updateValue((sale,), (True,))
+        live = [(sale, status, bool(truck)) for sale, (status, truck) in known.items() if status is not None]
+        if live:
+            self.sales.update(tuple(list(column) for column in zip(*live)))
+        elif kept is not None:
+            self.sales.clear()
         yield pd.DataFrame(out, columns=["sale_id", "seq", "event", "accepted", "reason", "status_before",
                                          "status_after"])
 
@@ -103,7 +107,7 @@ class SaleStatus(StatefulProcessor):
 
 def decisions(events: DataFrame, remember_deleted_ms: int = REMEMBER_DELETED_MS) -> DataFrame:
     """Per-event decisions. ``events``: sale_id, seq, event, initial_status, initial_truck."""
-    return events.groupBy("sale_id").transformWithStateInPandas(
+    return events.withColumn("sales", F.floor(F.col("sale_id") / SALES_PER_ENTRY)).groupBy("sales").transformWithStateInPandas(
         SaleStatus(remember_deleted_ms), OUTPUT_SCHEMA, "Append", "ProcessingTime")
 
 

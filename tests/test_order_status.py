@@ -57,3 +57,19 @@ def test_deleted_sales_are_forgotten_after_a_while(spark, tmp_path, remembered):
                (3, 6, "edit", None, False)) == {
         4: (False, "not_found", None, None) if remembered else (True, None, "Dispatched", "Cancelled"),
         5: (True, None, "Dispatched", "Delivered"), 6: (False, "not_found", None, None)}
+
+
+def test_neighbouring_sales_share_a_state_entry(spark, tmp_path):
+    """Thousands of sales take a few entries, and each still goes on from its own status."""
+    for batch, event in enumerate(("dispatch", "deliver")):
+        sales = spark.range(3000).select(F.col("id").alias("sale_id"), (F.col("id") + 3000 * batch).alias("seq"), F.lit(event).alias("event"),
+                                         F.when(F.col("id") % 3 == 0, "Cancelled").otherwise("Pending").alias("initial_status"),
+                                         F.lit(False).alias("initial_truck"))
+        sales.write.mode("append").parquet(f"{tmp_path}/in")
+        query = start(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert query.awaitTermination(120)
+        assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= 3
+    last = spark.read.parquet(f"{tmp_path}/out").where("event = 'deliver'")
+    assert {(r.sale_id % 3 == 0, r.reason, r.status_after) for r in last.collect()} == {
+        (True, "no_dispatch", "Cancelled"), (False, None, "Delivered")}
+    assert last.count() == 3000
