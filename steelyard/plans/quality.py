@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steelyard.operators import fifo, quality
 from steelyard.plans.book import Book
+from steelyard.session import SMALL_TASKS, session_settings
 from steelyard.sources import tables as tbl
 from steelyard.sources.snapshots import batch_id_for, commit_snapshot, output_root, read_snapshot_table
 
@@ -16,7 +17,8 @@ def check_constraints(spark: SparkSession, root: str, out_root: str | None = Non
     bk = Book(spark, root)
     target = out_root or output_root(spark)
     batch_id = batch_id or batch_id_for(spark, "quality", root)
-    commit_snapshot(spark, target, batch_id, {"constraint_findings": quality.check_constraints(bk.t)})
+    with session_settings(spark, SMALL_TASKS):
+        commit_snapshot(spark, target, batch_id, {"constraint_findings": quality.check_constraints(bk.t)})
     return read_snapshot_table(spark, target, batch_id, "constraint_findings")
 
 

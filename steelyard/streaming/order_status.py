@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from steelyard.streaming.sinks import NO_IDLE_BATCHES, STATE_ON_DISK, stream_settings
+from steelyard.session import session_settings
+from steelyard.streaming.sinks import NO_IDLE_BATCHES, STATE_ON_DISK
 
 OUTPUT_SCHEMA = ("sale_id long, seq long, event string, accepted boolean, reason string, "
                  "status_before string, status_after string")
@@ -118,5 +119,5 @@ def start(events: DataFrame, sink: str, checkpoint: str, available_now: bool = T
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     # State that expires asks for another batch after every batch, so a query that ends by itself never would.
-    with stream_settings(events.sparkSession, STATE_ON_DISK | NO_IDLE_BATCHES):
+    with session_settings(events.sparkSession, STATE_ON_DISK | NO_IDLE_BATCHES):
         return writer.start()

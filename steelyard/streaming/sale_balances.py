@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from steelyard.schemas import MONEY, MONEY_SUM
-from steelyard.streaming.sinks import STATE_ON_DISK, read_latest, stream_settings, write_batch
+from steelyard.session import session_settings
+from steelyard.streaming.sinks import STATE_ON_DISK, read_latest, write_batch
 
 
 def sale_sums(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def start(lines: DataFrame, receipts: DataFrame, sink: str, checkpoint: str,
               .foreachBatch(lambda df, batch_id: write_batch(with_balance(df), sink, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with stream_settings(lines.sparkSession, STATE_ON_DISK):
+    with session_settings(lines.sparkSession, STATE_ON_DISK):
         return writer.start()
 
 

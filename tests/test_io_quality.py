@@ -166,3 +166,14 @@ def test_refreshed_masters_are_read_back_from_the_snapshot(spark, tmp_path):
     assert counts["sale_orders"] == counts["sale_order_lines"] == counts["dealer_receipts"] == counts["truck_dispatches"] == 0
     assert counts["booking_lots"] == book["booking_lots"].count() and now["booking_lots"].where("status = 'Closed'").isEmpty()
     assert now["app_users"].where("linked_sales_person_id is not null").isEmpty() and counts["app_users"] > 0
+
+
+def test_constraints_are_checked_in_small_tasks(spark, monkeypatch):
+    from steelyard.plans import quality as plan
+
+    size, used = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(size)
+    monkeypatch.setattr(plan, "commit_snapshot", lambda session, *_: used.append(session.conf.get(size)))
+    monkeypatch.setattr(plan, "read_snapshot_table", lambda *_: None)
+    plan.check_constraints(spark, sf_dir("sf0.001"), "unused", "unused")
+    assert used == ["4m"] and spark.conf.get(size) == before
