@@ -81,3 +81,15 @@ def test_random_fifo_books(spark):
                                     "sale_qty decimal(14,3)")
     got = fifo.allocate(line_df, lot_df, id_width=4, qty_width=16).where(F.col("allocated_qty") > 0)
     assert {(r.sale_item_id, r.booking_item_id): r.allocated_qty for r in got.collect()} == want
+
+
+def test_input_of_a_few_megabytes_is_made_by_several_tasks(spark):
+    """Even where the session would join partitions up to its own, larger size."""
+    from steelyard.session import session_settings
+
+    rows = spark.range(1_000_000).withColumn("v", F.xxhash64("id")).repartition("id").select(
+        F.lit(1).alias("k"), F.floor(F.col("id") / 10_000).alias("_b"), "id", "v", F.spark_partition_id().alias("task"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        out = ordered_scan(rows, ["k"], ["_b"], ["id"], row_numbers=["n"])
+    assert out.select("task").distinct().count() > 1
+    assert out.where("n <> id + 1").isEmpty()
