@@ -138,19 +138,20 @@ def correct_books(requests: DataFrame, booking_deletes: DataFrame, tables: Mappi
     ``allocations``, and ``rejects`` (kind, id, reason).  Deleted sales take their lines, trucks and
     receipts along, deleted bookings their lots and payouts.  A rejected request changes nothing.
     """
-    outcome, after, new_lines = edit_sales(requests, tables["sale_orders"], tables["dealer_master"], allocations,
-                                           tables["booking_lots"])
+    checked = _checked_edits(requests, tables["sale_orders"], tables["dealer_master"])
+    outcome, after, new_lines = _carry_out(checked, allocations, tables["booking_lots"])
     outcome = outcome.checkpoint()
     done = outcome.where("accepted")
     now = without({n: tables[n] for n in ("sale_orders", "sale_order_lines", "truck_dispatches", "dealer_receipts")},
                   "sale_id", done.where("status_after is null"))
     last = done.where("status_after is not null").groupBy("sale_id").agg(F.max("seq").alias("seq"))
-    terms = requests.select("seq", "sale_id", "dealer_id", "sale_date", "payment_type").join(last, ["seq", "sale_id"]).join(
+    terms = checked.select("seq", "sale_id", "dealer_id", "sale_date", "payment_type").join(last, ["seq", "sale_id"]).join(
         outcome.select("seq", "sales_person_id", "credit_days", F.col("status_after").alias("status")), "seq").drop("seq")
     sales = now["sale_orders"]
     restated = sales.drop(*[c for c in terms.columns if c != "sale_id"]).join(terms, "sale_id")
     now["sale_orders"] = sales.join(last, "sale_id", "left_anti").unionByName(restated.select(*sales.columns))
-    now["sale_order_lines"] = (book.distinct_lines(now["sale_order_lines"]).join(last, "sale_id", "left_anti")
+    # Copies of a line share its sale, so where the joins have put a sale's lines together no further shuffle is needed.
+    now["sale_order_lines"] = (now["sale_order_lines"].join(last, "sale_id", "left_anti").dropDuplicates(["sale_id", "sale_item_id"])
                                .unionByName(new_lines, allowMissingColumns=True))
     after = after.checkpoint()
     dropped = delete_bookings(booking_deletes, tables["purchase_bookings"], tables["booking_lots"],
@@ -240,6 +241,14 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
     Returns (outcome per request with person, terms and total; allocations after the
     batch; the lines of edited sales after the batch).
     """
+    return _carry_out(_checked_edits(requests, sales, dealers), allocations, lots)
+
+
+def _checked_edits(requests: DataFrame, sales: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Edit requests with ``_barred``, why one can't be applied whatever the stock.
+
+    They are stored, as every later step reads them and collecting a sale's items is costly.
+    """
     known = dealers.select("dealer_id", F.col("sales_person_id").alias("_person"), F.lit(True).alias("_known"))
     req = (requests.join(sales.select("sale_id", F.col("status").alias("_status")), "sale_id", "left")
            .join(known, "dealer_id", "left"))
@@ -252,8 +261,12 @@ def edit_sales(requests: DataFrame, sales: DataFrame, dealers: DataFrame, alloca
               .when(~F.col("_status").isin("Pending", book.CANCELLED), F.lit("locked"))
               .when(F.size(F.coalesce("items", F.array())) == 0, F.lit("no_items"))
               .when(F.col("_known").isNull(), F.lit("unknown_dealer")))
-    req = req.withColumn("_barred", barred)
     checkpoint_dir(requests.sparkSession)
+    return req.withColumn("_barred", barred).checkpoint()
+
+
+def _carry_out(req: DataFrame, allocations: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply requests from :func:`_checked_edits`; returns what :func:`edit_sales` does."""
     turns, moved = sale_edits.apply_edits(req.where(F.col("_barred").isNull()), lots, allocations)
     ok = F.coalesce("accepted", F.lit(False))
     stays = ok & ~F.col("deleted")

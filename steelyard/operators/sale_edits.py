@@ -131,10 +131,11 @@ def apply_edits(edits: DataFrame, lots: DataFrame, allocations: DataFrame, in_or
     """
     lines = edits.where("not deleted").select("seq", "sale_id", F.explode("items").alias("it")).select(
         "seq", "sale_id", "it.sale_item_id", "it.factory_id", "it.product_id", "it.sale_qty").where("sale_qty > 0")
-    balances = lot_balances(lots, allocations).where(F.col("stored_status") == AVAILABLE)
+    # Both are stored: deciding and placing read them, and each comes from all allocations.
+    balances = lot_balances(lots, allocations).where(F.col("stored_status") == AVAILABLE).checkpoint()
     old = (allocations.select("sale_id", "booking_item_id", "allocated_qty")
            .join(edits.select("sale_id").distinct(), "sale_id", "left_semi")
-           .join(balances.select("booking_item_id", *POOL), "booking_item_id"))
+           .join(balances.select("booking_item_id", *POOL), "booking_item_id").checkpoint())
 
     asked = lines.groupBy("seq", "sale_id", *POOL).agg(F.sum("sale_qty").cast(SUM).alias("d"))
     held = old.groupBy("sale_id", *POOL).agg(F.sum("allocated_qty").cast(SUM).alias("held"))

@@ -81,6 +81,27 @@ def test_edit_that_no_longer_fits_keeps_the_old_sale(spark):
     assert [(a.sale_item_id, a.allocated_qty) for a in after_ok.collect()] == [(10, D(9))]
 
 
+def counted(df):
+    """The rows of ``df``, and how many of them were computed so far."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            seen.add(rows.num_rows)
+            yield rows
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_edits_are_computed_once_for_all_results(spark):
+    lots = frame(spark, "booking_lots", [lot(1, 10)])
+    allocs = spark.createDataFrame([(1, 10, 1, D(4))], "sale_id long, sale_item_id long, booking_item_id long, allocated_qty decimal(14,3)")
+    sales = frame(spark, "sale_orders", [dict(sale_id=1, dealer_id=1, status="Pending", sale_date=DAY, payment_type="Credit", created_at=TS)])
+    edits, seen = counted(request(spark, 1, [9]).withColumn("sale_id", F.lit(1).cast("long")))
+    outcome, after, lines = changes.edit_sales(edits, sales, dealers(spark), allocs, lots)
+    assert outcome.collect()[0].accepted and [a.allocated_qty for a in after.collect()] == [9] and lines.count() == 1
+    assert seen.value == 1
+
+
 def test_post_bookings_rejects_whole_requests(spark):
     schema = ("seq long, factory_id long, booking_date date, brand string, "
               "items array<struct<booked_qty:decimal(14,3),purchase_rate:decimal(14,2)>>")
