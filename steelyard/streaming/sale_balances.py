@@ -54,8 +54,9 @@ def start(lines: DataFrame, receipts: DataFrame, sink: str, checkpoint: str,
 def current_balances(spark: SparkSession, sales: DataFrame, sink: str) -> DataFrame:
     """The latest balance of every known sale; one without lines and receipts has a total of zero."""
     latest = read_latest(spark, sink, "sale_id")
-    none = with_balance(sales.select("sale_id", F.lit(None).cast(MONEY_SUM).alias("lines_total"), F.lit(None).cast(MONEY_SUM).alias("received")))
     if latest is None:
-        return none
-    return (sales.select("sale_id").join(latest, "sale_id").select(*none.columns)
-            .unionByName(none.join(latest.select("sale_id"), "sale_id", "left_anti")))
+        nothing = F.lit(None).cast(MONEY_SUM)
+        return with_balance(sales.select("sale_id", nothing.alias("lines_total"), nothing.alias("received")))
+    # Total and received amount give the other columns, also where a sale has no balance yet.
+    return with_balance(sales.select("sale_id").join(latest, "sale_id", "left").select(
+        "sale_id", F.col("total_amount").alias("lines_total"), F.col("amount_received").alias("received")))

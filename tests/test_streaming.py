@@ -60,7 +60,7 @@ def test_each_batch_writes_allocations_and_all_touched_lots(spark, tmp_path):
     assert {r.booking_item_id: r.balance_qty for r in allocations.balances(spark, str(tmp_path)).collect()} == balance
 
 
-def test_each_batch_writes_full_balances_of_changed_sales(spark, tmp_path):
+def test_each_batch_writes_full_balances_of_changed_sales(spark, tmp_path, capsys):
     line = "sale_item_id long, sale_id long, sale_qty decimal(14,3), sale_rate decimal(14,2)"
     receipt = "sale_id long, amount decimal(14,2)"
     folders = [str(tmp_path / name) for name in ("lines", "receipts", "out", "checkpoint")]
@@ -78,3 +78,5 @@ def test_each_batch_writes_full_balances_of_changed_sales(spark, tmp_path):
                        [(1, D(21), D(21), D(0), "Paid"), (9, D(0), D(1), D(-1), "Paid")]]
     now = sale_balances.current_balances(spark, spark.createDataFrame([(1,), (2,), (3,)], "sale_id long"), folders[2])
     assert sorted((r.sale_id, r.balance_due, r.payment_stat) for r in now.collect()) == [(1, D(0), "Paid"), (2, D(5), "Pending"), (3, D(0), "Pending")]
+    now.select("*").explain()
+    assert capsys.readouterr().out.count("FileScan") == 1  # all batches are read, and their latest rows found, once
