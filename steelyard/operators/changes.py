@@ -177,7 +177,9 @@ def post_sales(requests: DataFrame, dealers: DataFrame, lots: DataFrame,
     Returns (outcome per request, allocations of accepted lines).
     """
     known = dealers.select("dealer_id", F.col("sales_person_id").alias("_dealer_person"))
-    req = requests.join(known.withColumn("_known", F.lit(True)), "dealer_id", "left")
+    checkpoint_dir(requests.sparkSession)
+    # Stored, as every later step reads them and collecting a sale's items is costly.
+    req = requests.join(known.withColumn("_known", F.lit(True)), "dealer_id", "left").checkpoint()
     valid = req.where(F.col("_known").isNotNull())
     lines = valid.select("seq", F.explode("items").alias("it")).select(
         "seq", "it.sale_item_id", "it.factory_id", "it.product_id", "it.sale_qty", "it.sale_rate")

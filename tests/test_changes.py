@@ -102,6 +102,13 @@ def test_edits_are_computed_once_for_all_results(spark):
     assert seen.value == 1
 
 
+def test_posted_requests_are_computed_once_for_all_results(spark):
+    posted, seen = counted(request(spark, 1, [4]))
+    outcome, allocs = changes.post_sales(posted, dealers(spark), frame(spark, "booking_lots", [lot(1, 10)]))
+    assert outcome.collect()[0].accepted and [a.allocated_qty for a in allocs.collect()] == [4]
+    assert seen.value == 1
+
+
 def test_post_bookings_rejects_whole_requests(spark):
     schema = ("seq long, factory_id long, booking_date date, brand string, "
               "items array<struct<booked_qty:decimal(14,3),purchase_rate:decimal(14,2)>>")
